@@ -1,0 +1,46 @@
+"""Deliveries that are archived as rows of a table, one row per file."""
+
+from collections.abc import Iterator
+from functools import partial
+from posixpath import dirname
+from urllib.parse import quote
+from uuid import uuid4
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame
+
+from tallyhouse.session import task_code
+from tallyhouse.sources.filesystem import make_folder, qualified
+
+
+def unpack_files(files: DataFrame, folder: str) -> str:
+    """Write each ``file_text`` to its ``file_path`` below ``folder`` and return the folder.
+
+    The executors do the writing. A file gets its name only when it is complete, so neither a
+    reader watching the folder nor a task that runs twice meets half of one.
+    """
+    spark = files.sparkSession
+    make_folder(spark, folder)
+    uri = quote(qualified(spark, folder), safe=":/@").replace("s3a://", "s3://", 1)
+    written = files.select("file_path", "file_text").mapInArrow(
+        partial(_write_files, uri), "file_path string"
+    )
+    written.write.format("noop").mode("append").save()
+    return folder
+
+
+@task_code
+def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    filesystem, root = FileSystem.from_uri(uri)
+    for batch in batches:
+        for name, text in zip(batch["file_path"].to_pylist(), batch["file_text"]):
+            if ".." in name.split("/"):
+                raise ValueError(f"file path {name!r} leads out of the folder")
+            if "/" in name:
+                filesystem.create_dir(dirname(f"{root}/{name}"))
+            unfinished = f"{root}/.{uuid4().hex}"
+            with filesystem.open_output_stream(unfinished, compression=None) as output:
+                output.write(text.as_buffer())
+            filesystem.move(unfinished, f"{root}/{name}")
+        yield batch.select(["file_path"])
