@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.analytics import commuters, disclosure, incomes, segments, sketches, weights
 from tallyhouse.analytics.correlations import correlations
 from tallyhouse.dataset import Dataset
-from tallyhouse.functions.person import is_commuter, is_paid_worker
+from tallyhouse.functions.person import COMMUTER, PAID_WORKER
 from tallyhouse.operators.bags import union_all
 from tallyhouse.operators.columns import nan_to_null
 from tallyhouse.operators.sampling import stratified_sample
@@ -47,7 +47,7 @@ def age_pyramid(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def income_mart_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How the income mart would change if the staged persons replaced the stored ones."""
-    staged_workers = Dataset(spark, sf_dir).staged_employed(is_paid_worker())
+    staged_workers = Dataset(spark, sf_dir).staged_employed(PAID_WORKER)
     return segments.income_changes(_stored_workers(spark, sf_dir, *SEGMENT_LABELS), staged_workers)
 
 
@@ -63,7 +63,7 @@ def gender_pay_gap(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def income_inequality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Gini index and top tenth's share of paid workers' income, per sender and overall."""
-    return incomes.inequality(Dataset(spark, sf_dir).staged_employed(is_paid_worker()))
+    return incomes.inequality(Dataset(spark, sf_dir).staged_employed(PAID_WORKER))
 
 
 def robust_income_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -85,12 +85,12 @@ def commute_time_percentile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def most_stressed_commuters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each sender's ten commuters with the highest commute stress."""
-    return commuters.most_stressed(Dataset(spark, sf_dir).staged_employed(is_commuter()))
+    return commuters.most_stressed(Dataset(spark, sf_dir).staged_employed(COMMUTER))
 
 
 def bootstrap_stress_interval(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Average commute stress per gender and education, with a 90% bootstrap interval."""
-    stored = _stored_workers(spark, sf_dir, "gender", "edu").where(is_commuter())
+    stored = Dataset(spark, sf_dir).prior_employed(COMMUTER, "gender", "edu")
     return commuters.stress_intervals(stored, ["gender", "edu"])
 
 
@@ -139,7 +139,7 @@ def weighted_population_estimates(spark: SparkSession, sf_dir: str) -> DataFrame
 
 def approx_income_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A quick look at the staged incomes: approximate quantiles per sender and overall."""
-    return sketches.sender_quantiles(Dataset(spark, sf_dir).staged_rows())
+    return sketches.sender_quantiles(Dataset(spark, sf_dir).staged())
 
 
 def approx_income_percentile(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -150,10 +150,10 @@ def approx_income_percentile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_distinct_workers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store a sketch per sender; the employed persons that deduplication will leave, estimated."""
-    summaries = sketches.worker_sketches(Dataset(spark, sf_dir).staged_rows())
+    summaries = sketches.worker_sketches(Dataset(spark, sf_dir).staged())
     stored = write_parquet(summaries, new_folder(spark, "worker-sketches"))
     return union_all([sketches.workers_per_sender(stored), sketches.workers_of_senders(stored)])
 
 
 def _stored_workers(spark: SparkSession, sf_dir: str, *labels: str) -> DataFrame:
-    return Dataset(spark, sf_dir).prior_persons("employment", *labels).where(is_paid_worker())
+    return Dataset(spark, sf_dir).prior_employed(PAID_WORKER, *labels)

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numeric import number_array
-from tallyhouse.functions.person import is_employed
 from tallyhouse.functions.rows import fingerprint
+from tallyhouse.plans.persons import employed_rows
 from tallyhouse.schema import ANSWERS
 
 PERCENTILES = (10, 50, 90, 99)
@@ -25,7 +25,7 @@ def sender_quantiles(rows: DataFrame, percentiles: Sequence[int] = PERCENTILES)
     shares = [percent / 100 for percent in percentiles]
     incomes = F.percentile_approx("income", shares, QUANTILE_ACCURACY).alias("income")
     return (
-        rows.where(F.col("income") > 0)
+        rows.where((F.col("income") > 0) & ~F.isnan("income"))
         .rollup("source_id")
         .agg(F.count("*").alias("row_count"), incomes, F.lit(list(percentiles)).alias("percentile"))
         .select("source_id", "row_count", F.inline(F.arrays_zip("percentile", "income")))
@@ -48,11 +48,11 @@ def with_approx_percentile(rows: DataFrame, value: str, name: str) -> DataFrame:
     return steps.transform(rows).withColumn(name, share)
 
 
-def worker_sketches(rows: DataFrame) -> DataFrame:
+def worker_sketches(staged: DataFrame) -> DataFrame:
     """Per sender, the ``employed_rows`` and a HyperLogLog ``sketch`` of their distinct answers."""
     sketch = F.hll_sketch_agg(fingerprint(ANSWERS), HLL_REGISTER_BITS)
     return (
-        rows.where(is_employed())
+        employed_rows(staged)
         .groupBy("source_id")
         .agg(F.count("*").alias("employed_rows"), sketch.alias("sketch"))
     )

@@ -1,8 +1,9 @@
 """A folder of input tables, which is what every named query runs on."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.person import age_group
 from tallyhouse.plans.persons import first_employed_rows, first_rows, unify_missing
@@ -48,11 +49,11 @@ class Dataset:
 
     def staged_persons(self) -> DataFrame:
         """One staged row per person, with their ``age_group``."""
-        return first_rows(self.staged_rows()).withColumn("age_group", age_group())
+        return first_rows(self.staged()).withColumn("age_group", age_group())
 
-    def staged_employed(self, condition: Column) -> DataFrame:
-        """The employed :meth:`staged_persons` whose answers meet ``condition``."""
-        persons = first_employed_rows(self.staged_rows(), condition)
+    def staged_employed(self, positive: Sequence[str] = ()) -> DataFrame:
+        """The employed :meth:`staged_persons` in whom the given measures are ``positive``."""
+        persons = first_employed_rows(self.staged(), positive)
         return persons.withColumn("age_group", age_group())
 
     def prior_facts(self) -> DataFrame:
@@ -74,6 +75,11 @@ class Dataset:
         persons = self.prior_dimensions(*labels).as_persons(self.prior_facts())
         return persons.withColumn("age_group", age_group())
 
+    def prior_employed(self, positive: Sequence[str], *labels: str) -> DataFrame:
+        """The employed :meth:`prior_persons` in whom the given measures are ``positive``."""
+        dimensions = self.prior_dimensions("employment", *labels)
+        return dimensions.employed(self.prior_facts(), positive).withColumn("age_group", age_group())
+
     def pending_facts(self) -> DataFrame:
         """Keyed rows offered to the earlier load's fact table, not yet checked."""
         return self._read("pending_facts", fact_schema(PRIOR_KEY_TYPE))

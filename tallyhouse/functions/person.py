@@ -1,5 +1,7 @@
 """Who counts as what: the groups and bands that all tables and reports share."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +9,11 @@ from tallyhouse.functions.numeric import band
 
 EMPLOYED = "employed"
 
+# The measures that must be positive for an employed person to count as each of these.
+WORKER = ("hrs_work",)
+PAID_WORKER = (*WORKER, "income")
+COMMUTER = (*PAID_WORKER, "time_to_work")
+
 # Exclusive upper bounds of the age groups and income bands, and the label above the last bound.
 AGE_GROUPS = {"child": 16, "adolescent": 18, "young_adult": 30, "adult": 65}
 OLDEST_AGE_GROUP = "senior"
@@ -34,20 +41,19 @@ def is_employed() -> Column:
     return F.col("employment").eqNullSafe(EMPLOYED)
 
 
-def is_working() -> Column:
-    """Employed with positive hours."""
-    return is_employed() & _positive("hrs_work")
+def is_employed_with(positive: Iterable[str]) -> Column:
+    """Employed, with all of the given measures above zero; never null."""
+    holds = is_employed()
+    for measure in map(F.col, positive):
+        holds &= measure.isNotNull() & (measure > 0)
+    return holds
 
 
 def is_paid_worker() -> Column:
     """Employed with positive hours and income; never null."""
-    return is_working() & _positive("income")
+    return is_employed_with(PAID_WORKER)
 
 
 def is_commuter() -> Column:
     """A paid worker with a positive commute; never null."""
-    return is_paid_worker() & _positive("time_to_work")
-
-
-def _positive(measure: str) -> Column:
-    return F.col(measure).isNotNull() & (F.col(measure) > 0)
+    return is_employed_with(COMMUTER)

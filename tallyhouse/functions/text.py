@@ -1,5 +1,7 @@
 """Reading answers that were delivered as text."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,17 +32,25 @@ MISSING_MARKERS = (
 DECIMAL_PATTERN = r"\A *+[+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 
 
-def is_missing(text: Column) -> Column:
+def sql_list(texts: Iterable[str]) -> str:
+    """Texts as a list of SQL literals. Spark parses that much faster than it takes them one by one."""
+    escaped = (text.replace("\\", "\\\\").replace("'", "\\'") for text in texts)
+    return ", ".join(f"'{text}'" for text in escaped)
+
+
+def is_missing(column: str) -> Column:
     """True for null and for every missing marker; never null."""
-    return text.isNull() | text.isin(*MISSING_MARKERS)
+    return F.expr(f"`{column}` IS NULL OR `{column}` IN ({sql_list(MISSING_MARKERS)})")
 
 
-def unless_missing(text: Column) -> Column:
-    """The text itself, or null where it is a missing marker."""
-    return F.when(~text.isin(*MISSING_MARKERS), text)
+def unless_missing(column: str, markers: Iterable[str] = MISSING_MARKERS) -> Column:
+    """The text itself, or null where it is one of the markers."""
+    return F.expr(f"IF(`{column}` IN ({sql_list(markers)}), NULL, `{column}`)")
 
 
-def is_number(text: Column, below: float = float("inf")) -> Column:
+def is_number(column: str, below: float = float("inf")) -> Column:
     """True for a decimal number smaller than ``below`` in magnitude; never null."""
-    fits = text.rlike(DECIMAL_PATTERN) & (F.abs(text.try_cast("double")) < below)
-    return F.coalesce(fits, F.lit(False))
+    return F.expr(
+        f"(`{column}` RLIKE r'{DECIMAL_PATTERN}' "
+        f"AND abs(try_cast(`{column}` AS double)) < double('{below}')) IS TRUE"
+    )

@@ -1,6 +1,6 @@
 """Additive models of answers: fitted by MLlib, stored as a table, scored as a plain expression."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -25,24 +25,24 @@ EFFECT_DECIMALS = 7
 
 @dataclass(frozen=True)
 class Design:
-    """A model's inputs: ``numbers``, never null, get one slope each; ``factors`` one per level."""
+    """A model's inputs.
 
-    numbers: Mapping[str, Column]
-    factors: Mapping[str, Column]
+    Each of the ``numbers``, which must not be null, gets a slope. Each of the text columns named in
+    ``factors`` gets one effect per level, null included.
+    """
 
-    def level(self, factor: str) -> Column:
-        """The row's level of a factor as text; null is a level too."""
-        return F.coalesce(F.concat(F.lit("="), self.factors[factor].cast("string")), F.lit("null"))
+    numbers: Mapping[str, Column]
+    factors: Sequence[str]
 
     def terms(self) -> list[Column]:
         """All inputs as named columns."""
         numbers = [value.cast("double").alias(name) for name, value in self.numbers.items()]
-        return numbers + [self.level(factor).alias(factor) for factor in self.factors]
+        return numbers + [F.col(factor) for factor in self.factors]
 
 
 @dataclass(frozen=True)
 class Effects:
-    """A fitted model: the effect of each ``(term, level)``, where a number's level is None."""
+    """A fitted model: the effect of each ``(term, level)``; a number has the level None."""
 
     by_term: Mapping[tuple[str, str | None], float]
 
@@ -50,12 +50,13 @@ class Effects:
         """The sum of a row's effects. A rare or unseen level has none."""
         score = F.lit(self.by_term.get(INTERCEPT, 0.0))
         for name, value in design.numbers.items():
-            score += value * self.by_term.get((name, None), 0.0)
+            score += value.cast("double") * self.by_term.get((name, None), 0.0)
         for factor in design.factors:
-            own = [(level, x) for (term, level), x in self.by_term.items() if term == factor]
-            if own:
-                table = F.create_map(*(F.lit(part) for pair in own for part in pair))
-                score += F.coalesce(F.try_element_at(table, design.level(factor)), F.lit(0.0))
+            effect = F.when(F.col(factor).isNull(), self.by_term.get((factor, None), 0.0))
+            for (term, level), size in self.by_term.items():
+                if term == factor and level is not None:
+                    effect = effect.when(F.col(factor) == level, size)
+            score += effect.otherwise(0.0)
         return score
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -84,7 +85,7 @@ def fit(rows: DataFrame, design: Design, outcome: Column, logistic: bool = False
         if not count:
             return Effects({})
         levels = _common_levels(cells, design, count)
-        indicators = [(F.col(factor) == level).cast("double") for factor, level in levels]
+        indicators = [F.col(factor).eqNullSafe(level).cast("double") for factor, level in levels]
         features = array_to_vector(F.array(*design.numbers, *indicators))
         settings = {"weightCol": "weight", "regParam": PENALTY_ROWS / count}
         learner = (
@@ -98,11 +99,11 @@ def fit(rows: DataFrame, design: Design, outcome: Column, logistic: bool = False
     return Effects(dict(zip(terms, effects)))
 
 
-def _common_levels(cells: DataFrame, design: Design, count: int) -> list[tuple[str, str]]:
+def _common_levels(cells: DataFrame, design: Design, count: int) -> list[tuple[str, str | None]]:
     common = (
         cells.unpivot(["weight"], list(design.factors), "factor", "level")
         .groupBy("factor", "level")
         .agg(F.sum("weight").alias("weight"))
         .where(F.col("weight") >= max(MIN_LEVEL_ROWS, MIN_LEVEL_SHARE * count))
     )
-    return sorted((row.factor, row.level) for row in common.collect())
+    return sorted(((row.factor, row.level) for row in common.collect()), key=repr)

@@ -17,7 +17,8 @@ from tallyhouse.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-DEMOGRAPHICS = ("gender", "race", "lang", "edu", *FLAGS)
+DEMOGRAPHIC_LABELS = ("gender", "race", "lang", "edu")
+DEMOGRAPHICS = (*DEMOGRAPHIC_LABELS, *FLAGS)
 HOLD_OUT_ONE_IN = 5
 
 # Age acts linearly between these ages. Anything above the last is taken for a filler code.
@@ -71,21 +72,21 @@ def employment_probability(model: Effects) -> Column:
 
 
 def _employment_design() -> Design:
-    age = F.col("age")
-    spans = {
-        f"age_{low}_to_{high}": (_clamp(age, low, high) - low) / 5
+    is_filler = f"age > {AGE_KNOTS[-1]}"
+    numbers = {
+        f"age_{low}_to_{high}": f"IF({is_filler} OR age < {low}, 0, least(age, {high}) - {low}) / 5"
         for low, high in pairwise(AGE_KNOTS)
     }
-    is_filler = age > AGE_KNOTS[-1]
-    numbers = {name: F.when(is_filler, 0.0).otherwise(span) for name, span in spans.items()}
-    factors = {name: F.col(name) for name in DEMOGRAPHICS}
-    return Design({**numbers, "age_filler": is_filler.cast("double")}, factors)
+    numbers |= {"age_filler": is_filler, **{flag: flag for flag in FLAGS}}
+    return Design({name: F.expr(value) for name, value in numbers.items()}, DEMOGRAPHIC_LABELS)
 
 
 def _income_design() -> Design:
     base = _employment_design()
-    commute = _clamp(F.coalesce("time_to_work", F.lit(0.0)), 0, 300)
-    work = {"log_hours": F.log(_clamp(F.col("hrs_work"), 1, 1000)), "log_commute": F.log1p(commute)}
+    work = {
+        "log_hours": F.log(_clamp(F.col("hrs_work"), 1, 1000)),
+        "log_commute": F.log1p(_clamp(F.coalesce("time_to_work", F.lit(0.0)), 0, 300)),
+    }
     return Design({**base.numbers, **work}, base.factors)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numeric import number_array
-from tallyhouse.functions.person import age_group, is_employed
+from tallyhouse.functions.person import AGE_GROUPS, is_employed
 from tallyhouse.operators.lookup import fits_broadcast, lookup
 from tallyhouse.operators.near_matches import blanked_variants, matching_variants
 from tallyhouse.schema import ANSWERS
@@ -33,7 +33,12 @@ DISTINCTIVE_CHANCE = 0.05
 EM_STEPS = 2000
 MIN_PROBABILITY = 0.5
 
-RATES_SCHEMA = {"edited_answer": "string", "resent_share": "double", "chance_factor": "double"}
+MODEL_SCHEMA = {
+    "answer": "string",
+    "agreement_bits": "double",
+    "resent_share": "double",
+    "chance_factor": "double",
+}
 
 
 @dataclass(frozen=True)
@@ -41,15 +46,15 @@ class Linkage:
     """The links and what was learnt to find them.
 
     Attributes:
-        links: ``row_id``, ``fact_id``, ``edited_answer``, ``match_weight`` and ``probability``.
-        weights: the bits of evidence in agreeing on a ``value`` of an ``answer``, per ``stratum``.
-        rates: for each ``edited_answer`` (null for none), the share of staged persons who were
-            sent again in that way, and by what factor chance agreement exceeds the weights' guess.
+        links: ``row_id``, ``fact_id``, ``edited_answer``, ``match_weight`` in bits, and
+            ``probability``.
+        model: per ``answer``, the bits that agreeing on it is worth on average, the share of staged
+            persons who were sent again with that answer edited, and the factor by which chance
+            agreement then exceeds what the weights expect. A null answer stands for no edit.
     """
 
     links: DataFrame
-    weights: DataFrame
-    rates: DataFrame
+    model: DataFrame
 
 
 def link_persons(
@@ -65,53 +70,65 @@ def link_persons(
         ],
     )
     weights = materialize(_value_weights(staged.drop("row_id").unionByName(stored.drop("id"))))
-    weight = F.col("whole_weight") - F.coalesce(F.get("bits", "blanked"), F.lit(0.0))
-    variants = (
-        blanked_variants(materialize(_with_weights(staged, weights)), ANSWERS, with_whole=True)
-        .withColumns({"match_weight": weight, "chance": stored.count() * F.pow(0.5, weight)})
-        # Agreement that chance is expected to give anyway is no evidence of anything.
-        .where(F.col("chance") < 1)
-        .drop("bits", "whole_weight")
+    stored_rows = stored.count()
+
+    def where_evidence(rows: DataFrame) -> DataFrame:
+        """Agreement that chance is expected to give anyway is no evidence of anything."""
+        return rows.withColumn("chance", stored_rows * F.pow(0.5, "match_weight")).where("chance < 1")
+
+    telling = materialize(where_evidence(_with_weights(staged, weights)))
+    remaining = F.expr("match_weight - coalesce(get(bits, blanked), 0)")
+    variants = where_evidence(
+        blanked_variants(telling, ANSWERS, with_whole=True).withColumn("match_weight", remaining)
     )
     partners = blanked_variants(stored, ANSWERS, with_whole=True)
     candidates = materialize(_closest(matching_variants(variants, partners, ANSWERS, "id")))
+
     rates = _learn_rates(variants, candidates)
     log.info("%.2f%% of the staged persons seem to be stored already", 100 * rates[:, 0].sum())
-    rows = [(answer, *rate) for answer, rate in zip(EDITED_ANSWERS, rates)]
+    mean_bits = dict(weights.groupBy("place").agg(F.expr("sum(bits * count) / sum(count)")).collect())
+    model = [(answer, mean_bits.get(at), *rates[at]) for at, answer in enumerate(EDITED_ANSWERS)]
     links = _likeliest(candidates, rates).where(F.col("probability") > min_probability)
-    return Linkage(links, weights, local_table(spark, rows, RATES_SCHEMA))
+    return Linkage(links, local_table(spark, model, MODEL_SCHEMA))
 
 
-def _with_stratum(persons: DataFrame) -> DataFrame:
+def _with_value_keys(persons: DataFrame) -> DataFrame:
     """Answers depend strongly on age and work, so rarity is judged among persons alike in those."""
-    return persons.withColumn("stratum", F.concat_ws(" ", age_group(), is_employed().cast("string")))
+    life_stage = " + ".join(f"int(age >= {bound})" for bound in AGE_GROUPS.values())
+    stratum = 2 * F.expr(life_stage) + is_employed().cast("int")
+    keys = {
+        f"key_{at}": F.expr(f"xxhash64({at}, stratum, {answer})") for at, answer in enumerate(ANSWERS)
+    }
+    return persons.withColumn("stratum", stratum).withColumns(keys)
 
 
 def _value_weights(persons: DataFrame) -> DataFrame:
-    texts = [F.col(answer).cast("string") for answer in ANSWERS]
+    """For each value ``key`` of each answer, its ``count`` and the ``bits`` of agreeing on it."""
+    keys = F.array(*(f"key_{at}" for at in range(len(ANSWERS))))
     counts = materialize(
-        _with_stratum(persons)
-        .unpivot(["stratum"], texts, "answer", "value")
-        .groupBy("stratum", "answer", "value")
+        _with_value_keys(persons)
+        .select("stratum", F.posexplode(keys).alias("place", "key"))
+        .groupBy("stratum", "place", "key")
         .count()
     )
-    is_age = F.col("answer") == "age"
-    sizes = dict(counts.where(is_age).groupBy("stratum").sum("count").collect())
-    size = F.create_map(*(F.lit(x) for pair in sizes.items() for x in pair)).cast("map<string,long>")
+    is_age = F.col("place") == ANSWERS.index("age")
+    found = dict(counts.where(is_age).groupBy("stratum").sum("count").collect())
+    sizes = [found.get(stratum, 0) for stratum in range(max(found, default=0) + 1)]
     # Age is weighed against all persons, so that it also carries the rarity of the stratum itself.
-    among = F.when(is_age, sum(sizes.values())).otherwise(size[F.col("stratum")])
-    return counts.select("stratum", "answer", "value", F.log2(among / F.col("count")).alias("bits"))
+    among = F.when(is_age, sum(sizes)).otherwise(number_array(sizes)[F.col("stratum")])
+    return counts.withColumn("bits", F.log2(among / F.col("count")))
 
 
 def _with_weights(persons: DataFrame, weights: DataFrame) -> DataFrame:
-    fits = fits_broadcast(weights)
-    rows = _with_stratum(persons)
-    for answer in ANSWERS:
-        keyed = rows.withColumns({"answer": F.lit(answer), "value": F.col(answer).cast("string")})
-        found = lookup(keyed, weights, ["stratum", "answer", "value"], fits=fits)
-        rows = found.withColumnRenamed("bits", f"bits_{answer}")
-    bits = [F.col(f"bits_{answer}") for answer in ANSWERS]
-    return rows.select(*persons.columns, F.array(*bits).alias("bits"), sum(bits).alias("whole_weight"))
+    fits = fits_broadcast(weights.select("key", "bits"))
+    rows = _with_value_keys(persons)
+    for at in range(len(ANSWERS)):
+        own = weights.selectExpr(f"key AS key_{at}", f"bits AS bits_{at}")
+        rows = lookup(rows, own, [f"key_{at}"], nulls_match=False, fits=fits)
+    bits = [f"bits_{at}" for at in range(len(ANSWERS))]
+    return rows.selectExpr(
+        *persons.columns, f"array({', '.join(bits)}) AS bits", f"{' + '.join(bits)} AS match_weight"
+    )
 
 
 def _closest(matches: DataFrame) -> DataFrame:

@@ -4,30 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.dataset import Dataset
-from tallyhouse.functions.person import is_commuter, is_paid_worker, is_working
+from tallyhouse.functions.person import COMMUTER, PAID_WORKER, WORKER
 from tallyhouse.models.donors import donate_incomes
 from tallyhouse.models.earnings import WORKING_AGES, earnings_equation
 from tallyhouse.models.imputation import train_employment_model, train_income_model
 from tallyhouse.models.linkage import link_persons
 from tallyhouse.models.worker_types import find_worker_types
 from tallyhouse.schema import MEASURES
+from tallyhouse.sources.tables import write_parquet
 from tallyhouse.sources.workspace import materialize, new_folder
 
 
 def income_donor_imputation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each worker without an income, that of a neighbouring record of the same segment."""
-    return donate_incomes(Dataset(spark, sf_dir).staged_employed(is_working()))
+    return donate_incomes(Dataset(spark, sf_dir).staged_employed(WORKER))
 
 
 def income_regression(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored paid workers' earnings equation, one row per term."""
-    persons = Dataset(spark, sf_dir).prior_persons("employment", "gender", "edu")
-    return earnings_equation(persons.where(is_paid_worker()))
+    return earnings_equation(Dataset(spark, sf_dir).prior_employed(PAID_WORKER, "gender", "edu"))
 
 
 def income_model_imputation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn and store an income model; every worker with their predicted income."""
-    workers = Dataset(spark, sf_dir).staged_employed(is_working())
+    workers = Dataset(spark, sf_dir).staged_employed(WORKER)
     return train_income_model(workers, new_folder(spark, "income-model")).scored
 
 
@@ -39,8 +39,8 @@ def employment_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def worker_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find and store six types of commuter; every stored commuter with their type."""
-    persons = Dataset(spark, sf_dir).prior_persons("employment")
-    chosen = persons.where(is_commuter() & F.col("age").between(*WORKING_AGES))
+    stored = Dataset(spark, sf_dir).prior_employed(COMMUTER)
+    chosen = stored.where(F.col("age").between(*WORKING_AGES))
     commuters = materialize(chosen.select("id", "age", *MEASURES))
     types = find_worker_types(commuters)
     types.save(spark, new_folder(spark, "worker-types"))
@@ -50,4 +50,6 @@ def worker_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
 def probabilistic_person_linkage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The staged persons who more likely than not are a stored one, each with that fact's id."""
     data = Dataset(spark, sf_dir)
-    return link_persons(data.staged_persons(), data.prior_persons()).links
+    linkage = link_persons(data.staged_persons(), data.prior_persons())
+    write_parquet(linkage.model.coalesce(1), new_folder(spark, "linkage-model"))
+    return linkage.links

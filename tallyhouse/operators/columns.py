@@ -1,48 +1,42 @@
 """Row-wise cleaning steps. Spark fuses any chain of them into one pass without a shuffle."""
 
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def map_columns(
-    rows: DataFrame, columns: Iterable[str], change: Callable[[Column], Column]
-) -> DataFrame:
-    """Replace each of ``columns`` by ``change`` of itself."""
-    return rows.withColumns({name: change(F.col(name)) for name in columns})
+from tallyhouse.functions.text import unless_missing
 
 
 def tokens_to_null(rows: DataFrame, columns: Iterable[str], tokens: Collection[str]) -> DataFrame:
     """Turn text that equals one of ``tokens`` exactly into null."""
-    literals = [F.lit(token) for token in tokens]
-    return map_columns(rows, columns, lambda text: F.when(~text.isin(literals), text))
+    return rows.withColumns({name: unless_missing(name, tokens) for name in columns})
 
 
 def nan_to_null(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Turn NaN into null. Do this before comparing: Spark sorts NaN above every number."""
-    return map_columns(rows, columns, lambda number: F.nanvl(number, F.lit(None)))
+    return _rewrite(rows, columns, "nanvl({column}, NULL)")
 
 
 def zero_to_null(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Treat a zero as not reported."""
-    return map_columns(rows, columns, lambda number: F.when(number != 0, number))
+    return _rewrite(rows, columns, "IF({column} = 0, NULL, {column})")
 
 
 def cast_numbers(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Cast numbers written as text. Integers go through double, so ``35.7`` becomes 35."""
     return rows.withColumns(
-        {name: F.col(name).try_cast("double").try_cast(kind) for name, kind in types.items()}
+        {
+            name: F.expr(f"try_cast(try_cast(`{name}` AS double) AS {kind})")
+            for name, kind in types.items()
+        }
     )
 
 
 def parse_flags(rows: DataFrame, columns: Iterable[str], unknown: bool | None = None) -> DataFrame:
     """Turn exactly ``yes`` and ``no`` into booleans, and anything else into ``unknown``."""
-    return map_columns(
-        rows,
-        columns,
-        lambda text: F.when(text == "yes", True).when(text == "no", False).otherwise(unknown),
-    )
+    rule = "CASE {column} WHEN 'yes' THEN true WHEN 'no' THEN false"
+    return _rewrite(rows, columns, f"{rule} ELSE {'NULL' if unknown is None else unknown} END")
 
 
 def override_when(rows: DataFrame, column: str, condition: Column, value: object) -> DataFrame:
@@ -59,3 +53,7 @@ def recode(rows: DataFrame, column: str, codes: Mapping[str, str]) -> DataFrame:
     """Translate ``column`` by ``codes``. A value without a code becomes null."""
     table = F.create_map(*(F.lit(text) for pair in codes.items() for text in pair))
     return rows.withColumn(column, F.try_element_at(table, F.col(column)))
+
+
+def _rewrite(rows: DataFrame, columns: Iterable[str], rule: str) -> DataFrame:
+    return rows.withColumns({name: F.expr(rule.format(column=f"`{name}`")) for name in columns})

@@ -19,19 +19,19 @@ POSITION_BITS = 33
 
 
 def with_row_numbers(stored: DataFrame, name: str, first: int = 1) -> DataFrame:
-    """Number the rows of a Parquet scan from ``first`` on, identical rows included.
+    """Number the rows read from one Parquet folder from ``first`` on, identical rows included.
 
     A number follows from the row's file and its position there. That takes no shuffle, and a task
     that runs again gives every row the same number.
     """
     placed = stored.withColumns(
-        {"_file": F.col("_metadata.file_path"), name: F.col("_metadata.row_index")}
+        {"_file": F.col("_metadata.file_name"), name: F.col("_metadata.row_index")}
     )
     offsets = _offsets(placed, F.col("_file"), first)
     table = local_table(
         stored.sparkSession, list(offsets.items()), {"_file": "string", "_offset": "bigint"}
     )
-    fits = sum(len(path) + ROW_OVERHEAD_BYTES for path in offsets) <= BROADCAST_BYTES
+    fits = sum(len(file) + ROW_OVERHEAD_BYTES for file in offsets) <= BROADCAST_BYTES
     joined = lookup(placed, table, ["_file"], nulls_match=False, fits=fits)
     return joined.withColumn(name, F.col(name) + F.col("_offset")).drop("_file", "_offset")
 

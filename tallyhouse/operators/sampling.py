@@ -40,7 +40,7 @@ def stratified_sample(
         )
     )
     reached = lookup(tickets, materialize(cutoffs), strata).where("_range <= _last_range")
-    certain, contested = split_rows(reached, F.expr("_range < _last_range"))
+    certain, contested = split_rows(materialize(reached), F.expr("_range < _last_range"))
     place = F.row_number().over(Window.partitionBy(*strata).orderBy("_ticket", key))
     winners = contested.withColumn("_place", place).where("_place <= _open_places").drop("_place")
     return certain.unionByName(winners).select(*rows.columns, "stratum_rows", "weight")

@@ -59,9 +59,7 @@ def append_persons(
     """
     stored = warehouse.dimensions()
     additions = stored.additions(stored_persons, used.dimensions)
-    dimensions = stored.extended(additions)
-    facts = build_facts(stored_persons, dimensions, used.fact + 1, now)
-    enforce(dimensions.violations(facts))
+    facts = build_facts(stored_persons, stored.extended(additions), used.fact + 1, now)
     warehouse.extend_dimensions(additions)
     warehouse.fact.replace_partitions(facts.withColumn("batch", F.lit(batch)))
 
@@ -82,7 +80,7 @@ def append_staged(
         return 0
     employed, others = split_rows(unify_missing(staged).select(*ANSWERS), is_employed())
     facts = warehouse.fact.read()
-    held = warehouse.dimensions().as_persons(facts).where(is_employed())
+    held = warehouse.dimensions().employed(facts)
     persons, used, _ = run_together(
         warehouse.spark,
         [

@@ -33,14 +33,10 @@ QUARTER_CODES = {
 
 def faults() -> dict[str, Column]:
     """Every reason why a row of text answers cannot be typed."""
-    age = F.col("age")
     return {
-        "age_missing": is_missing(age),
-        "age_invalid": ~is_missing(age) & ~is_number(age, AGE_LIMIT),
-        **{
-            f"{name}_invalid": ~is_missing(F.col(name)) & ~is_number(F.col(name))
-            for name in sorted(MEASURES)
-        },
+        "age_missing": is_missing("age"),
+        "age_invalid": ~(is_missing("age") | is_number("age", AGE_LIMIT)),
+        **{f"{name}_invalid": ~(is_missing(name) | is_number(name)) for name in sorted(MEASURES)},
     }
 
 

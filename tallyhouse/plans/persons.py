@@ -9,9 +9,9 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
-from tallyhouse.functions.person import is_employed
+from tallyhouse.functions.person import is_employed, is_employed_with
 from tallyhouse.operators.bags import dedup_where, distinct_rows
 from tallyhouse.operators.columns import nan_to_null, tokens_to_null, zero_to_null
 from tallyhouse.schema import ANSWERS, LABELS, MEASURES, PERSON, conform
@@ -21,6 +21,7 @@ from tallyhouse.sources.tables import publish_view, write_parquet
 log = logging.getLogger(__name__)
 
 PERSONS_VIEW = "cleaned_persons"
+NO_LABEL = "NaN"
 
 
 @dataclass(frozen=True)
@@ -32,25 +33,36 @@ class Merged:
     rows_remaining: int
 
 
-def unify_missing(staged: DataFrame, zero_income_as_missing: bool = False) -> DataFrame:
+def unify_missing(staged: DataFrame) -> DataFrame:
     """Make null the only form of a missing answer; some staged files use NaN and ``'NaN'``."""
-    rows = tokens_to_null(nan_to_null(staged, MEASURES), LABELS, ["NaN"])
-    return zero_to_null(rows, ["income"]) if zero_income_as_missing else rows
+    return _unify_employment(_unify_other_answers(staged))
 
 
-def deduplicate(rows: DataFrame, also_compare: Sequence[str] = ()) -> DataFrame:
+def deduplicate(
+    staged: DataFrame, also_compare: Sequence[str] = (), zero_income_as_missing: bool = False
+) -> DataFrame:
     """The 13 answers of each person. Rows that differ in ``also_compare`` are not copies."""
-    return dedup_where(rows, is_employed(), [*ANSWERS, *also_compare]).select(*ANSWERS)
+    rows = _unify_other_answers(staged, zero_income_as_missing)
+    persons = dedup_where(rows, is_employed(), [*ANSWERS, *also_compare])
+    return _unify_employment(persons).select(*ANSWERS)
 
 
-def first_rows(rows: DataFrame) -> DataFrame:
+def first_rows(staged: DataFrame, zero_income_as_missing: bool = False) -> DataFrame:
     """Each person's whole staged row; of several copies, the one with the smallest ``row_id``."""
-    return dedup_where(rows, is_employed(), ANSWERS, first_by="row_id")
+    rows = _unify_other_answers(staged, zero_income_as_missing)
+    return _unify_employment(dedup_where(rows, is_employed(), ANSWERS, first_by="row_id"))
+
 
+def employed_rows(staged: DataFrame, positive: Sequence[str] = ()) -> DataFrame:
+    """The employed rows, copies included, in which the given measures are ``positive``."""
+    wanted = is_employed_with(positive)
+    # The first filter reaches the scan. It lets NaN through, which the second one removes.
+    return _unify_other_answers(staged.where(wanted)).where(wanted)
 
-def first_employed_rows(rows: DataFrame, condition: Column) -> DataFrame:
-    """The employed :func:`first_rows` whose answers meet ``condition``, in a single scan."""
-    return distinct_rows(rows.where(is_employed() & condition), ANSWERS, first_by="row_id")
+
+def first_employed_rows(staged: DataFrame, positive: Sequence[str] = ()) -> DataFrame:
+    """The :func:`first_rows` among the :func:`employed_rows`, in a single scan."""
+    return distinct_rows(employed_rows(staged, positive), ANSWERS, first_by="row_id")
 
 
 def merge_staged(
@@ -60,8 +72,7 @@ def merge_staged(
     zero_income_as_missing: bool = False,
 ) -> Merged:
     """Store the persons of a staging area at ``path`` and offer them to SQL as ``PERSONS_VIEW``."""
-    rows = unify_missing(staged, zero_income_as_missing)
-    persons = conform(deduplicate(rows, also_compare), PERSON)
+    persons = conform(deduplicate(staged, also_compare, zero_income_as_missing), PERSON)
     stored, rows_before = run_together(
         staged.sparkSession, [lambda: write_parquet(persons, path), staged.count]
     )
@@ -69,3 +80,14 @@ def merge_staged(
     remaining = stored.count()
     log.info("deduplication removed %d rows and left %d", rows_before - remaining, remaining)
     return Merged(stored, rows_before - remaining, remaining)
+
+
+def _unify_other_answers(staged: DataFrame, zero_income_as_missing: bool = False) -> DataFrame:
+    """``employment`` stays as stored for now, so that filters on it can reach the scan."""
+    labels = [label for label in LABELS if label != "employment"]
+    rows = tokens_to_null(nan_to_null(staged, MEASURES), labels, [NO_LABEL])
+    return zero_to_null(rows, ["income"]) if zero_income_as_missing else rows
+
+
+def _unify_employment(rows: DataFrame) -> DataFrame:
+    return tokens_to_null(rows, ["employment"], [NO_LABEL])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.dataset import PRIOR_KEY_TYPE, Dataset
 from tallyhouse.errors import LoadStopped
 from tallyhouse.functions.clock import month_of
-from tallyhouse.functions.person import age_group, income_category, is_commuter, is_paid_worker
+from tallyhouse.functions.person import COMMUTER, PAID_WORKER, age_group, income_category
 from tallyhouse.functions.scores import register_scores
 from tallyhouse.operators.constraints import enforce
 from tallyhouse.operators.lookup import lookup
@@ -25,7 +25,7 @@ from tallyhouse.plans.enriched import by_income, export_by_income, with_tie_brea
 from tallyhouse.plans.income_history import IncomeHistory
 from tallyhouse.plans.landing import land, read_deliveries, read_landing
 from tallyhouse.plans.load import Load
-from tallyhouse.plans.persons import deduplicate, first_rows, merge_staged, unify_missing
+from tallyhouse.plans.persons import deduplicate, first_rows, merge_staged
 from tallyhouse.plans.redelivery import CurrentLanding
 from tallyhouse.plans.staging import stage
 from tallyhouse.plans.star import LABEL_KEY, build_dimensions, build_facts
@@ -83,9 +83,8 @@ def warehouse_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_csv_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The delivered records aligned by column name, with other columns listed as ``name=value``."""
     rows = read_deliveries(spark, _delivery_folder(spark, sf_dir), new_folder(spark, "quarantine"))
-    pairs = F.transform("extras", lambda extra: F.concat_ws("=", extra["name"], extra["value"]))
-    listed = F.array_join(F.sort_array(pairs), "|")
-    return rows.withColumn("extras", F.when(F.size("extras") > 0, listed))
+    pairs = F.transform("extras", lambda x: F.concat(x["name"], F.lit("="), x["value"]))
+    return rows.withColumn("extras", F.nullif(F.array_join(F.sort_array(pairs), "|"), F.lit("")))
 
 
 def bronze_landing(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -113,8 +112,8 @@ def merge_dedup_employed(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def zero_income_as_missing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each person's income and income band when a zero income counts as not reported."""
-    rows = unify_missing(Dataset(spark, sf_dir).staged(), zero_income_as_missing=True)
-    return first_rows(rows).select("row_id", "income", income_category().alias("income_category"))
+    persons = first_rows(Dataset(spark, sf_dir).staged(), zero_income_as_missing=True)
+    return persons.select("row_id", "income", income_category().alias("income_category"))
 
 
 def dimension_load(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -131,9 +130,7 @@ def fact_population(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse = _new_warehouse(spark)
     persons = materialize(_persons(spark, sf_dir))
     dimensions = build_dimensions(persons)
-    facts = build_facts(persons, dimensions)
-    enforce(dimensions.violations(facts))
-    warehouse.import_star(dimensions, facts)
+    warehouse.import_star(dimensions, build_facts(persons, dimensions))
     return warehouse.dimensions().with_labels(warehouse.fact.read())
 
 
@@ -147,22 +144,22 @@ def int_population_enriched(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def dmart_income_avg(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What a paid worker earns on average, per segment."""
-    return _stored_mart(marts.INCOME, Dataset(spark, sf_dir).staged_employed(is_paid_worker()))
+    return _stored_mart(marts.INCOME, Dataset(spark, sf_dir).staged_employed(PAID_WORKER))
 
 
 def dmart_hrs_work_avg(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A paid worker's average weekly hours, per segment."""
-    return _stored_mart(marts.HOURS, Dataset(spark, sf_dir).staged_employed(is_paid_worker()))
+    return _stored_mart(marts.HOURS, Dataset(spark, sf_dir).staged_employed(PAID_WORKER))
 
 
 def dmart_commute_stress_score_avg(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Commuters' average commute stress, per segment."""
-    return _stored_mart(marts.COMMUTE_STRESS, Dataset(spark, sf_dir).staged_employed(is_commuter()))
+    return _stored_mart(marts.COMMUTE_STRESS, Dataset(spark, sf_dir).staged_employed(COMMUTER))
 
 
 def dmart_employment_stress_score_avg(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Commuters' average employment stress, per segment."""
-    commuters = Dataset(spark, sf_dir).staged_employed(is_commuter())
+    commuters = Dataset(spark, sf_dir).staged_employed(COMMUTER)
     return _stored_mart(marts.EMPLOYMENT_STRESS, commuters)
 
 
@@ -202,10 +199,10 @@ def database_star_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def database_mart_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the enriched table and the marts to a database; control figures of what it holds."""
-    null_races = F.count_if(F.col("race").isNull()).alias("null_race_rows")
     with session_database(spark) as target:
         database.publish_reporting_tables(target, _persons(spark, sf_dir))
-        return materialize(summarize(database.read_reporting_tables(target), null_races))
+        tables = database.read_reporting_tables(target)
+        return materialize(summarize(tables, null_race_rows=F.col("race").isNull()))
 
 
 def database_star_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -270,7 +267,7 @@ def _delivery_folder(spark: SparkSession, sf_dir: str) -> str:
 
 
 def _persons(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return deduplicate(Dataset(spark, sf_dir).staged_rows())
+    return deduplicate(Dataset(spark, sf_dir).staged())
 
 
 def _new_warehouse(spark: SparkSession, key_type: str = "int") -> Warehouse:

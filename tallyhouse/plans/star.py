@@ -1,6 +1,6 @@
 """The star schema: labels swapped for dimension ids and back, and the checks on its keys."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import datetime
 from functools import cached_property
 
@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import load_time
+from tallyhouse.functions.person import is_employed_with
 from tallyhouse.operators.bags import union_all, unseen_rows
 from tallyhouse.operators.columns import nan_to_null
-from tallyhouse.operators.constraints import crowded_id_ranges, duplicate_keys
+from tallyhouse.operators.constraints import crowded_id_ranges, duplicate_keys, enforce
 from tallyhouse.operators.lookup import fits_broadcast, lookup
 from tallyhouse.operators.numbering import with_row_numbers
 from tallyhouse.operators.running import running, total
@@ -70,9 +71,16 @@ class Dimensions:
         labelled = nan_to_null(self.with_labels(facts), MEASURES)
         return labelled.withColumn("age", F.col("age").cast("bigint"))
 
+    def employed(self, facts: DataFrame, positive: Sequence[str] = ()) -> DataFrame:
+        """The employed :meth:`as_persons` in whom the given measures are ``positive``."""
+        # These filters reach the scan. They let NaN through, which the last one removes.
+        for measure in positive:
+            facts = facts.where(F.col(measure) > 0)
+        return self.as_persons(facts).where(is_employed_with(positive))
+
     def orphans(self, facts: DataFrame) -> DataFrame:
         """The non-null dimension ids in ``facts`` that their dimension lacks."""
-        used = _per_key(facts, self.tables, F.min("id").alias("first_fact_id"))
+        used = _per_key(facts, self.tables, "first_fact_id", F.min, "id")
         key_columns = F.create_map(*(F.lit(x) for dim in self.tables for x in (dim.table, dim.key)))
         return (
             used.where(F.col("id").isNotNull())
@@ -87,23 +95,17 @@ class Dimensions:
 
     def usage(self, facts: DataFrame) -> DataFrame:
         """For each label, the facts that point at it and their ages' sum; a null label for none."""
-        used = _per_key(facts, self.tables, F.sum("age").alias("age_sum"))
+        used = _per_key(facts, self.tables, "age_sum", F.sum, "age")
         return (
             self.entries.join(used, ["dim_table", "id"], "full")
             .select(*LABEL_KEY, "fact_rows", "age_sum")
             .fillna({"fact_rows": 0, "age_sum": 0})
         )
 
-    def violations(self, facts: DataFrame | None = None) -> dict[str, DataFrame]:
-        """The key checks of these dimensions and of ``facts``, ready for ``enforce``."""
-        checks = {
-            "null or repeated dimension id": duplicate_keys(self.entries, "id", ["dim_table"]),
-            "null or repeated label": duplicate_keys(self.entries, "label", ["dim_table"]),
-        }
-        if facts is not None:
-            checks["null or repeated fact id"] = crowded_id_ranges(facts, "id")
-            checks["dangling dimension id"] = self.orphans(facts)
-        return checks
+    def violations(self) -> dict[str, DataFrame]:
+        """The check that ids and labels are filled and unique, ready for ``enforce``."""
+        keys = self.entries.unpivot(["dim_table"], [F.col("id").cast("string"), "label"], "of", "key")
+        return {"null or repeated dimension id or label": duplicate_keys(keys, "key", ["dim_table", "of"])}
 
     def additions(self, rows: DataFrame, taken: Mapping[str, int] | None = None) -> "Dimensions":
         """The labels of ``rows`` that are new, under the ids after each dimension's largest.
@@ -139,8 +141,20 @@ def build_dimensions(rows: DataFrame) -> Dimensions:
 def build_facts(
     stored_persons: DataFrame, dimensions: Dimensions, first_id: int = 1, now: datetime | None = None
 ) -> DataFrame:
-    """One keyed, time-stamped fact for each row of a person table read from Parquet."""
-    keyed = dimensions.with_keys(with_row_numbers(stored_persons, "id", first_id))
+    """One keyed, time-stamped fact for each row of a person table read from Parquet.
+
+    Raises ``ConstraintError`` on a repeated key, a repeated label or a dangling dimension id, so
+    that nothing broken gets as far as being written.
+    """
+    numbered = with_row_numbers(stored_persons, "id", first_id)
+    keyed = dimensions.with_keys(numbered)
+    enforce(
+        {
+            **dimensions.violations(),
+            "null or repeated fact id": crowded_id_ranges(numbered, "id"),
+            "dangling dimension id": dimensions.orphans(keyed),
+        }
+    )
     return keyed.withColumn("created_at", load_time(now)).select(*fact_schema())
 
 
@@ -158,12 +172,22 @@ def _numbered(labels: DataFrame, last_ids: Mapping[str, int]) -> Dimensions:
     return Dimensions.from_entries(materialize(counted.select(*LABEL_KEY, ids.alias("id"))))
 
 
-def _per_key(facts: DataFrame, dimensions: Iterable[Dimension], measure: Column) -> DataFrame:
-    """``fact_rows`` and ``measure`` for each ``dim_table`` and ``id`` in use, in one scan."""
+def _per_key(
+    facts: DataFrame,
+    dimensions: Collection[Dimension],
+    name: str,
+    aggregate: Callable[[str], Column],
+    column: str,
+) -> DataFrame:
+    """``fact_rows`` and one more aggregate for each ``dim_table`` and ``id`` in use, in one scan.
+
+    Facts are first grouped by all their ids, so that only those groups are repeated per dimension.
+    """
     keys = [F.col(dimension.key).alias(dimension.table) for dimension in dimensions]
     return (
-        facts.unpivot(["id", "age"], keys, "dim_table", "key")
-        .groupBy("dim_table", "key")
-        .agg(F.count("*").alias("fact_rows"), measure)
-        .withColumnRenamed("key", "id")
+        facts.groupBy(*keys)
+        .agg(F.count("*").alias("fact_rows"), aggregate(column).alias(name))
+        .unpivot(["fact_rows", name], None, "dim_table", "id")
+        .groupBy("dim_table", "id")
+        .agg(F.sum("fact_rows").alias("fact_rows"), aggregate(name).alias(name))
     )

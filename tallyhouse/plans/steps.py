@@ -119,23 +119,23 @@ def hours_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def paid_worker_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The persons behind the income and hours marts."""
-    return Dataset(spark, sf_dir).staged_employed(person.is_paid_worker()).select("row_id", *ANSWERS)
+    return Dataset(spark, sf_dir).staged_employed(person.PAID_WORKER).select("row_id", *ANSWERS)
 
 
 def commuter_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The persons behind the two stress marts."""
-    return Dataset(spark, sf_dir).staged_employed(person.is_commuter()).select("row_id", *ANSWERS)
+    return Dataset(spark, sf_dir).staged_employed(person.COMMUTER).select("row_id", *ANSWERS)
 
 
 def commute_stress_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each commuter's unrounded commute stress."""
-    commuters = Dataset(spark, sf_dir).staged_employed(person.is_commuter())
+    commuters = Dataset(spark, sf_dir).staged_employed(person.COMMUTER)
     return commuters.select("row_id", commute_stress().alias("commute_stress"))
 
 
 def employment_stress_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each commuter's unrounded employment stress."""
-    commuters = Dataset(spark, sf_dir).staged_employed(person.is_commuter())
+    commuters = Dataset(spark, sf_dir).staged_employed(person.COMMUTER)
     return commuters.select("row_id", employment_stress().alias("employment_stress"))
 
 

@@ -138,14 +138,27 @@ class Warehouse:
         )
 
 
-def summarize(tables: Mapping[str, DataFrame], *counts: Column) -> DataFrame:
-    """One row per warehouse table: its name, ``row_count``, further ``counts`` and ``total``."""
-    return union_all(
-        rows.agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            *counts,
-            F.expr(f"coalesce(double(sum({CONTROL_SUMS[name]})), 0D)").alias("total"),
+def summarize(tables: Mapping[str, DataFrame], **counted: Column) -> DataFrame:
+    """Per warehouse table: its ``row_count``, the rows meeting each named condition, and ``total``."""
+    names = list(tables)
+    measured = (
+        rows.select(
+            F.lit(number).alias("table"),
+            F.lit(True).alias("row_count"),
+            *(condition.alias(label) for label, condition in counted.items()),
+            F.expr(CONTROL_SUMS[name]).cast("double").alias("total"),
         )
-        for name, rows in tables.items()
+        for number, (name, rows) in enumerate(tables.items())
+    )
+    # One blank row per table keeps the empty ones in the result.
+    blanks = tables[names[0]].sparkSession.range(len(names), numPartitions=1).toDF("table")
+    return (
+        union_all([*measured, blanks])
+        .groupBy("table")
+        .agg(
+            F.lit(names)[F.col("table")].alias("table_name"),
+            *(F.count_if(label).alias(label) for label in ("row_count", *counted)),
+            F.coalesce(F.sum("total"), F.lit(0.0)).alias("total"),
+        )
+        .drop("table")
     )

@@ -21,7 +21,7 @@ KNOWN_VALUES = {**dict.fromkeys(FLAGS, ("yes", "no")), "birth_qrtr": tuple(QUART
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each text column: how much is missing, how varied and long it is, and its top value."""
     value, count = F.col("value"), F.col("count")
-    filled = ~is_missing(value)
+    filled = ~is_missing("value")
 
     def rows_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, count)), F.lit(0))
@@ -50,8 +50,8 @@ def rule_impact(landed: DataFrame) -> DataFrame:
     changes = {
         "good_rows": F.lit(True),
         "reclassified": has_hours & ~is_employed(),
-        "commute_filled": is_missing(F.col("time_to_work")) & (is_employed() | has_hours),
-        "quarter_lost": _is_unmapped("birth_qrtr") & ~is_missing(F.col("birth_qrtr")),
+        "commute_filled": is_missing("time_to_work") & (is_employed() | has_hours),
+        "quarter_lost": _is_unmapped("birth_qrtr") & ~is_missing("birth_qrtr"),
         "flag_defaulted": any_holds({flag: _is_unmapped(flag) for flag in FLAGS}),
         "age_truncated": _number("age") % 1 != 0,
     }
@@ -68,7 +68,7 @@ def unmapped_values(landed: DataFrame) -> DataFrame:
     cells = (
         F.struct(
             F.lit(name).alias("column_name"),
-            unless_missing(F.col(name)).alias("raw_value"),
+            unless_missing(name).alias("raw_value"),
             condition.alias("unmapped"),
         )
         for name, condition in unmapped.items()
@@ -146,4 +146,4 @@ def _is_unmapped(name: str) -> Column:
 
 
 def _number(name: str) -> Column:
-    return unless_missing(F.col(name)).try_cast("double")
+    return unless_missing(name).try_cast("double")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.schema import FORM_ORDER
-from tallyhouse.sources.csv_records import records_of_texts
+from tallyhouse.sources.csv_records import parse_texts
 
 
 def audit_layouts(files: DataFrame) -> DataFrame:
@@ -12,16 +12,6 @@ def audit_layouts(files: DataFrame) -> DataFrame:
     path, header = F.col("file_path"), F.col("header")
     is_read = path.endswith(".csv") & ~path.contains("/")
     texts = files.select(path, F.when(is_read, F.col("file_text")).otherwise("").alias("file_text"))
-    surplus = F.array_size("fields") - F.array_size(header)
-    shapes = (
-        records_of_texts(texts, keep_empty_files=True)
-        .groupBy(path, header)
-        .agg(
-            F.count("fields").alias("records"),
-            F.count_if(surplus < 0).alias("short_records"),
-            F.count_if(surplus > 0).alias("long_records"),
-        )
-    )
     form = F.lit(list(FORM_ORDER))
     status = (
         F.when(~is_read, "ignored")
@@ -30,14 +20,14 @@ def audit_layouts(files: DataFrame) -> DataFrame:
         .when(F.sort_array(header) == F.sort_array(form), "reordered")
         .otherwise("different")
     )
-    return shapes.select(
+    return parse_texts(texts).select(
         path,
         status.alias("status"),
         _listed(F.array_except(form, header)).alias("missing_columns"),
         _listed(F.array_except(header, form)).alias("extra_columns"),
-        "records",
-        "short_records",
-        "long_records",
+        F.expr("bigint(size(body))").alias("records"),
+        F.expr("bigint(size(filter(body, r -> size(r) < size(header))))").alias("short_records"),
+        F.expr("bigint(size(filter(body, r -> size(r) > size(header))))").alias("long_records"),
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.dataset import Dataset
-from tallyhouse.functions.person import age_group, is_employed, is_paid_worker
+from tallyhouse.functions.person import PAID_WORKER, age_group, is_employed
 from tallyhouse.operators.bags import count_repeats
 from tallyhouse.operators.frequent import frequent_keys
 from tallyhouse.plans.cleaning import validate
@@ -80,7 +80,7 @@ def plausibility_check(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def duplicate_origin_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per staged file, its copies and the other file that holds most of their originals."""
-    return staged.copy_origins(Dataset(spark, sf_dir).staged_rows())
+    return staged.copy_origins(Dataset(spark, sf_dir).staged())
 
 
 def label_variant_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def source_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def income_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Paid workers whose income lies far outside that of their education and age group."""
-    workers = Dataset(spark, sf_dir).staged_employed(is_paid_worker())
+    workers = Dataset(spark, sf_dir).staged_employed(PAID_WORKER)
     group = ["edu", "age_group"]
     return staged.far_outliers(workers.select("row_id", *group, "income"), group, "income")
 
@@ -109,7 +109,7 @@ def frequent_answer_patterns(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def near_duplicate_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Clusters of one sender's employed persons that chains of single edits connect."""
-    return edit_clusters(Dataset(spark, sf_dir).staged_employed(is_employed()))
+    return edit_clusters(Dataset(spark, sf_dir).staged_employed())
 
 
 def unique_key_check(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from tallyhouse.functions.person import is_child, is_employed
 from tallyhouse.functions.rows import any_holds, names_holding
 from tallyhouse.operators.distribution import ranked_histogram, value_at
 from tallyhouse.operators.lookup import lookup
+from tallyhouse.plans.persons import employed_rows
 from tallyhouse.schema import ANSWERS
 from tallyhouse.session import task_code
 from tallyhouse.sources.workspace import materialize
@@ -39,7 +40,7 @@ def broken_rules(rows: DataFrame, rules: Mapping[str, Column] | None = None) ->
 
 def copy_origins(rows: DataFrame) -> DataFrame:
     """Per staged file, the rows that deduplication removes and the other file it repeats most."""
-    employed = rows.where(is_employed())
+    employed = employed_rows(rows)
     repeated = (
         employed.groupBy(*ANSWERS)
         .agg(F.min("row_id").alias("original"), F.count("*").alias("sent"))

@@ -1,12 +1,15 @@
 """Column names and declared types of every layer, from delivered files to the warehouse."""
 
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 Schema = dict[str, str]
 
+_parse_ddl = cache(StructType.fromDDL)
+
 MEASURES = ("income", "hrs_work", "time_to_work")
 LABELS = ("birth_qrtr", "employment", "race", "gender", "lang", "edu")
 FLAGS = ("citizen", "married", "disability")
@@ -133,9 +136,9 @@ def fact_schema(key_type: str = "int") -> Schema:
 
 def struct_type(schema: Schema) -> StructType:
     """The Spark type of a declared schema."""
-    return StructType.fromDDL(", ".join(f"`{name}` {kind}" for name, kind in schema.items()))
+    return _parse_ddl(", ".join(f"`{name}` {kind}" for name, kind in schema.items()))
 
 
 def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     """Keep the declared columns in order; an absent column or an overflowing value is an error."""
-    return rows.select(*schema).to(struct_type(schema))
+    return rows.selectExpr(*(f"`{name}`" for name in schema)).to(struct_type(schema))

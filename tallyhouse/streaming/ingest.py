@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.clock import load_time
 from tallyhouse.plans.cleaning import clean, validate
 from tallyhouse.plans.landing import split_records
-from tallyhouse.schema import PERSON, TEXT_ANSWERS
+from tallyhouse.schema import FORM_ORDER, PERSON, TEXT_ANSWERS
 from tallyhouse.session import run_together
 from tallyhouse.sources.csv_folder import records_of_arrivals, watch_folder
 from tallyhouse.sources.workspace import cached
@@ -17,12 +17,7 @@ FILES_PER_BATCH = 100_000
 ORIGIN = {"file_path": "string", "extras": "array<struct<name: string, value: string>>"}
 STAGED_FILES = ORIGIN | PERSON | {"processed_at": "timestamp_ntz"}
 BAD_ROWS = ORIGIN | TEXT_ANSWERS | {"reasons": "string"}
-OVERLONG_RECORDS = {
-    "file_path": "string",
-    "header": "array<string>",
-    "fields": "array<string>",
-    "reasons": "string",
-}
+OVERLONG_RECORDS = {"file_path": "string", "fields": "array<string>", "reasons": "string"}
 
 
 class DeliveryStream:
@@ -42,7 +37,7 @@ class DeliveryStream:
         return [start(arrivals, self._stage, f"{self.root}/checkpoint", every)]
 
     def _stage(self, arrivals: DataFrame, batch: int) -> None:
-        with cached(records_of_arrivals(arrivals, self.source)) as records:
+        with cached(records_of_arrivals(arrivals, self.source, FORM_ORDER)) as records:
             aligned, overlong = split_records(records)
             good, bad = validate(aligned)
             cleaned = clean(good).withColumn("processed_at", load_time())

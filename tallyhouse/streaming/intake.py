@@ -65,7 +65,7 @@ class IntakeStream:
             "source_id",
             F.col("collected_at").cast("date").alias("collected_on"),
             F.lit(1).alias("row_count"),
-            is_missing(F.col("income")).cast("int").alias("income_missing"),
+            is_missing("income").cast("int").alias("income_missing"),
             F.col("landed_at").alias("last_landed_at"),
             F.lit(batch).alias("last_batch"),
         )

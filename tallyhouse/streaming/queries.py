@@ -16,7 +16,7 @@ from tallyhouse.streaming.ingest import DeliveryStream
 from tallyhouse.streaming.intake import IntakeStream
 from tallyhouse.streaming.marts import MartStream
 from tallyhouse.streaming.persons import PersonStream
-from tallyhouse.streaming.runner import REPLAY_BATCHES, finish, replay
+from tallyhouse.streaming.runner import REPLAY_BATCHES, replay, run
 from tallyhouse.streaming.star import StarStream
 
 
@@ -25,7 +25,7 @@ def stream_csv_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     job = DeliveryStream(spark, new_folder(spark, "deliveries"), new_folder(spark, "ingest"))
     for files in split_by_time(Dataset(spark, sf_dir).source_files(), "received_at", REPLAY_BATCHES):
         unpack_files(files, job.source)
-        finish(job.start())
+        run(spark, job.start)
     return job.staging.read().select("file_path", *ANSWERS)
 
 

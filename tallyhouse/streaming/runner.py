@@ -1,6 +1,6 @@
 """Starting streaming queries, and replaying a stored table through one."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from tallyhouse.sources.workspace import new_folder
 BatchWriter = Callable[[DataFrame, int], None]
 
 REPLAY_BATCHES = 3
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # Duplicates are dropped however late they come, so the state has to live on disk, not on the heap.
 STATE_SETTINGS = {
@@ -58,15 +59,18 @@ def start(
         return writer.option("checkpointLocation", checkpoint).start()
 
 
-def finish(queries: Iterable[StreamingQuery]) -> None:
-    """Wait for all queries to end. If one fails, the others are stopped."""
-    queries = list(queries)
-    try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            continue
-    finally:
-        for query in queries:
-            query.stop()
+def run(spark: SparkSession, start_job: Callable[[], list[StreamingQuery]]) -> None:
+    """Start a job's queries and wait for them to end. If one fails, the others are stopped."""
+    # Unless told otherwise, Spark looks up each file of a batch in a task of its own.
+    listing = {LISTING_TASKS_SETTING: str(spark.sparkContext.defaultParallelism)}
+    with default_settings(spark, listing):
+        queries = start_job()
+        try:
+            while not all([query.awaitTermination(1) for query in queries]):
+                continue
+        finally:
+            for query in queries:
+                query.stop()
 
 
 def read_stream(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
@@ -89,4 +93,4 @@ def replay(
     inbox = new_folder(spark, "inbox")
     for period in split_by_time(conform(rows, schema), time_column, batches):
         period.write.mode("append").parquet(inbox)
-        finish(start_job(read_stream(spark, inbox, schema)))
+        run(spark, lambda: start_job(read_stream(spark, inbox, schema)))

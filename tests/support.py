@@ -1,7 +1,7 @@
 """What the tests share: sample datasets, invented rows and ways to compare tables."""
 
 import os
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import datetime
 from pathlib import Path
 
@@ -124,3 +124,29 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for name in doubles:
         assert actual[name].is_null().equals(expected[name].is_null()), name
         np.testing.assert_allclose(actual[name], expected[name], 1e-9, 1e-12, err_msg=name)
+
+
+def components_of(edges: list[tuple[int, int]]) -> dict[int, int]:
+    """Each node with the smallest node that it is connected to, by plain search."""
+    neighbours = defaultdict(list)
+    for a, b in edges:
+        neighbours[a].append(b)
+        neighbours[b].append(a)
+    labels = {}
+    for start in sorted(neighbours):
+        frontier = [start]
+        while frontier:
+            node = frontier.pop()
+            if node not in labels:
+                labels[node] = start
+                frontier += neighbours[node]
+    return labels
+
+
+def write_files(folder: Path, texts: dict[str, str]) -> str:
+    """Write texts as UTF-8 files below ``folder``, line ends unchanged."""
+    folder.mkdir(exist_ok=True)
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
