@@ -193,14 +193,14 @@ def income_sorted_export(spark: SparkSession, sf_dir: str) -> DataFrame:
 def database_star_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the star schema into a database that assigns the ids; each label's use there."""
     with session_database(spark) as target:
-        database.load_star(target, _persons(spark, sf_dir))
+        database.load_star(target, materialize(_persons(spark, sf_dir)))
         return materialize(database.read_dimensions(target).usage(database.read_facts(target)))
 
 
 def database_mart_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the enriched table and the marts to a database; control figures of what it holds."""
     with session_database(spark) as target:
-        database.publish_reporting_tables(target, _persons(spark, sf_dir))
+        database.publish_reporting_tables(target, materialize(_persons(spark, sf_dir)))
         tables = database.read_reporting_tables(target)
         return materialize(summarize(tables, null_race_rows=F.col("race").isNull()))
 

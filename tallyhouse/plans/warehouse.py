@@ -1,16 +1,18 @@
 """The 13 warehouse tables in one folder: six dimensions, the fact, the enriched table, five marts."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import TallyhouseError
 from tallyhouse.operators.bags import union_all
 from tallyhouse.plans.enriched import by_income, enrich, with_tie_breaker
 from tallyhouse.plans.marts import MARTS, Mart
 from tallyhouse.plans.star import Dimensions
 from tallyhouse.schema import (
+    ANSWERS,
     DIMENSIONS,
     ENRICHED,
     ENRICHED_TABLE,
@@ -20,6 +22,7 @@ from tallyhouse.schema import (
     struct_type,
 )
 from tallyhouse.session import run_together
+from tallyhouse.sources.filesystem import exists
 from tallyhouse.sources.tables import Table
 
 FULL_LOAD_BATCH = "full"
@@ -56,6 +59,14 @@ class Warehouse:
         }
         self.fact = self.tables[FACT_TABLE]
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """An existing warehouse, with the key type that its dimensions were stored with."""
+        path = f"{root}/{DIMENSIONS[0].table}"
+        if not exists(spark, path):
+            raise TallyhouseError(f"there is no warehouse in {root}")
+        return cls(spark, root, dict(spark.read.parquet(path).dtypes)["id"])
+
     def read(self, name: str) -> DataFrame:
         """The named table as it is stored now."""
         return self.tables[name].read()
@@ -64,6 +75,10 @@ class Warehouse:
         """The six dimensions as they are stored now."""
         return Dimensions({dimension: self.read(dimension.table) for dimension in DIMENSIONS})
 
+    def persons(self) -> DataFrame:
+        """The 13 answers of every stored fact."""
+        return self.dimensions().as_persons(self.fact.read()).select(*ANSWERS)
+
     def replace_dimensions(self, dimensions: Dimensions) -> None:
         """Replace the dimension tables."""
         self._write_dimensions(Table.replace, dimensions)
@@ -131,7 +146,7 @@ class Warehouse:
         """How many stored facts point at each stored label."""
         return self.dimensions().usage(self.fact.read())
 
-    def _write_dimensions(self, write, dimensions: Dimensions) -> None:
+    def _write_dimensions(self, write: Callable, dimensions: Dimensions) -> None:
         tables = dimensions.tables.items()
         run_together(
             self.spark, (partial(write, self.tables[dim.table], rows) for dim, rows in tables)

@@ -2,16 +2,21 @@
 
 import os
 from collections import Counter, defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plain_sql import with_shared_terms
-from tallyhouse.schema import LANDED, STAGED
+from tallyhouse.plans.star import Dimensions
+from tallyhouse.schema import DIMENSIONS, LANDED, STAGED, fact_schema
 from tallyhouse.session import build_session
 from tallyhouse.sources.workspace import local_table
 
@@ -81,6 +86,18 @@ def sql_rows(folder: str, statement: str, **tables: pa.Table) -> pa.Table:
     return run_sql(folder, with_shared_terms(statement), **tables)
 
 
+def landed_from_files(folder: str, origin: str = "file_path") -> pa.Table:
+    """By plain SQL, the delivered records as a landing layer with ``origin`` for a file name."""
+    columns = f"0 AS source_id, {origin} AS source_file, NULL AS landed_at, NULL AS collected_at"
+    return sql_rows(folder, f"SELECT {columns}, * EXCLUDE (file_path, extras) FROM delivered")
+
+
+def staged_from_landed(folder: str, **tables: pa.Table) -> pa.Table:
+    """By plain SQL, the cleaned landing layer as a staging area."""
+    statement = "SELECT row_number() OVER () AS row_id, NULL AS processed_at, * FROM landed_clean"
+    return sql_rows(folder, statement, **tables)
+
+
 def staged_table(spark: SparkSession, *changes: dict) -> DataFrame:
     """One staged row per dictionary: the sample worker with those changes."""
     origin = {"source_id": 1, "source_file": "a.csv", "processed_at": NOON}
@@ -150,3 +167,30 @@ def write_files(folder: Path, texts: dict[str, str]) -> str:
         (folder / name).parent.mkdir(exist_ok=True)
         (folder / name).write_bytes(text.encode())
     return str(folder)
+
+
+def worker_dimensions(spark: SparkSession) -> Dimensions:
+    """Dimensions that hold just the sample worker's labels, each under the id 5."""
+    entries = [(dimension.table, WORKER[dimension.answer], 5) for dimension in DIMENSIONS]
+    schema = {"dim_table": "string", "label": "string", "id": "int"}
+    return Dimensions.from_entries(local_table(spark, entries, schema))
+
+
+def fact_table(spark: SparkSession, *changes: dict) -> DataFrame:
+    """One fact per dictionary: the sample worker, keyed by :func:`worker_dimensions`, changed."""
+    fact = {**WORKER, **{dimension.key: 5 for dimension in DIMENSIONS}, "created_at": NOON}
+    return table_of(spark, [fact | change for change in changes], fact_schema())
+
+
+@contextmanager
+def failing_once(owner: type, method: str, after: bool = False) -> Iterator[None]:
+    """Expect the block to crash just before, or just ``after``, it runs the named method."""
+    original = getattr(owner, method)
+
+    def crash(*args):
+        if after:
+            original(*args)
+        raise OSError("made-up crash")
+
+    with patch.object(owner, method, crash), pytest.raises(Exception, match="made-up crash"):
+        yield
