@@ -44,7 +44,7 @@ def income_release(workers: DataFrame, minimum: int = MIN_GROUP_SIZE) -> DataFra
 def reidentification(
     persons: DataFrame, known: Sequence[str] = QUASI_IDENTIFIERS, k: int = MIN_CLASS_SIZE
 ) -> DataFrame:
-    """Per sender, the persons who share their ``known`` answers with nobody, or with under ``k``."""
+    """Per sender, the persons whose ``known`` answers fit only them, or under ``k`` persons."""
     size = F.col("count")
     return (
         persons.groupBy("source_id", *known)

@@ -83,7 +83,7 @@ def inequality(workers: DataFrame) -> DataFrame:
 
 
 def robust_means(workers: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group, the median income, its robust ``spread`` and the Huber location ``robust_mean``."""
+    """Per group, the median income, its ``spread`` and the Huber location ``robust_mean``."""
     counts = materialize(histogram(workers, keys, "income"))
     medians = (
         ranked_histogram(counts, keys, "income", weight="frequency")

@@ -1,5 +1,7 @@
 """Counts, rates and means per population segment. Each takes one aggregation of the persons."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,9 +101,10 @@ def labor_force(persons: DataFrame) -> DataFrame:
 def age_bands(persons: DataFrame) -> DataFrame:
     """Each race's persons by gender in five-year bands, empty bands included."""
     age, gender = F.col("age"), F.col("gender")
+    band_start = F.least(age - age % AGE_BAND_YEARS, F.lit(TOP_AGE_BAND))
     counted = (
         persons.where(age >= 0)
-        .withColumn("age_from", F.least(age - age % AGE_BAND_YEARS, F.lit(TOP_AGE_BAND)).cast("int"))
+        .withColumn("age_from", band_start.cast("int"))
         .groupBy("race", "age_from")
         .agg(
             F.struct(
@@ -138,7 +141,7 @@ def income_changes(old_workers: DataFrame, new_workers: DataFrame) -> DataFrame:
     def as_side(workers: DataFrame, side: str) -> DataFrame:
         return workers.select(*SEGMENT, F.col("income").alias(side))
 
-    def per_side(aggregate, figure: str) -> list[Column]:
+    def per_side(aggregate: Callable[[str], Column], figure: str) -> list[Column]:
         return [aggregate(side).alias(f"{side}_{figure}") for side in ("old", "new")]
 
     return (

@@ -1,4 +1,6 @@
-WITH banded AS (SELECT race, gender, least(age // 5 * 5, 85) AS band FROM stored_persons WHERE age >= 0)
+WITH banded AS (
+    SELECT race, gender, least(age // 5 * 5, 85) AS band FROM stored_persons WHERE age >= 0
+)
 SELECT race, age_from::INTEGER AS age_from,
     count(*) FILTER (band = age_from AND gender = 'female') AS female,
     count(*) FILTER (band = age_from AND gender = 'male') AS male,

@@ -16,7 +16,11 @@ ranked AS (
     WINDOW by_a AS (PARTITION BY measure_a, measure_b ORDER BY a),
         by_b AS (PARTITION BY measure_a, measure_b ORDER BY b)
 )
-SELECT measure_a, measure_b, count(*) AS workers,
+SELECT measure_a, measure_b, count(a) AS workers,
     nullif(corr(a, b), 'NaN') AS pearson, nullif(corr(rank_a, rank_b), 'NaN') AS spearman
-FROM ranked
+FROM (
+    VALUES ('age', 'hrs_work'), ('age', 'income'), ('age', 'time_to_work'),
+        ('hrs_work', 'income'), ('hrs_work', 'time_to_work'), ('income', 'time_to_work')
+) AS names (measure_a, measure_b)
+LEFT JOIN ranked USING (measure_a, measure_b)
 GROUP BY ALL

@@ -13,11 +13,12 @@ from tallyhouse.plans.append import append_staged
 from tallyhouse.plans.corrections import merge_corrections
 from tallyhouse.plans.database import load_star, publish_reporting_tables
 from tallyhouse.plans.landing import RECORDS_PER_FILE
-from tallyhouse.plans.load import Load, rebuild_reporting_tables
+from tallyhouse.plans.load import Load
+from tallyhouse.plans.reporting import reporting_tables
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.session import build_session
 from tallyhouse.sources.jdbc import Database
-from tallyhouse.sources.workspace import materialize
+from tallyhouse.sources.workspace import discarding_steps, materialize
 from tallyhouse.streaming.ingest import DeliveryStream
 from tallyhouse.streaming.runner import run
 
@@ -71,13 +72,15 @@ def _append(args: Namespace) -> None:
 def _correct(args: Namespace) -> None:
     """Merge corrected and new fact rows into the star schema by id."""
     pending, rejects = _spark().read.parquet(args.pending), f"{args.root}/quarantine/corrections"
-    merge_corrections(_warehouse(args), pending, rejects).groupBy("outcome").count().show()
+    with discarding_steps(_spark()):
+        merge_corrections(_warehouse(args), pending, rejects).groupBy("outcome").count().show()
 
 
 def _marts(args: Namespace) -> None:
     """Bring the enriched table and the marts up to date with the star schema."""
     warehouse = _warehouse(args)
-    rebuild_reporting_tables(warehouse, materialize(warehouse.persons()))
+    with discarding_steps(_spark()):
+        warehouse.replace(reporting_tables(materialize(warehouse.persons())))
 
 
 def _register(args: Namespace) -> None:
@@ -93,9 +96,10 @@ def _publish(args: Namespace) -> None:
         if variable in os.environ
     }
     database = Database(_spark(), args.jdbc_url, credentials, args.connections)
-    persons = materialize(_warehouse(args).persons())
-    load_star(database, persons)
-    publish_reporting_tables(database, persons)
+    with discarding_steps(_spark()):
+        persons = materialize(_warehouse(args).persons())
+        load_star(database, persons)
+        publish_reporting_tables(database, persons)
 
 
 def _watch(args: Namespace) -> None:
@@ -106,11 +110,12 @@ def _watch(args: Namespace) -> None:
 
 def _query(args: Namespace) -> None:
     """Run a named query on a dataset folder."""
-    result = named_queries()[args.name](_spark(), args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=40)
+    with discarding_steps(_spark()):
+        result = named_queries()[args.name](_spark(), args.data)
+        if args.output:
+            result.write.parquet(args.output)
+        else:
+            result.show(truncate=40)
 
 
 def _list(_: Namespace) -> None:
@@ -124,7 +129,9 @@ def _spark() -> SparkSession:
 
 
 def _full_load(args: Namespace) -> Load:
-    return Load(_spark(), args.root, args.strict, args.zero_income_as_missing, args.records_per_file)
+    return Load(
+        _spark(), args.root, args.strict, args.zero_income_as_missing, args.records_per_file
+    )
 
 
 def _warehouse(args: Namespace) -> Warehouse:
@@ -149,14 +156,16 @@ def _parser() -> ArgumentParser:
         full.set_defaults(records_per_file=RECORDS_PER_FILE)
         full.add_argument("--strict", action="store_true", help="fail on any bad row")
         full.add_argument("--zero-income-as-missing", action="store_true")
-    command(_append, "staged", "root").add_argument("--batch", help="name that marks a resubmission")
+    append = command(_append, "staged", "root")
+    append.add_argument("--batch", help="name by which a second submission is recognized")
     command(_correct, "pending", "root")
     command(_marts, "root")
     command(_register, "root").add_argument("--database", required=True)
     publish = command(_publish, "root")
     publish.add_argument("--jdbc-url", required=True)
     publish.add_argument("--connections", type=int, default=Database.connections)
-    command(_watch, "source", "root").add_argument("--every", help="keep running, as in '5 minutes'")
+    watch = command(_watch, "source", "root")
+    watch.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     query = command(_query, "data")
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("--output", help="new folder for the result, instead of showing it")

@@ -71,14 +71,15 @@ class Dataset:
         )
 
     def prior_persons(self, *labels: str) -> DataFrame:
-        """The earlier load's facts with their ``age_group`` and the given labels, by default all."""
+        """The earlier facts with their ``age_group`` and the given labels, by default all."""
         persons = self.prior_dimensions(*labels).as_persons(self.prior_facts())
         return persons.withColumn("age_group", age_group())
 
     def prior_employed(self, positive: Sequence[str], *labels: str) -> DataFrame:
         """The employed :meth:`prior_persons` in whom the given measures are ``positive``."""
         dimensions = self.prior_dimensions("employment", *labels)
-        return dimensions.employed(self.prior_facts(), positive).withColumn("age_group", age_group())
+        persons = dimensions.employed(self.prior_facts(), positive)
+        return persons.withColumn("age_group", age_group())
 
     def pending_facts(self) -> DataFrame:
         """Keyed rows offered to the earlier load's fact table, not yet checked."""

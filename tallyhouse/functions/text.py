@@ -33,7 +33,7 @@ DECIMAL_PATTERN = r"\A *+[+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?+
 
 
 def sql_list(texts: Iterable[str]) -> str:
-    """Texts as a list of SQL literals. Spark parses that much faster than it takes them one by one."""
+    """Texts as a list of SQL literals, which reach Spark in one call instead of one each."""
     escaped = (text.replace("\\", "\\\\").replace("'", "\\'") for text in texts)
     return ", ".join(f"'{text}'" for text in escaped)
 

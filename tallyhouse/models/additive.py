@@ -68,7 +68,8 @@ class Effects:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Effects":
         """Read a stored model."""
-        return cls({(row.term, row.level): row.effect for row in spark.read.parquet(path).collect()})
+        rows = spark.read.parquet(path).collect()
+        return cls({(row.term, row.level): row.effect for row in rows})
 
 
 def fit(rows: DataFrame, design: Design, outcome: Column, logistic: bool = False) -> Effects:

@@ -60,7 +60,7 @@ class Linkage:
 def link_persons(
     staged: DataFrame, stored: DataFrame, min_probability: float = MIN_PROBABILITY
 ) -> Linkage:
-    """Link each ``row_id`` of ``staged`` to its likeliest ``id`` of ``stored``, if likely enough."""
+    """Link each ``row_id`` of ``staged`` to the likeliest stored ``id``, if likely enough."""
     spark = staged.sparkSession
     staged, stored = run_together(
         spark,
@@ -74,7 +74,8 @@ def link_persons(
 
     def where_evidence(rows: DataFrame) -> DataFrame:
         """Agreement that chance is expected to give anyway is no evidence of anything."""
-        return rows.withColumn("chance", stored_rows * F.pow(0.5, "match_weight")).where("chance < 1")
+        chance = stored_rows * F.pow(0.5, "match_weight")
+        return rows.withColumn("chance", chance).where("chance < 1")
 
     telling = materialize(where_evidence(_with_weights(staged, weights)))
     remaining = F.expr("match_weight - coalesce(get(bits, blanked), 0)")
@@ -86,7 +87,8 @@ def link_persons(
 
     rates = _learn_rates(variants, candidates)
     log.info("%.2f%% of the staged persons seem to be stored already", 100 * rates[:, 0].sum())
-    mean_bits = dict(weights.groupBy("place").agg(F.expr("sum(bits * count) / sum(count)")).collect())
+    per_answer = weights.groupBy("place").agg(F.expr("sum(bits * count) / sum(count)"))
+    mean_bits = dict(per_answer.collect())
     model = [(answer, mean_bits.get(at), *rates[at]) for at, answer in enumerate(EDITED_ANSWERS)]
     links = _likeliest(candidates, rates).where(F.col("probability") > min_probability)
     return Linkage(links, local_table(spark, model, MODEL_SCHEMA))
@@ -96,9 +98,7 @@ def _with_value_keys(persons: DataFrame) -> DataFrame:
     """Answers depend strongly on age and work, so rarity is judged among persons alike in those."""
     life_stage = " + ".join(f"int(age >= {bound})" for bound in AGE_GROUPS.values())
     stratum = 2 * F.expr(life_stage) + is_employed().cast("int")
-    keys = {
-        f"key_{at}": F.expr(f"xxhash64({at}, stratum, {answer})") for at, answer in enumerate(ANSWERS)
-    }
+    keys = {f"key_{at}": F.xxhash64(F.lit(at), "stratum", name) for at, name in enumerate(ANSWERS)}
     return persons.withColumn("stratum", stratum).withColumns(keys)
 
 

@@ -77,10 +77,8 @@ def find_worker_types(commuters: DataFrame) -> WorkerTypes:
 
 def _rough_centers(points: DataFrame) -> np.ndarray:
     """Lloyd's algorithm on the grid cells' means, weighted by their sizes."""
-    grid = [
-        F.expr(f"greatest(least(floor({axis} * {GRID_STEPS_PER_UNIT}), {GRID_REACH}), -{GRID_REACH})")
-        for axis in AXES
-    ]
+    steps = (f"floor({axis} * {GRID_STEPS_PER_UNIT})" for axis in AXES)
+    grid = [F.expr(f"greatest(least({step}, {GRID_REACH}), -{GRID_REACH})") for step in steps]
     cells = np.array(sorted(_sums(points, F.expr(FIXED_SEGMENT), *grid)), float)
     centers = np.zeros((CLUSTERS, len(AXES)))
     if not len(cells):

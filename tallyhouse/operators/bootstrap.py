@@ -50,13 +50,9 @@ def bootstrap_mean(
         return _resample_block(block, keys, resamples, seed)
 
     drawn = blocks.groupBy(*keys, "block").applyInArrow(draw, schema)
-    means = drawn.groupBy(*keys, "resample").agg(
-        F.sum("size").alias("size"),
-        # A mean of equal values can come out one rounding step beyond them.
-        F.least(F.greatest(F.sum("total") / F.sum("size"), F.min("least")), F.max("greatest")).alias(
-            "mean"
-        ),
-    )
+    # A mean of equal values can come out one rounding step beyond them.
+    mean = F.least(F.greatest(F.sum("total") / F.sum("size"), F.min("least")), F.max("greatest"))
+    means = drawn.groupBy(*keys, "resample").agg(F.sum("size").alias("size"), mean.alias("mean"))
     is_original, tail = F.col("resample") == 0, (1 - level) / 2
     bounds = F.percentile(F.when(~is_original, F.col("mean")), [tail, 1 - tail])
     return means.groupBy(*keys).agg(

@@ -7,7 +7,7 @@ smallest hash, which removes a constant share of the nodes each time, however lo
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import fits_broadcast, lookup
@@ -46,7 +46,7 @@ def _components(edges: DataFrame, depth: int) -> DataFrame:
 def _choose_merges(edges: DataFrame, depth: int) -> DataFrame:
     """For each node, whichever of itself and its neighbours has the smallest hash."""
 
-    def priority(node: str):
+    def priority(node: str) -> Column:
         return F.xxhash64(F.lit(depth), node)
 
     preferred = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))

@@ -33,10 +33,10 @@ def crowded_id_ranges(rows: DataFrame, key: str) -> DataFrame:
 def enforce(violations: Mapping[str, DataFrame]) -> None:
     """Raise :class:`ConstraintError` if any of the described checks returns a row."""
     spark = next(iter(violations.values())).sparkSession
-    found = run_together(spark, (partial(rows.take, EXAMPLES_SHOWN) for rows in violations.values()))
+    checks = (partial(rows.take, EXAMPLES_SHOWN) for rows in violations.values())
     problems = [
         f"{description}, such as {[row.asDict() for row in examples]}"
-        for description, examples in zip(violations, found)
+        for description, examples in zip(violations, run_together(spark, checks))
         if examples
     ]
     if problems:

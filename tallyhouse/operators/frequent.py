@@ -1,6 +1,7 @@
 """Finding the keys that hold a large share of a table, without shuffling the table."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +19,14 @@ def slot(keys: Sequence[str]) -> Column:
 def crowded_slots(rows: DataFrame, keys: Sequence[str], share: float) -> tuple[list[int], int]:
     """The slots holding at least ``share`` of the rows, and the number of rows.
 
-    Any key with that share lies in one of them. Each task sends at most ``SLOTS`` counters.
+    Any key with that share lies in one of them. Each task shuffles at most ``SLOTS`` counters, and
+    at most ``1 / share`` slots can be that full.
     """
-    counts = rows.groupBy(slot(keys).alias("slot")).count().toArrow().to_pydict()
-    total = sum(counts["count"])
-    pairs = zip(counts["slot"], counts["count"])
-    return [number for number, count in pairs if count / total >= share], total
+    counts = rows.groupBy(slot(keys).alias("slot")).count()
+    with_total = counts.rollup("slot").agg(F.sum("count").alias("size"))
+    fullest = with_total.orderBy(F.desc("size"), "slot").take(ceil(1 / share) + 1)
+    total = fullest[0].size if fullest else 0
+    return [row.slot for row in fullest[1:] if row.size / total >= share], total
 
 
 def frequent_keys(rows: DataFrame, keys: Sequence[str], share: float) -> DataFrame:

@@ -62,7 +62,7 @@ def matching_variants(
 ) -> DataFrame:
     """The ``variants`` that equal some of another table's, both from :func:`blanked_variants`.
 
-    Each comes once, with the number of equal ``partners`` and the smallest one's key in ``partner``.
+    Each comes once, with the number of equal ``partners`` and their smallest key in ``partner``.
     """
     sides = variants.select("signature", F.lit(1).alias("side")).union(
         partners.select("signature", F.lit(2))

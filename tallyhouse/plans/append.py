@@ -17,7 +17,7 @@ from tallyhouse.plans.star import build_facts
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.schema import ANSWERS, DIMENSIONS
 from tallyhouse.session import run_together
-from tallyhouse.sources.workspace import materialize
+from tallyhouse.sources.workspace import discarding_steps, materialize
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +31,7 @@ class IdsInUse:
 
 
 def ids_in_use(warehouse: Warehouse) -> IdsInUse:
-    """Scan the fact table's keys. A dangling id counts too, or a new label could adopt its facts."""
+    """Scan the stored keys. A dangling id counts too, or a new label could adopt its facts."""
     largest = [F.max(dimension.key).alias(dimension.table) for dimension in DIMENSIONS]
     found = warehouse.fact.read().agg(F.max("id").alias("id"), *largest).first().asDict()
     last_id = found.pop("id") or 0
@@ -41,9 +41,10 @@ def ids_in_use(warehouse: Warehouse) -> IdsInUse:
 def upsert_labels(warehouse: Warehouse, rows: DataFrame) -> None:
     """Add the labels of ``rows`` that the stored dimensions lack. Repeating it adds nothing."""
     stored = warehouse.dimensions()
-    additions = stored.additions(rows)
-    enforce(stored.extended(additions).violations())
-    warehouse.extend_dimensions(additions)
+    with discarding_steps(warehouse.spark):
+        additions = stored.additions(rows)
+        enforce(stored.extended(additions).violations())
+        warehouse.extend_dimensions(additions)
 
 
 def append_persons(
@@ -81,16 +82,17 @@ def append_staged(
     employed, others = split_rows(unify_missing(staged).select(*ANSWERS), is_employed())
     facts = warehouse.fact.read()
     held = warehouse.dimensions().employed(facts)
-    persons, used, _ = run_together(
-        warehouse.spark,
-        [
-            lambda: materialize(unseen_rows(employed, held, ANSWERS).unionByName(others)),
-            lambda: ids_in_use(warehouse),
-            lambda: enforce({"null or repeated stored id": crowded_id_ranges(facts, "id")}),
-        ],
-    )
-    append_persons(warehouse, persons, batch, used, now)
-    return persons.count()
+    with discarding_steps(warehouse.spark):
+        persons, used, _ = run_together(
+            warehouse.spark,
+            [
+                lambda: materialize(unseen_rows(employed, held, ANSWERS).unionByName(others)),
+                lambda: ids_in_use(warehouse),
+                lambda: enforce({"null or repeated stored id": crowded_id_ranges(facts, "id")}),
+            ],
+        )
+        append_persons(warehouse, persons, batch, used, now)
+        return persons.count()
 
 
 def _content_name(staged: DataFrame) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numeric import round_half_up
 from tallyhouse.functions.person import age_group, is_child, is_commuter, is_paid_worker
 from tallyhouse.functions.scores import commute_stress, employment_stress
-from tallyhouse.schema import SEGMENT, SEGMENT_KEYS, Schema
+from tallyhouse.schema import SEGMENT, SEGMENT_KEYS, Schema, conform
 
 
 @dataclass(frozen=True)
@@ -23,6 +23,10 @@ class Mart:
     build: Callable[[DataFrame], DataFrame]
     ascending: bool = False
 
+    def table(self, figures: DataFrame) -> DataFrame:
+        """The mart as it is published."""
+        return self.ordered(conform(self.build(figures), self.schema))
+
     def ordered(self, rows: DataFrame) -> DataFrame:
         """The mart's rows in their published order."""
         return rows.orderBy(self.metric, ascending=self.ascending)

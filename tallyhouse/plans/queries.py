@@ -21,16 +21,16 @@ from tallyhouse.operators.periods import split_by_time
 from tallyhouse.plans import database, marts
 from tallyhouse.plans.append import append_staged, upsert_labels
 from tallyhouse.plans.corrections import merge_corrections
-from tallyhouse.plans.enriched import by_income, export_by_income, with_tie_breaker
+from tallyhouse.plans.enriched import by_income, enriched_table, export_by_income, with_tie_breaker
 from tallyhouse.plans.income_history import IncomeHistory
 from tallyhouse.plans.landing import land, read_deliveries, read_landing
 from tallyhouse.plans.load import Load
 from tallyhouse.plans.persons import deduplicate, first_rows, merge_staged
 from tallyhouse.plans.redelivery import CurrentLanding
 from tallyhouse.plans.staging import stage
-from tallyhouse.plans.star import LABEL_KEY, build_dimensions, build_facts
+from tallyhouse.plans.star import LABEL_KEY, build_dimensions, build_star
 from tallyhouse.plans.warehouse import FULL_LOAD_BATCH, Warehouse, summarize
-from tallyhouse.schema import ANSWERS, ENRICHED_TABLE, FORM_ORDER
+from tallyhouse.schema import ANSWERS, ENRICHED_TABLE, FACT_TABLE, FORM_ORDER
 from tallyhouse.sources.archive import unpack_files
 from tallyhouse.sources.jdbc import session_database
 from tallyhouse.sources.tables import publish_view
@@ -88,7 +88,7 @@ def source_csv_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def bronze_landing(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Land the delivered records in bounded CSV files; each record with its file's name and size."""
+    """Land the delivered records in bounded CSV files; each with its file's name and size."""
     landing = new_folder(spark, "landing")
     land(spark, _delivery_folder(spark, sf_dir), landing, new_folder(spark, "quarantine"))
     return read_landing(spark, landing).select(
@@ -121,23 +121,22 @@ def dimension_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse = _new_warehouse(spark)
     dimensions = build_dimensions(Dataset(spark, sf_dir).staged_rows())
     enforce(dimensions.violations())
-    warehouse.replace_dimensions(dimensions)
+    warehouse.replace(dimensions.by_name())
     return warehouse.dimensions().entries
 
 
 def fact_population(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build and store the star schema; every fact with the labels that its ids resolve to."""
     warehouse = _new_warehouse(spark)
-    persons = materialize(_persons(spark, sf_dir))
-    dimensions = build_dimensions(persons)
-    warehouse.import_star(dimensions, build_facts(persons, dimensions))
+    dimensions, facts = build_star(materialize(_persons(spark, sf_dir)))
+    warehouse.replace({**dimensions.by_name(), FACT_TABLE: facts})
     return warehouse.dimensions().with_labels(warehouse.fact.read())
 
 
 def int_population_enriched(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store every person with their groups, bands and hours percentile; by descending income."""
     warehouse = _new_warehouse(spark)
-    warehouse.replace_enriched(materialize(_persons(spark, sf_dir)))
+    warehouse.replace({ENRICHED_TABLE: enriched_table(materialize(_persons(spark, sf_dir)))})
     warehouse.publish_views([ENRICHED_TABLE])
     return by_income(with_tie_breaker(warehouse.read(ENRICHED_TABLE)))
 
@@ -186,7 +185,8 @@ def sql_score_functions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def income_sorted_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export all persons by descending income; each one's position as read back."""
-    exported = export_by_income(Dataset(spark, sf_dir).staged_persons(), new_folder(spark, "export"))
+    persons = Dataset(spark, sf_dir).staged_persons()
+    exported = export_by_income(persons, new_folder(spark, "export"))
     return exported.select("sort_position", "row_id", "income")
 
 
@@ -218,7 +218,7 @@ def dimension_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     data = Dataset(spark, sf_dir)
     prior = data.prior_dimensions()
     warehouse = _new_warehouse(spark, PRIOR_KEY_TYPE)
-    warehouse.replace_dimensions(prior)
+    warehouse.replace(prior.by_name())
     upsert_labels(warehouse, data.staged_rows())
     prior_ids = prior.entries.withColumnRenamed("id", "prior_id")
     return warehouse.dimensions().entries.join(prior_ids, LABEL_KEY, "left")
@@ -276,12 +276,12 @@ def _new_warehouse(spark: SparkSession, key_type: str = "int") -> Warehouse:
 
 def _prior_warehouse(data: Dataset, root: str) -> Warehouse:
     warehouse = Warehouse(data.spark, root, PRIOR_KEY_TYPE)
-    warehouse.import_star(data.prior_dimensions(), data.prior_facts())
+    warehouse.replace({**data.prior_dimensions().by_name(), FACT_TABLE: data.prior_facts()})
     return warehouse
 
 
 def _stored_mart(mart: marts.Mart, persons: DataFrame) -> DataFrame:
     warehouse = _new_warehouse(persons.sparkSession)
-    warehouse.replace_mart(mart, marts.segment_figures(persons))
+    warehouse.replace({mart.name: mart.table(marts.segment_figures(persons))})
     warehouse.publish_views([mart.name])
     return mart.ordered(warehouse.read(mart.name))

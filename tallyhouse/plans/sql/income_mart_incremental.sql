@@ -1,4 +1,6 @@
-WITH months AS (SELECT DISTINCT date_trunc('month', processed_at)::DATE AS batch_month FROM staged_rows),
+WITH months AS (
+    SELECT DISTINCT date_trunc('month', processed_at)::DATE AS batch_month FROM staged_rows
+),
 workers AS (
     SELECT original, gender, edu, race, age_group, income,
         date_trunc('month', min(processed_at))::DATE AS first_month

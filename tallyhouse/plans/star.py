@@ -41,12 +41,16 @@ class Dimensions:
         dimensions.entries = entries
         return dimensions
 
+    def by_name(self) -> dict[str, DataFrame]:
+        """The tables under the names that they are stored by."""
+        return {dimension.table: table for dimension, table in self.tables.items()}
+
     @cached_property
     def entries(self) -> DataFrame:
         """All tables as one, with ``dim_table``, ``label`` and ``id``."""
         return union_all(
-            table.selectExpr(f"'{dimension.table}' AS dim_table", f"{dimension.text} AS label", "id")
-            for dimension, table in self.tables.items()
+            table.selectExpr(f"'{dim.table}' AS dim_table", f"{dim.text} AS label", "id")
+            for dim, table in self.tables.items()
         )
 
     @cached_property
@@ -104,8 +108,10 @@ class Dimensions:
 
     def violations(self) -> dict[str, DataFrame]:
         """The check that ids and labels are filled and unique, ready for ``enforce``."""
-        keys = self.entries.unpivot(["dim_table"], [F.col("id").cast("string"), "label"], "of", "key")
-        return {"null or repeated dimension id or label": duplicate_keys(keys, "key", ["dim_table", "of"])}
+        both = [F.col("id").cast("string"), F.col("label")]
+        keys = self.entries.unpivot(["dim_table"], both, "column", "key")
+        repeated = duplicate_keys(keys, "key", within=["dim_table", "column"])
+        return {"null or repeated dimension id or label": repeated}
 
     def additions(self, rows: DataFrame, taken: Mapping[str, int] | None = None) -> "Dimensions":
         """The labels of ``rows`` that are new, under the ids after each dimension's largest.
@@ -124,7 +130,7 @@ class Dimensions:
         )
 
     def _join(self, rows: DataFrame, table: DataFrame, dimension: Dimension, on: str) -> DataFrame:
-        named = table.selectExpr(f"id AS {dimension.key}", f"{dimension.text} AS {dimension.answer}")
+        named = table.withColumnsRenamed({"id": dimension.key, dimension.text: dimension.answer})
         return lookup(rows, named, [on], nulls_match=False, fits=self.fit_broadcast)
 
 
@@ -139,7 +145,10 @@ def build_dimensions(rows: DataFrame) -> Dimensions:
 
 
 def build_facts(
-    stored_persons: DataFrame, dimensions: Dimensions, first_id: int = 1, now: datetime | None = None
+    stored_persons: DataFrame,
+    dimensions: Dimensions,
+    first_id: int = 1,
+    now: datetime | None = None,
 ) -> DataFrame:
     """One keyed, time-stamped fact for each row of a person table read from Parquet.
 
@@ -158,6 +167,14 @@ def build_facts(
     return keyed.withColumn("created_at", load_time(now)).select(*fact_schema())
 
 
+def build_star(
+    stored_persons: DataFrame, now: datetime | None = None
+) -> tuple[Dimensions, DataFrame]:
+    """Fresh dimensions and their checked facts, for a person table read from Parquet."""
+    dimensions = build_dimensions(stored_persons)
+    return dimensions, build_facts(stored_persons, dimensions, now=now)
+
+
 def _label_rows(rows: DataFrame) -> DataFrame:
     columns = [F.col(dimension.answer).alias(dimension.table) for dimension in DIMENSIONS]
     return rows.unpivot([], columns, *LABEL_KEY).where(F.col("label").isNotNull())

@@ -1,6 +1,6 @@
-"""The 13 warehouse tables in one folder: six dimensions, the fact, the enriched table, five marts."""
+"""The 13 warehouse tables: six dimensions, the fact, the enriched table and five marts."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import TallyhouseError
 from tallyhouse.operators.bags import union_all
-from tallyhouse.plans.enriched import by_income, enrich, with_tie_breaker
-from tallyhouse.plans.marts import MARTS, Mart
+from tallyhouse.plans.marts import MARTS
 from tallyhouse.plans.star import Dimensions
 from tallyhouse.schema import (
     ANSWERS,
@@ -62,10 +61,10 @@ class Warehouse:
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "Warehouse":
         """An existing warehouse, with the key type that its dimensions were stored with."""
-        path = f"{root}/{DIMENSIONS[0].table}"
-        if not exists(spark, path):
-            raise TallyhouseError(f"there is no warehouse in {root}")
-        return cls(spark, root, dict(spark.read.parquet(path).dtypes)["id"])
+        for path in (f"{root}/{dimension.table}" for dimension in DIMENSIONS):
+            if exists(spark, path):
+                return cls(spark, root, dict(spark.read.parquet(path).dtypes)["id"])
+        raise TallyhouseError(f"there is no warehouse in {root}")
 
     def read(self, name: str) -> DataFrame:
         """The named table as it is stored now."""
@@ -79,32 +78,22 @@ class Warehouse:
         """The 13 answers of every stored fact."""
         return self.dimensions().as_persons(self.fact.read()).select(*ANSWERS)
 
-    def replace_dimensions(self, dimensions: Dimensions) -> None:
-        """Replace the dimension tables."""
-        self._write_dimensions(Table.replace, dimensions)
+    def replace(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace the named tables side by side. The fact table loses all its earlier batches."""
 
-    def extend_dimensions(self, additions: Dimensions) -> None:
-        """Add rows to the dimension tables."""
-        self._write_dimensions(Table.append, additions)
-
-    def replace_facts(self, facts: DataFrame) -> None:
-        """Replace the fact table with all its batches."""
-        self.fact.replace(facts.withColumn("batch", F.lit(FULL_LOAD_BATCH)))
-
-    def import_star(self, dimensions: Dimensions, facts: DataFrame) -> None:
-        """Take over a star schema that was built elsewhere, ids unchanged."""
-        run_together(
-            self.spark,
-            [partial(self.replace_dimensions, dimensions), partial(self.replace_facts, facts)],
-        )
+        def replace_one(name: str, rows: DataFrame) -> None:
+            if name == FACT_TABLE:
+                rows = rows.withColumn("batch", F.lit(FULL_LOAD_BATCH))
+            self.tables[name].replace(rows)
 
-    def replace_enriched(self, stored_persons: DataFrame) -> None:
-        """Replace the enriched table, in descending income order, from persons read from Parquet."""
-        self.tables[ENRICHED_TABLE].replace(by_income(enrich(with_tie_breaker(stored_persons))))
+        run_together(self.spark, (partial(replace_one, *table) for table in tables.items()))
 
-    def replace_mart(self, mart: Mart, figures: DataFrame) -> None:
-        """Replace one mart from segment figures."""
-        self.tables[mart.name].replace(mart.ordered(mart.build(figures)))
+    def extend_dimensions(self, additions: Dimensions) -> None:
+        """Add rows to the dimension tables. Those that gain none get no new file either."""
+        growing = [row[0] for row in additions.entries.select("dim_table").distinct().collect()]
+        rows = additions.by_name()
+        appends = (partial(self.tables[name].append, rows[name]) for name in growing)
+        run_together(self.spark, appends)
 
     def publish_views(self, names: Iterable[str] | None = None) -> None:
         """Offer the tables to this session's SQL by name. Call it again after they change."""
@@ -113,7 +102,6 @@ class Warehouse:
 
     def register(self, database: str) -> None:
         """Enter the tables into a catalog database, as external tables that all sessions see."""
-        catalog = self.spark.catalog
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
         for name, table in self.tables.items():
             qualified = f"{database}.{name}"
@@ -126,7 +114,7 @@ class Warehouse:
             )
             if table.partition:
                 self.spark.sql("MSCK REPAIR TABLE IDENTIFIER(?) SYNC PARTITIONS", [qualified])
-            catalog.refreshTable(qualified)
+            self.spark.catalog.refreshTable(qualified)
 
     def summary(self) -> DataFrame:
         """``row_count`` and the control ``total`` of each stored table."""
@@ -146,15 +134,9 @@ class Warehouse:
         """How many stored facts point at each stored label."""
         return self.dimensions().usage(self.fact.read())
 
-    def _write_dimensions(self, write: Callable, dimensions: Dimensions) -> None:
-        tables = dimensions.tables.items()
-        run_together(
-            self.spark, (partial(write, self.tables[dim.table], rows) for dim, rows in tables)
-        )
-
 
 def summarize(tables: Mapping[str, DataFrame], **counted: Column) -> DataFrame:
-    """Per warehouse table: its ``row_count``, the rows meeting each named condition, and ``total``."""
+    """Per table: its ``row_count``, the rows meeting each named condition, and ``total``."""
     names = list(tables)
     measured = (
         rows.select(

@@ -13,8 +13,8 @@ from tallyhouse.sources.workspace import materialize
 def edit_clusters(persons: DataFrame) -> DataFrame:
     """Group one sender's distinct persons who are connected by a chain of single edits.
 
-    Returns ``row_id``, ``cluster_id`` (the cluster's smallest row id) and ``cluster_size`` for every
-    person with at least one link.
+    Returns ``row_id``, ``cluster_id`` (the cluster's smallest row id) and ``cluster_size`` for
+    every person with at least one link.
     """
     stored = materialize(persons.select("row_id", "source_id", *ANSWERS))
     links = one_edit_links(stored, "row_id", "source_id", ANSWERS)

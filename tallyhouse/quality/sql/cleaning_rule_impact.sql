@@ -1,6 +1,7 @@
 SELECT source_id,
     count(reasons) AS good_rows,
-    count(*) FILTER (hrs_work_number > 0 AND employment IS DISTINCT FROM 'employed') AS reclassified,
+    count(*) FILTER (hrs_work_number > 0 AND employment IS DISTINCT FROM 'employed')
+        AS reclassified,
     count(*) FILTER (time_to_work IS NULL AND final_employment = 'employed') AS commute_filled,
     count(*) FILTER (birth_qrtr IS NOT NULL AND quarter_code IS NULL) AS quarter_lost,
     count(reasons) FILTER ((

@@ -1,5 +1,6 @@
 WITH traced AS (
-    SELECT copy.source_file, origin.source_file AS origin_file, copy.row_id <> origin.row_id AS is_copy
+    SELECT copy.source_file, origin.source_file AS origin_file,
+        copy.row_id <> origin.row_id AS is_copy
     FROM staged_copies AS copy JOIN staged_rows AS origin ON copy.original = origin.row_id
 ),
 top_origins AS (

@@ -1,6 +1,8 @@
 WITH answers AS (
     FROM (SELECT source_id, employment, race, gender, lang, edu, age_group FROM staged_rows)
-    UNPIVOT INCLUDE NULLS (category FOR column_name IN (employment, race, gender, lang, edu, age_group))
+    UNPIVOT INCLUDE NULLS (
+        category FOR column_name IN (employment, race, gender, lang, edu, age_group)
+    )
 ),
 cells AS (SELECT source_id, column_name, category, count(*) AS n FROM answers GROUP BY ALL),
 senders AS (SELECT source_id, column_name, count(*) AS row_count FROM answers GROUP BY ALL),

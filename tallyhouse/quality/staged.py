@@ -124,7 +124,7 @@ def sender_drift(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def far_outliers(rows: DataFrame, keys: Sequence[str], value: str, reach: float = 3.0) -> DataFrame:
-    """The rows over ``reach`` interquartile ranges outside their group's quartiles ``q1``, ``q3``."""
+    """The rows over ``reach`` interquartile ranges outside their group's ``q1`` and ``q3``."""
     rows = materialize(rows)
     size = F.col("group_rows")
     quartiles = (

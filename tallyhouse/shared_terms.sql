@@ -118,7 +118,8 @@ staged_rows AS (
         nullif(lang, 'NaN') AS lang, nullif(edu, 'NaN') AS edu,
         citizen, married, disability, age,
         CASE WHEN age < 16 THEN 'child' WHEN age < 18 THEN 'adolescent'
-            WHEN age < 30 THEN 'young_adult' WHEN age < 65 THEN 'adult' ELSE 'senior' END AS age_group
+            WHEN age < 30 THEN 'young_adult' WHEN age < 65 THEN 'adult' ELSE 'senior'
+        END AS age_group
     FROM staged_persons
 ),
 staged_scored AS (
@@ -128,7 +129,8 @@ staged_scored AS (
             WHEN income < 100000 THEN 'mid' WHEN income < 200000 THEN 'high'
             WHEN income IS NOT NULL THEN 'very high' END AS income_category,
         CASE WHEN time_to_work + hrs_work IS NOT NULL THEN
-            25 * pow(least(time_to_work / 60, 1), 2) * least(hrs_work / 60, 1) * if(age >= 65, 1.5, 1)
+            25 * pow(least(time_to_work / 60, 1), 2) * least(hrs_work / 60, 1)
+                * if(age >= 65, 1.5, 1)
         END AS commute_stress,
         CASE WHEN income + hrs_work IS NOT NULL THEN (
             40 * least(hrs_work / 60, 1) + CASE WHEN income <= 0 THEN 40 WHEN income < 20000 THEN 30
@@ -176,8 +178,10 @@ stored_answers AS (
         if(isnan(income), NULL, income) AS income,
         if(isnan(hrs_work), NULL, hrs_work) AS hrs_work,
         if(isnan(time_to_work), NULL, time_to_work) AS time_to_work,
-        (SELECT birth_qrtr_text FROM prior_dim_birth_qrtr d WHERE d.id = birth_qrtr_id) AS birth_qrtr,
-        (SELECT employment_text FROM prior_dim_employment d WHERE d.id = employment_id) AS employment,
+        (SELECT birth_qrtr_text FROM prior_dim_birth_qrtr d WHERE d.id = birth_qrtr_id)
+            AS birth_qrtr,
+        (SELECT employment_text FROM prior_dim_employment d WHERE d.id = employment_id)
+            AS employment,
         (SELECT race_text FROM prior_dim_race d WHERE d.id = race_id) AS race,
         (SELECT gender_text FROM prior_dim_gender d WHERE d.id = gender_id) AS gender,
         (SELECT lang_text FROM prior_dim_lang d WHERE d.id = lang_id) AS lang,
@@ -188,7 +192,8 @@ stored_answers AS (
 stored_persons AS (
     SELECT *,
         CASE WHEN age < 16 THEN 'child' WHEN age < 18 THEN 'adolescent'
-            WHEN age < 30 THEN 'young_adult' WHEN age < 65 THEN 'adult' ELSE 'senior' END AS age_group,
+            WHEN age < 30 THEN 'young_adult' WHEN age < 65 THEN 'adult' ELSE 'senior'
+        END AS age_group,
         coalesce(employment = 'employed' AND hrs_work > 0 AND income > 0, false) AS paid_worker
     FROM stored_answers
 )

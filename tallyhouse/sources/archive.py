@@ -1,6 +1,6 @@
-"""Deliveries that are archived as rows of a table, one row per file."""
+"""Deliveries as rows of a table, one ``file_path`` and ``file_text`` per file, and back."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from posixpath import dirname
 from urllib.parse import quote
@@ -8,10 +8,11 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import task_code
 from tallyhouse.sources.filesystem import make_folder, qualified
+from tallyhouse.sources.workspace import local_table
 
 
 def unpack_files(files: DataFrame, folder: str) -> str:
@@ -22,14 +23,35 @@ def unpack_files(files: DataFrame, folder: str) -> str:
     """
     spark = files.sparkSession
     make_folder(spark, folder)
-    uri = quote(qualified(spark, folder), safe=":/@").replace("s3a://", "s3://", 1)
     written = files.select("file_path", "file_text").mapInArrow(
-        partial(_write_files, uri), "file_path string"
+        partial(_write_files, _arrow_uri(spark, folder)), "file_path string"
     )
     written.write.format("noop").mode("append").save()
     return folder
 
 
+def pack_files(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    """The named files of ``folder`` as rows, each read whole by an executor."""
+    paths = local_table(spark, [(name,) for name in names], {"file_path": "string"})
+    files = paths.mapInArrow(
+        partial(_read_files, _arrow_uri(spark, folder)), "file_path string, content binary"
+    )
+    return files.selectExpr("file_path", "string(content) AS file_text")
+
+
+def _arrow_uri(spark: SparkSession, folder: str) -> str:
+    return quote(qualified(spark, folder), safe=":/@").replace("s3a://", "s3://", 1)
+
+
+@task_code
+def _read_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    filesystem, root = FileSystem.from_uri(uri)
+    for batch in batches:
+        for name in batch["file_path"].to_pylist():
+            with filesystem.open_input_file(f"{root}/{name}") as file:
+                yield pa.record_batch({"file_path": [name], "content": [file.read()]})
+
+
 @task_code
 def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, root = FileSystem.from_uri(uri)

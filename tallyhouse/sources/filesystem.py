@@ -1,39 +1,51 @@
 """Questions about paths, answered by the Hadoop file system that Spark itself reads through."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     return filesystem.exists(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path`` with its scheme, as Spark reports it for the files it reads."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     return filesystem.makeQualified(location).toString()
 
 
 def total_bytes(spark: SparkSession, folder: str) -> int:
     """The size of all files below ``folder``."""
-    filesystem, location = _locate(spark, folder)
+    filesystem, location = locate(spark, folder)
     return filesystem.getContentSummary(location).getLength()
 
 
 def count_files(spark: SparkSession, folder: str, pattern: str) -> int:
     """The number of entries directly in ``folder`` whose names match a glob pattern."""
-    filesystem, location = _locate(spark, folder)
-    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
-    return len(filesystem.listStatus(location, matching))
+    return len(_entries(spark, folder, pattern))
+
+
+def file_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names of the files directly in ``folder`` that match a glob pattern."""
+    entries = _entries(spark, folder, pattern)
+    return [entry.getPath().getName() for entry in entries if entry.isFile()]
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and its parents unless they exist."""
-    filesystem, location = _locate(spark, folder)
+    filesystem, location = locate(spark, folder)
     filesystem.mkdirs(location)
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path as it names it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _entries(spark: SparkSession, folder: str, pattern: str) -> JavaObject:
+    filesystem, location = locate(spark, folder)
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return filesystem.listStatus(location, matching)

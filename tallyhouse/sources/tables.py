@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tallyhouse.schema import Schema, conform, struct_type
 from tallyhouse.sources.filesystem import exists
 
+# By default a file stream silently ignores files that are a week older than its newest one.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and return it as read back."""
@@ -15,6 +18,11 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def read_stream(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
+    """The Parquet files that appear in ``folder``, as a stream under a declared schema."""
+    return spark.readStream.schema(struct_type(schema)).options(**ANY_FILE_AGE).parquet(folder)
+
+
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     """A table with the declared columns and no rows."""
     nulls = (F.lit(None).cast(kind).alias(name) for name, kind in schema.items())

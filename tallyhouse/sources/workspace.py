@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 import pyarrow as pa
@@ -10,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.schema import Schema, struct_type
+from tallyhouse.sources.filesystem import locate
 from tallyhouse.sources.tables import write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_steps_made: ContextVar[list[str]] = ContextVar("steps_made")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without the setting."""
@@ -40,7 +44,26 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared Parquet files and continue from those, lineage cut."""
-    return write_parquet(rows, new_folder(rows.sparkSession, "step"))
+    folder = new_folder(rows.sparkSession, "step")
+    _steps_made.get([]).append(folder)
+    return write_parquet(rows, folder)
+
+
+@contextmanager
+def discarding_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that :func:`materialize` makes during the block, once it has ended.
+
+    This is for jobs whose results are all stored by then.
+    """
+    made: list[str] = []
+    token = _steps_made.set(made)
+    try:
+        yield
+    finally:
+        _steps_made.reset(token)
+        for folder in made:
+            filesystem, location = locate(spark, folder)
+            filesystem.delete(location, True)
 
 
 @contextmanager

@@ -1 +1 @@
-"""The load as Structured Streaming jobs that can stop and resume without losing or repeating rows."""
+"""The load as Structured Streaming jobs that stop and resume without losing or repeating rows."""

@@ -23,7 +23,8 @@ from tallyhouse.streaming.star import StarStream
 def stream_csv_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Clean and stage each delivered file once as it arrives; the staging table."""
     job = DeliveryStream(spark, new_folder(spark, "deliveries"), new_folder(spark, "ingest"))
-    for files in split_by_time(Dataset(spark, sf_dir).source_files(), "received_at", REPLAY_BATCHES):
+    archive = Dataset(spark, sf_dir).source_files()
+    for files in split_by_time(archive, "received_at", REPLAY_BATCHES):
         unpack_files(files, job.source)
         run(spark, job.start)
     return job.staging.read().select("file_path", *ANSWERS)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.periods import split_by_time
-from tallyhouse.schema import Schema, conform, struct_type
-from tallyhouse.session import default_settings
-from tallyhouse.sources.tables import Table
-from tallyhouse.sources.workspace import new_folder
+from tallyhouse.schema import Schema, conform
+from tallyhouse.session import default_settings, shuffle_width
+from tallyhouse.sources.tables import Table, read_stream
+from tallyhouse.sources.workspace import discarding_steps, is_single_process, new_folder
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -53,9 +53,16 @@ def start(
     With an interval such as ``"5 minutes"`` in ``every`` the query keeps running. Without one it
     works off the input that is there and stops.
     """
+    spark = stream.sparkSession
+
+    def process(rows: DataFrame, batch: int) -> None:
+        with discarding_steps(spark):
+            write_batch(rows, batch)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(**trigger)
-    with default_settings(stream.sparkSession, STATE_SETTINGS):
+    writer = stream.writeStream.outputMode(mode).foreachBatch(process).trigger(**trigger)
+    partitions = {"spark.sql.shuffle.partitions": str(_state_partitions(spark))}
+    with default_settings(spark, STATE_SETTINGS | partitions):
         return writer.option("checkpointLocation", checkpoint).start()
 
 
@@ -73,11 +80,6 @@ def run(spark: SparkSession, start_job: Callable[[], list[StreamingQuery]]) -> N
                 query.stop()
 
 
-def read_stream(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
-    """The Parquet files that appear in ``folder``, as a stream under a declared schema."""
-    return spark.readStream.schema(struct_type(schema)).parquet(folder)
-
-
 def replay(
     rows: DataFrame,
     schema: Schema,
@@ -94,3 +96,9 @@ def replay(
     for period in split_by_time(conform(rows, schema), time_column, batches):
         period.write.mode("append").parquet(inbox)
         run(spark, lambda: start_job(read_stream(spark, inbox, schema)))
+
+
+def _state_partitions(spark: SparkSession) -> int:
+    """One state store per core. A cluster may still grow, and a checkpoint fixes their number."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_single_process(spark) else max(cores, shuffle_width(spark))

@@ -5,9 +5,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.errors import TallyhouseError
 from tallyhouse.plans.append import IdsInUse, append_persons, ids_in_use
 from tallyhouse.plans.persons import unify_missing
 from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.sources.filesystem import exists
 from tallyhouse.sources.workspace import materialize
 from tallyhouse.streaming.persons import new_persons
 from tallyhouse.streaming.runner import start
@@ -24,6 +26,8 @@ class StarStream:
     def start(self, staged: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start or resume. The stored ids are scanned once here, and not again for each batch."""
         self._used = ids_in_use(self.warehouse)
+        if self._used.fact and not exists(self.warehouse.spark, self.checkpoint):
+            raise TallyhouseError("a new stream does not know the stored persons; start it empty")
         persons = new_persons(unify_missing(staged))
         return [start(persons, self._append, self.checkpoint, every, "update")]
 

@@ -60,8 +60,9 @@ def test_inequality_equals_its_definition(spark):
 
 
 def test_correlations_are_null_for_constant_or_absent_measures(spark):
-    changes = [{"age": n, "income": 2.0**n, "hrs_work": 0.1, "time_to_work": None} for n in range(7)]
-    rows = correlations(staged_table(spark, *changes), ["age", "income", "hrs_work", "time_to_work"])
+    fixed = {"hrs_work": 0.1, "time_to_work": None}
+    changes = [{"age": n, "income": 2.0**n, **fixed} for n in range(7)]
+    rows = correlations(staged_table(spark, *changes), ["age", "income", *fixed])
     found = {row[:2]: row[2:] for row in rows.collect()}
     pearson = np.corrcoef(range(7), 2.0 ** np.arange(7))[0, 1]
     assert found["age", "income"] == pytest.approx((7, pearson, 1.0))
@@ -72,7 +73,8 @@ def test_correlations_are_null_for_constant_or_absent_measures(spark):
 def raked_row_by_row(folder):
     persons = sql_rows(folder, "FROM persons").to_pandas().set_index("row_id")
     totals = run_sql(folder, "FROM control_totals").to_pandas().set_index(["margin", "category"])
-    targets = pd.DataFrame({m: persons[m].map(totals.population[m]) for m in weights.MARGINS}).dropna()
+    known = {margin: persons[margin].map(totals.population[margin]) for margin in weights.MARGINS}
+    targets = pd.DataFrame(known).dropna()
     weight = pd.Series(1.0, targets.index)
 
     def ratio(margin):
@@ -165,7 +167,8 @@ def test_stress_intervals_of_the_sample_commuters(spark, odd_data):
     scores = """SELECT gender, edu, list(25 * least(time_to_work / 60, 1) ** 2
         * least(hrs_work / 60, 1) * if(age >= 65, 1.5, 1))
         FROM stored_persons WHERE paid_worker AND time_to_work > 0 GROUP BY ALL"""
-    groups = {(g, e): np.array(x) for g, e, x in zip(*sql_rows(odd_data, scores).to_pydict().values())}
+    columns = sql_rows(odd_data, scores).to_pydict().values()
+    groups = {(gender, edu): np.array(values) for gender, edu, values in zip(*columns)}
     for row in queries.bootstrap_stress_interval(spark, odd_data).collect():
         values = groups.pop(row[:2])
         assert (row.commuters, row.mean_stress) == (len(values), pytest.approx(values.mean()))
@@ -194,7 +197,8 @@ def test_no_withheld_cell_can_be_worked_out(spark, small_data, monkeypatch, audi
         assert cell[-3:] == ((None,) * 3 if cell.suppressed else pytest.approx(truth[cell[:5]]))
 
     def covers(cell, segment):
-        return all(cell.rolled_up & 8 >> at or cell[x] == segment[x] for at, x in enumerate(SEGMENT))
+        kept = (name for at, name in enumerate(SEGMENT) if not cell.rolled_up & (8 >> at))
+        return all(cell[name] == segment[name] for name in kept)
 
     segments = [cell for cell in cells if cell.rolled_up == 0]
     sums = np.array([[covers(cell, segment) for segment in segments] for cell in cells], float)

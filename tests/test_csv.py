@@ -20,15 +20,15 @@ HEADER = ",".join(FORM_ORDER)
 FILES = {"file_path": "string", "file_text": "string"}
 
 # Deliberately awkward field values, made up for these tests.
-AWKWARD = ["", "NA", " no ", 'a "b", c', '"', "two\nlines", "a\r\n\r\nb", "A\\B", '\\"', "é 😀"]
-AWKWARD += ["#1", ",", "\n", "﻿x", "x" * 300]
+AWKWARD = ["", "NA", " no ", 'a "b", c', '"', "two\nlines", "a\r\n\r\nb", "A\\B", '\\"', "é\u00a0😀"]
+AWKWARD += ["#1", ",", "\n", "\ufeffx", "x" * 300]
 
 
 @pytest.fixture(params=["whole files", "split files"])
 def either_reader(request, monkeypatch, settings):
     if request.param == "split files":
         monkeypatch.setattr(csv_folder, "WHOLE_FILE_BYTES", 8)
-        settings({"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.files.openCostInBytes": "1"})
+        settings({"spark.sql.files.maxPartitionBytes": "1k"})
 
 
 def records(spark, folder):
@@ -39,7 +39,7 @@ def records(spark, folder):
 
 
 def parsed_by_python(name, text):
-    header, *body = filter(None, csv.reader(io.StringIO(text.removeprefix("﻿"), newline="")))
+    header, *body = filter(None, csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline="")))
     for fields in body:
         filled = {key: value for key, value in zip(header, fields) if value not in MISSING_MARKERS}
         extras = tuple((key, filled.get(key)) for key in sorted(set(header) - {"a", "b"}))
@@ -50,11 +50,12 @@ def parsed_by_python(name, text):
 def random_file(draw):
     header = draw.sample(["a", "b", "A", "note, long", "z"], draw.randint(1, 5))
     text = io.StringIO()
-    text.write(draw.choice(["", "﻿", "\n", "﻿\r\n"]))
+    text.write(draw.choice(["", "\ufeff", "\n", "\ufeff\r\n"]))
     body = [draw.choices(AWKWARD, k=len(header) + draw.choice([0, 0, -1, 1])) for _ in range(25)]
     for fields in [header, *body]:
         quoting = draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-        csv.writer(text, quoting=quoting, lineterminator=draw.choice(["\n", "\r\n"])).writerow(fields)
+        line_end = draw.choice(["\n", "\r\n"])
+        csv.writer(text, quoting=quoting, lineterminator=line_end).writerow(fields)
     return text.getvalue().rstrip("\r\n") + draw.choice(["", "\n", "\r\n\r\n"])
 
 
@@ -66,9 +67,10 @@ def test_reader_agrees_with_the_standard_library(spark, tmp_path, either_reader)
 
 
 def test_only_csv_files_directly_in_the_folder_are_read(spark, tmp_path, either_reader):
-    read = ["plain.csv", "a b+c%20d.csv", "[1].csv"]
+    read = ["plain.csv", "a b+c%20d.csv", "[1].csv", "_x.csv", ".x.csv", "at 12:30.csv"]
     ignored = ["x.txt", "x.CSV", "x.csv.bak", "archive/x.csv", "year=2024/x.csv", "dir.csv/x.csv"]
-    texts = dict.fromkeys(read + ignored, "b,a\n10,20\n") | {"empty.csv": "", "bare.csv": "a,b,long"}
+    texts = dict.fromkeys(read + ignored, "b,a\n10,20\n")
+    texts |= {"empty.csv": "", "bare.csv": "a,b,header_only"}
     folder = write_files(tmp_path / "in box", texts)
     assert records(spark, folder + "/") == {(name, "20", "10", (), ()): 1 for name in read}
 
@@ -118,7 +120,7 @@ def test_overlong_records_are_quarantined(spark, tmp_path):
 
 def test_layout_audit_names_each_departure(spark):
     files = {
-        "usual.csv": f"﻿{HEADER}\r\n1\r\n{',' * 13}\r\n{',' * 12}",
+        "usual.csv": f"\ufeff{HEADER}\r\n1\r\n{',' * 13}\r\n{',' * 12}",
         "reordered.csv": ",".join(sorted(FORM_ORDER)),
         "different.csv": "row_no," + HEADER.replace("edu", "Edu").replace("age,", ""),
         "blank.csv": "\n\r\n",
@@ -134,7 +136,7 @@ def test_layout_audit_names_each_departure(spark):
 
 
 def test_unpacking_writes_exact_bytes_and_stays_in_its_folder(spark, tmp_path):
-    files = {"a b.csv": "﻿é\r\n", "archive/x.csv.gz": "plain", "empty.csv": ""}
+    files = {"a b.csv": "\ufeffé\r\n", "archive/x.csv.gz": "plain", "empty.csv": ""}
     folder = tmp_path / "100% here"
     unpack_files(local_table(spark, list(files.items()), FILES), str(folder))
     found = [path for path in folder.rglob("*") if path.is_file()]

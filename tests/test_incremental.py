@@ -16,7 +16,7 @@ from tallyhouse.plans.income_history import IncomeHistory
 from tallyhouse.plans.redelivery import CurrentLanding
 from tallyhouse.plans.star import distinct_labels
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.schema import ANSWERS
+from tallyhouse.schema import ANSWERS, FACT_TABLE
 from tallyhouse.sources.tables import Table
 from tests.support import (
     NOON,
@@ -38,7 +38,7 @@ def warehouse(spark, tmp_path):
     """The sample worker twice, and once more with a race id that no dimension row has."""
     stored = Warehouse(spark, str(tmp_path / "warehouse"))
     facts = fact_table(spark, {"id": 3}, {"id": 4}, {"id": 9, "race_id": 6})
-    stored.import_star(worker_dimensions(spark), facts)
+    stored.replace({**worker_dimensions(spark).by_name(), FACT_TABLE: facts})
     return stored
 
 
@@ -46,7 +46,8 @@ def test_new_labels_follow_the_largest_id_and_are_added_once(spark, warehouse):
     rows = staged_table(spark, {}, {"race": "white "}, {"race": "White"}, {"race": None})
     for _ in range(2):
         upsert_labels(warehouse, rows)
-        assert bag(warehouse.read("dim_race")) == {(5, "white"): 1, (6, "White"): 1, (7, "white "): 1}
+        races = bag(warehouse.read("dim_race"))
+        assert races == {(5, "white"): 1, (6, "White"): 1, (7, "white "): 1}
 
 
 def test_append_skips_held_workers_and_applies_a_batch_once(spark, warehouse):
@@ -61,7 +62,7 @@ def test_append_skips_held_workers_and_applies_a_batch_once(spark, warehouse):
 
 
 def test_append_refuses_a_warehouse_with_a_repeated_id(spark, warehouse):
-    warehouse.replace_facts(fact_table(spark, {"id": 1}, {"id": 1}))
+    warehouse.replace({FACT_TABLE: fact_table(spark, {"id": 1}, {"id": 1})})
     with pytest.raises(ConstraintError):
         append_staged(warehouse, staged_table(spark, {"age": 50}))
 

@@ -183,7 +183,8 @@ def test_one_bad_row_holds_back_only_its_own_delivery(spark, tmp_path):
     again = {"landed_at": NOON.replace(day=16)}
     landed = landed_table(spark, {}, {"age": "?"}, again, again)
     verdicts = stage_whole_deliveries(landed, str(tmp_path / "in"), str(tmp_path / "out"))
-    assert bag(verdicts, "bad_rows", "accepted", "staged_rows") == {(1, False, 0): 1, (0, True, 2): 1}
+    outcomes = bag(verdicts, "bad_rows", "accepted", "staged_rows")
+    assert outcomes == {(1, False, 0): 1, (0, True, 2): 1}
     assert bag(spark.read.parquet(str(tmp_path / "out")), "age") == {("35",): 1, ("?",): 1}
 
 
@@ -269,7 +270,8 @@ def test_refresh_leaves_nothing_of_the_earlier_load(spark, odd_data):
     found = queries.warehouse_refresh(spark, odd_data)
     expected = summary_of(odd_data, sql_rows(odd_data, "FROM persons"))
     assert_same_rows(found.drop("rows_before"), expected)
-    sizes = """SELECT dim_table AS table_name, count(*) AS rows_before FROM prior_labels GROUP BY ALL
+    sizes = """
+        SELECT dim_table AS table_name, count(*) AS rows_before FROM prior_labels GROUP BY ALL
         UNION ALL SELECT 'fact_population', count(*) FROM prior_fact"""
     before = found.where("rows_before != 0").select("table_name", "rows_before")
     assert_same_rows(before, sql_rows(odd_data, sizes))

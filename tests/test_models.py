@@ -91,7 +91,8 @@ def test_employment_model_beats_rates_by_decade_on_held_out_rows(spark, data):
     assert rows.probability.between(0, 1, "neither").all() and rows.cell.notna().all()
     assert (rows.employed.isna() == (rows.subset == "impute")).all()
 
-    train, test = (rows[rows.subset == name].astype({"employed": bool}) for name in ("train", "test"))
+    known = rows.dropna().astype({"employed": bool})
+    train, test = (known[known.subset == name] for name in ("train", "test"))
     cells = train.groupby("cell").employed
     usual = test.cell.map((cells.sum() + 1) / (cells.size() + 2)).fillna(0.5)
 
@@ -111,7 +112,8 @@ def test_models_cope_with_uniform_training_rows_and_unseen_labels(spark, tmp_pat
 
 
 def test_worker_types_are_settled_and_beat_fixed_segments(spark, data):
-    points = """SELECT id, age, ln(income) AS pay, ln(hrs_work), ln(time_to_work) FROM stored_persons
+    points = """
+        SELECT id, age, ln(income) AS pay, ln(hrs_work), ln(time_to_work) FROM stored_persons
         WHERE paid_worker AND time_to_work > 0 AND age BETWEEN 16 AND 99"""
     raw = sql_rows(data, points).to_pandas().set_index("id").sort_index()
     points = (raw - raw.mean()) / raw.std(ddof=0)

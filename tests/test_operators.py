@@ -114,7 +114,8 @@ def test_quantiles_equal_numpy(skewed, either_size):
     for row in filled.collect():
         values[row.key].append(row.value)
     ranked = ranked_histogram(filled, ["key"], "value")
-    found = dict(ranked.groupBy("key").agg(F.array(*(quantile("value", p) for p in shares))).collect())
+    quantiles = F.array(*(quantile("value", share) for share in shares))
+    found = dict(ranked.groupBy("key").agg(quantiles).collect())
     assert found == {key: pytest.approx(np.quantile(x, shares)) for key, x in values.items()}
 
 

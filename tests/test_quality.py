@@ -43,16 +43,16 @@ def test_plausibility_limits_are_inclusive_and_adjustable(spark):
 
 def test_spellings_of_one_label_are_grouped(spark):
     # Deliberately misspelt labels, made up for this test.
-    spellings = ["grad", "grad", "ｇｒａｄ", "GRAD ", "a\t\n b", " a b", "café", "café"]
+    spellings = ["grad", "grad", "ｇｒａｄ", "GRAD\u00a0", "a\t\n b", " a b", "café", "cafe\u0301"]
     rows = staged_table(spark, *({"edu": edu} for edu in [*spellings, "ab", None]))
     assert set(bag(staged.label_variants(rows, ["edu", "race"]))) == {
         ("edu", "grad", 2, "grad"),
         ("edu", "ｇｒａｄ", 1, "grad"),
-        ("edu", "GRAD ", 1, "grad"),
+        ("edu", "GRAD\u00a0", 1, "grad"),
         ("edu", "a\t\n b", 1, " a b"),
         ("edu", " a b", 1, " a b"),
-        ("edu", "café", 1, "café"),
-        ("edu", "café", 1, "café"),
+        ("edu", "café", 1, "cafe\u0301"),
+        ("edu", "cafe\u0301", 1, "cafe\u0301"),
     }
 
 

@@ -1,18 +1,21 @@
 """Each job crashes after writing a batch but before Spark records it, and then resumes."""
 
+import os
 from datetime import date, timedelta
 
 import pytest
 
+from tallyhouse.errors import TallyhouseError
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.schema import LANDED, STAGED
 from tallyhouse.sources import csv_folder
+from tallyhouse.sources.tables import read_stream
 from tallyhouse.streaming import queries
 from tallyhouse.streaming.ingest import DeliveryStream
 from tallyhouse.streaming.intake import IntakeStream
 from tallyhouse.streaming.marts import MartStream
 from tallyhouse.streaming.persons import PersonStream
-from tallyhouse.streaming.runner import BatchTable, read_stream, run
+from tallyhouse.streaming.runner import BatchTable, run
 from tallyhouse.streaming.star import StarStream
 from tests.support import (
     NOON,
@@ -65,6 +68,8 @@ def test_the_star_grows_with_stable_ids(spark, tmp_path, feed):
     assert bag(job.warehouse.read("dim_race")) == {(1, "white"): 1, (2, "asian"): 1}
     assert bag(job.warehouse.persons(), "race") == {("white",): 1, (None,): 2, ("asian",): 1}
     assert bag(job.warehouse.fact.read(), "id") == {(1,): 1, (2,): 1, (3,): 1, (4,): 1}
+    with pytest.raises(TallyhouseError, match="start it empty"):
+        StarStream(job.warehouse, str(tmp_path / "other")).start(second)
 
 
 def test_the_mart_counts_each_worker_once(spark, tmp_path, feed):
@@ -87,13 +92,14 @@ def test_late_interviews_correct_their_day(spark, tmp_path, feed):
     assert bag(job.set_aside.read(), "reason") == {("undated",): 1, ("late",): 1, ("future",): 1}
 
 
-def test_each_file_is_staged_once(spark, tmp_path, monkeypatch):
+def test_each_file_is_staged_once_however_old_or_large(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_folder, "WHOLE_FILE_BYTES", 30)
     source = write_files(tmp_path / "source", {"a.csv": "age,race\n1,x\n?,x\n1,x,y"})
     job = DeliveryStream(spark, source, str(tmp_path / "job"))
     run(spark, job.start)
     large = 'race,age\n"two\nlines",2\n' + "x,3\n" * 9
     write_files(tmp_path / "source", {"b.csv": "age\n1", "large.csv": large, "old/c.csv": "age\n1"})
+    os.utime(tmp_path / "source" / "b.csv", (86_400, 86_400))
     with failing_once(DeliveryStream, "_stage", after=True):
         run(spark, job.start)
     run(spark, job.start)
