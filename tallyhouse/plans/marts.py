@@ -23,9 +23,10 @@ class Mart:
     build: Callable[[DataFrame], DataFrame]
     ascending: bool = False
 
-    def table(self, figures: DataFrame) -> DataFrame:
-        """The mart as it is published."""
-        return self.ordered(conform(self.build(figures), self.schema))
+    def table(self, figures: DataFrame, ordered: bool = True) -> DataFrame:
+        """The mart under its declared schema."""
+        rows = conform(self.build(figures), self.schema)
+        return self.ordered(rows) if ordered else rows
 
     def ordered(self, rows: DataFrame) -> DataFrame:
         """The mart's rows in their published order."""

@@ -53,10 +53,10 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
 
     All of them have ended when this returns or raises, so a rerun never races a stray write.
     """
-    actions = list(actions)
+    # Each call copies the caller's job properties. Threads that shared a copy would mix up jobs.
+    actions = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        inherit = inheritable_thread_target(spark)
-        futures = [pool.submit(copy_context().run, inherit(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, action) for action in actions]
     return [future.result() for future in futures]
 
 

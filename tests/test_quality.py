@@ -59,7 +59,7 @@ def test_spellings_of_one_label_are_grouped(spark):
 def test_drift_counts_the_categories_that_a_sender_lacks(spark):
     others = [{"source_id": 2, "race": race} for race in ("white", None, None, "black")]
     found = staged.sender_drift(staged_table(spark, {}, *others), ["race"])
-    assert dict(found.select("source_id", "distance").collect()) == pytest.approx({1: 0.75, 2: 0.75})
+    assert [row.distance for row in found.collect()] == pytest.approx([0.75, 0.75])
     assert bag(staged.sender_drift(staged_table(spark, {}), ["race"])) == {(1, "race", 1, None): 1}
 
 

@@ -1,4 +1,5 @@
 from pathlib import Path
+from threading import Barrier
 from unittest.mock import patch
 
 import pytest
@@ -42,3 +43,18 @@ def test_defaults_yield_to_the_users_settings_and_are_taken_back(spark, settings
     with default_settings(spark, defaults):
         assert [spark.conf.get(key) for key in defaults] == ["user", "default"]
     assert [spark.conf.get(key, None) for key in defaults] == ["user", None]
+
+
+def test_concurrent_actions_inherit_job_properties_without_sharing_them(spark):
+    context, both_set = spark.sparkContext, Barrier(2, timeout=30)
+
+    def action(name):
+        inherited = context.getLocalProperty("example")
+        both_set.wait()
+        context.setLocalProperty("example", name)
+        both_set.wait()
+        return inherited, context.getLocalProperty("example")
+
+    context.setLocalProperty("example", "caller")
+    seen = run_together(spark, [lambda: action("a"), lambda: action("b")])
+    assert seen == [("caller", "a"), ("caller", "b")]
