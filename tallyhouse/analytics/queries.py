@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import commuters, disclosure, incomes, segments, sketches, weights
 from tallyhouse.analytics.correlations import correlations
+from tallyhouse.analytics.suppression import protected_cube
 from tallyhouse.dataset import Dataset
 from tallyhouse.functions.person import COMMUTER, PAID_WORKER
 from tallyhouse.operators.bags import union_all
@@ -104,7 +105,7 @@ def income_mart_release(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def complementary_suppression(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the income cube for publication as CSV, so that no small group can be worked out."""
-    cube = disclosure.protected_cube(_stored_workers(spark, sf_dir, *SEGMENT_LABELS))
+    cube = protected_cube(_stored_workers(spark, sf_dir, *SEGMENT_LABELS))
     write_csv(cube, new_folder(spark, "release"))
     return cube
 

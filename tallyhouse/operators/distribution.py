@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numeric import round_half_up
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.running import Fold, running, total
+from tallyhouse.sources.workspace import materialize
 
 
 def histogram(
@@ -23,29 +24,50 @@ def histogram(
     return rows.groupBy(*keys, value).agg(frequency.alias("frequency"))
 
 
-def ranked(counts: DataFrame, keys: Sequence[str], value: str, **overall: Fold) -> DataFrame:
-    """Add ``rows_below``, ``group_rows`` and any ``overall`` aggregates to a histogram.
+def ranked_histogram(
+    rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None, **overall: Fold
+) -> DataFrame:
+    """The :func:`histogram` with ``rows_below``, ``group_rows`` and any ``overall`` aggregates.
 
     A null value counts and is the smallest.
     """
-    frequency = total(F.col("frequency"))
+    counts, frequency = histogram(rows, keys, value, weight), total(F.col("frequency"))
     return running(
         counts, keys, [value], {"rows_below": frequency}, {"group_rows": frequency, **overall}
     )
 
 
-def ranked_histogram(
-    rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None, **overall: Fold
+def ranked_around(
+    rows: DataFrame, keys: Sequence[str], value: str, share: float, band: Column
 ) -> DataFrame:
-    """:func:`histogram` followed by :func:`ranked`."""
-    return ranked(histogram(rows, keys, value, weight), keys, value, **overall)
+    """Just the part of a ranked histogram that one :func:`quantile` needs.
+
+    This is for values that hardly repeat, whose histogram would be as large as the table. A first
+    pass counts rows per ``band``, which must not fall as the value rises. A second pass ranks only
+    the values in the one or two bands that hold the quantile.
+    """
+    banded = rows.withColumn("_band", band)
+    position = share * (F.col("group_rows") - 1)
+    bands = (
+        ranked_histogram(banded, keys, "_band")
+        .where(covers(F.floor(position)) | covers(F.ceil(position)))
+        .selectExpr(*keys, "_band", "rows_below AS _skipped", "group_rows AS _size")
+    )
+    near = lookup(banded, materialize(bands), [*keys, "_band"], "inner")
+    return ranked_histogram(near, [*keys, "_skipped", "_size"], value).selectExpr(
+        *keys, value, "frequency", "rows_below + _skipped AS rows_below", "_size AS group_rows"
+    )
+
+
+def covers(position: Column) -> Column:
+    """Whether a ranked histogram's row holds the given position in its group, counted from 0."""
+    start = F.col("rows_below")
+    return (start <= position) & (position < start + F.col("frequency"))
 
 
 def value_at(value: str, position: Column) -> Column:
     """Aggregate of a ranked histogram: the value at ``position``, counted from 0."""
-    start = F.col("rows_below")
-    covers = (start <= position) & (position < start + F.col("frequency"))
-    return F.max(F.when(covers, F.col(value)))
+    return F.max(F.when(covers(position), F.col(value)))
 
 
 def quantile(value: str, share: float) -> Column:

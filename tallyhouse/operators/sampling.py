@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.bags import split_rows
-from tallyhouse.operators.distribution import ranked_histogram
+from tallyhouse.operators.distribution import covers, ranked_histogram
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.session import shuffle_width
 from tallyhouse.sources.workspace import materialize
@@ -30,7 +30,7 @@ def stratified_sample(
     quota = F.ceil(size / one_in)
     cutoffs = (
         ranked_histogram(tickets, strata, "_range")
-        .where((below < quota) & (quota <= below + F.col("frequency")))
+        .where(covers(quota - 1))
         .select(
             *strata,
             size.alias("stratum_rows"),

@@ -27,6 +27,7 @@ from tallyhouse.plans.landing import land, read_deliveries, read_landing
 from tallyhouse.plans.load import Load
 from tallyhouse.plans.persons import deduplicate, first_rows, merge_staged
 from tallyhouse.plans.redelivery import CurrentLanding
+from tallyhouse.plans.reporting import reporting_tables
 from tallyhouse.plans.staging import stage
 from tallyhouse.plans.star import LABEL_KEY, build_dimensions, build_star
 from tallyhouse.plans.warehouse import FULL_LOAD_BATCH, Warehouse, summarize
@@ -243,6 +244,14 @@ def fact_corrections_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     return merged.withColumn("outcome", F.coalesce("outcome", F.lit("kept")))
 
 
+def marts_from_star(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Build the enriched table and the marts from the earlier star schema; the marts' rows."""
+    persons = materialize(Dataset(spark, sf_dir).prior_persons().select(*ANSWERS))
+    warehouse = _new_warehouse(spark)
+    warehouse.replace(reporting_tables(persons))
+    return warehouse.mart_rows()
+
+
 def redelivered_file_replace(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the landed deliveries in two loads; the rows of each file's newest delivery."""
     current = CurrentLanding(spark, new_folder(spark, "current-landing"))

@@ -11,11 +11,12 @@ from tallyhouse.functions.person import is_employed, is_paid_worker
 from tallyhouse.functions.rows import any_holds
 from tallyhouse.functions.text import is_missing, unless_missing
 from tallyhouse.operators.bags import union_all
-from tallyhouse.operators.distribution import quantile, ranked_histogram
+from tallyhouse.operators.distribution import quantile, ranked_around
 from tallyhouse.plans.cleaning import QUARTER_CODES, clean, is_bad, validate
 from tallyhouse.schema import ANSWERS, FLAGS
 
 KNOWN_VALUES = {**dict.fromkeys(FLAGS, ("yes", "no")), "birth_qrtr": tuple(QUARTER_CODES)}
+DELAY_BANDS_PER_DOUBLING = 2
 
 
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -125,20 +126,24 @@ def reconcile(landed: DataFrame) -> DataFrame:
 def arrival_delays(landed: DataFrame) -> DataFrame:
     """Per sender and month, how long interviews take to land, in seconds, and how many are off."""
     keys = ["source_id", "landed_month"]
-    rows = landed.withColumn("landed_month", month_of(F.col("landed_at")))
+    rows = landed.withColumns(
+        {"landed_month": month_of(F.col("landed_at")), "delay": delay_seconds()}
+    )
+    in_order = F.col("collected_at") <= F.col("landed_at")
     counts = rows.groupBy(*keys).agg(
         F.count("*").alias("row_count"),
         *(F.count_if(holds).alias(f"{fault}_rows") for fault, holds in timing_faults().items()),
+        F.max(F.when(in_order, F.col("delay"))).alias("max_delay"),
     )
-    delays = rows.where(F.col("collected_at") <= F.col("landed_at")).withColumn(
-        "delay", delay_seconds()
-    )
-    spread = (
-        ranked_histogram(delays, keys, "delay")
+    band = F.floor(DELAY_BANDS_PER_DOUBLING * F.log2(F.col("delay") + 1))
+    medians = (
+        ranked_around(rows.where(in_order), keys, "delay", 0.5, band)
         .groupBy(*keys)
-        .agg(quantile("delay", 0.5).alias("median_delay"), F.max("delay").alias("max_delay"))
+        .agg(quantile("delay", 0.5).alias("median_delay"))
+    )
+    return counts.join(medians, keys, "left").select(
+        *counts.drop("max_delay").columns, "median_delay", "max_delay"
     )
-    return counts.join(spread, keys, "left")
 
 
 def _is_unmapped(name: str) -> Column:

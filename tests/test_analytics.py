@@ -6,7 +6,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from tallyhouse.analytics import disclosure, incomes, queries, sketches, weights
+from tallyhouse.analytics import disclosure, incomes, queries, sketches, suppression, weights
 from tallyhouse.analytics.correlations import correlations
 from tallyhouse.dataset import Dataset
 from tallyhouse.functions.person import age_group
@@ -187,7 +187,7 @@ def derivable(known, wanted):
 @pytest.mark.parametrize("audited", [True, False])
 def test_no_withheld_cell_can_be_worked_out(spark, small_data, monkeypatch, audited):
     if not audited:
-        monkeypatch.setattr(disclosure, "MAX_AUDIT_ENTRIES", 0)
+        monkeypatch.setattr(suppression, "MAX_AUDIT_ENTRIES", 0)
     cube = run_sql(small_data, plain_sql(queries.income_cube)).to_pydict()
     truth = {row[:5]: row[5:] for row in zip(*cube.values())}
     cells = queries.complementary_suppression(spark, small_data).collect()

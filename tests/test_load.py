@@ -266,6 +266,13 @@ def test_rebuild_from_the_sample_landing_layer(spark, odd_data):
     assert_same_rows(found, marts_of(odd_data, persons))
 
 
+def test_marts_from_the_sample_star(spark, odd_data):
+    origin = "id AS row_id, 0 AS source_id, '' AS source_file, created_at AS processed_at"
+    stored = sql_rows(odd_data, f"SELECT {origin}, * FROM stored_answers")
+    persons = sql_rows(odd_data, "FROM staged_scored", staged_persons=stored)
+    assert_same_rows(queries.marts_from_star(spark, odd_data), marts_of(odd_data, persons))
+
+
 def test_refresh_leaves_nothing_of_the_earlier_load(spark, odd_data):
     found = queries.warehouse_refresh(spark, odd_data)
     expected = summary_of(odd_data, sql_rows(odd_data, "FROM persons"))

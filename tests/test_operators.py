@@ -13,7 +13,12 @@ from tallyhouse.operators import bags, columns, running
 from tallyhouse.operators.bootstrap import VALUES_PER_BLOCK, bootstrap_mean
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.constraints import crowded_id_ranges, duplicate_keys, enforce
-from tallyhouse.operators.distribution import quantile, ranked_histogram, with_percent_rank
+from tallyhouse.operators.distribution import (
+    quantile,
+    ranked_around,
+    ranked_histogram,
+    with_percent_rank,
+)
 from tallyhouse.operators.frequent import frequent_keys
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.near_matches import one_edit_links
@@ -119,6 +124,14 @@ def test_quantiles_equal_numpy(skewed, either_size):
     assert found == {key: pytest.approx(np.quantile(x, shares)) for key, x in values.items()}
 
 
+def test_ranking_only_the_middle_bands_gives_the_exact_median(spark, skewed, either_size):
+    straddling = local_table(spark, [(0, "two", 1.0), (0, "two", 90.0)], ROWS)
+    rows = skewed.dropna(subset="value").union(straddling)
+    near = ranked_around(rows, ["key"], "value", 0.5, F.floor(F.col("value") / 7))
+    found = near.groupBy("key").agg(quantile("value", 0.5).alias("median"))
+    assert_same_rows(found, rows.groupBy("key").agg(F.median("value").alias("median")))
+
+
 def test_row_numbers_are_gapless_and_stable(skewed, either_size, settings):
     stored = materialize(skewed.drop("id").repartition(5))
     numbered = bag(with_row_numbers(stored, "n", first=10))
