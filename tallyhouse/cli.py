@@ -5,7 +5,7 @@ import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import TallyhouseError
 from tallyhouse.named_queries import named_queries
@@ -17,6 +17,7 @@ from tallyhouse.plans.load import Load
 from tallyhouse.plans.reporting import reporting_tables
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.session import build_session
+from tallyhouse.sources.filesystem import lies_in
 from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.workspace import discarding_steps, materialize
 from tallyhouse.streaming.ingest import DeliveryStream
@@ -55,12 +56,13 @@ def _load(args: Namespace) -> None:
 
 def _rebuild(args: Namespace) -> None:
     """Replace the warehouse from landed text rows."""
-    print(_full_load(args).from_landed(_spark().read.parquet(args.landed)))
+    landed = _input(args.landed, args.root, "staging", "quarantine", "persons", "warehouse")
+    print(_full_load(args).from_landed(landed))
 
 
 def _refresh(args: Namespace) -> None:
     """Replace the warehouse from staged rows."""
-    print(_full_load(args).from_staged(_spark().read.parquet(args.staged)))
+    print(_full_load(args).from_staged(_input(args.staged, args.root, "persons", "warehouse")))
 
 
 def _append(args: Namespace) -> None:
@@ -71,7 +73,8 @@ def _append(args: Namespace) -> None:
 
 def _correct(args: Namespace) -> None:
     """Merge corrected and new fact rows into the star schema by id."""
-    pending, rejects = _spark().read.parquet(args.pending), f"{args.root}/quarantine/corrections"
+    pending = _input(args.pending, args.root, "quarantine", "warehouse")
+    rejects = f"{args.root}/quarantine/corrections"
     with discarding_steps(_spark()):
         merge_corrections(_warehouse(args), pending, rejects).groupBy("outcome").count().show()
 
@@ -128,6 +131,14 @@ def _spark() -> SparkSession:
     return SparkSession.getActiveSession() or build_session("tallyhouse")
 
 
+def _input(path: str, root: str, *replaced: str) -> DataFrame:
+    """Read a table, unless it lies in one of the layers that the command is about to replace."""
+    for layer in replaced:
+        if lies_in(_spark(), path, f"{root}/{layer}"):
+            raise TallyhouseError(f"{path} cannot be the input, since {layer} gets replaced")
+    return _spark().read.parquet(path)
+
+
 def _full_load(args: Namespace) -> Load:
     return Load(
         _spark(), args.root, args.strict, args.zero_income_as_missing, args.records_per_file

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frequent import SLOTS, crowded_slots, slot
@@ -15,10 +15,13 @@ MAX_SALTS = SLOTS // 16
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table of flat columns and tell whether every executor can hold a copy."""
-    fixed = F.lit(ROW_OVERHEAD_BYTES + 8 * len(table.columns))
-    texts = [name for name, kind in table.dtypes if kind == "string"]
-    row_bytes = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+    return (table.agg(_bytes_held(table)).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def oversized_parts(table: DataFrame, part: str) -> set:
+    """The values of the column ``part`` whose rows would fail :func:`fits_broadcast`."""
+    sizes = table.groupBy(part).agg(_bytes_held(table).alias("_bytes"))
+    return {row[0] for row in sizes.where(F.col("_bytes") > BROADCAST_BYTES).collect()}
 
 
 def lookup(
@@ -45,6 +48,12 @@ def lookup(
     return _join(salted_rows, salted_table, [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 
+def _bytes_held(table: DataFrame) -> Column:
+    fixed = ROW_OVERHEAD_BYTES + 8 * len(table.columns)
+    texts = [f"nvl(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind == "string"]
+    return F.expr(f"sum({' + '.join([f'{fixed}L', *texts])})")
+
+
 def _salt_hot_keys(
     rows: DataFrame, table: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:

@@ -16,10 +16,8 @@ from tallyhouse.operators.columns import (
     tokens_to_null,
     zero_to_null,
 )
-from tallyhouse.schema import FLAGS, LABELS, MEASURES, PERSON
+from tallyhouse.schema import AGE_LIMIT, FLAGS, LABELS, MEASURES, PERSON
 
-# The fact table stores ages in 32 bits.
-AGE_LIMIT = float(2**31)
 NUMBER_TYPES = {name: PERSON[name] for name in (*MEASURES, "age")}
 
 # The birth quarter as the form words it, and its code.

@@ -12,10 +12,10 @@ from tallyhouse.functions.person import is_employed_with
 from tallyhouse.operators.bags import union_all, unseen_rows
 from tallyhouse.operators.columns import nan_to_null
 from tallyhouse.operators.constraints import crowded_id_ranges, duplicate_keys, enforce
-from tallyhouse.operators.lookup import fits_broadcast, lookup
+from tallyhouse.operators.lookup import lookup, oversized_parts
 from tallyhouse.operators.numbering import with_row_numbers
 from tallyhouse.operators.running import running, total
-from tallyhouse.schema import DIMENSIONS, MEASURES, Dimension, fact_schema
+from tallyhouse.schema import AGE_LIMIT, DIMENSIONS, MEASURES, Dimension, fact_schema
 from tallyhouse.sources.workspace import materialize
 
 LABEL_KEY = ["dim_table", "label"]
@@ -54,9 +54,9 @@ class Dimensions:
         )
 
     @cached_property
-    def fit_broadcast(self) -> bool:
-        """Write-in labels can make a dimension grow, so the size is measured, once for all."""
-        return fits_broadcast(self.entries)
+    def oversized(self) -> set[str]:
+        """The tables that write-in labels have made too large to broadcast, measured in one job."""
+        return oversized_parts(self.entries, "dim_table")
 
     def with_keys(self, persons: DataFrame) -> DataFrame:
         """Add the id of each label; null for a null or unknown label."""
@@ -131,7 +131,8 @@ class Dimensions:
 
     def _join(self, rows: DataFrame, table: DataFrame, dimension: Dimension, on: str) -> DataFrame:
         named = table.withColumnsRenamed({"id": dimension.key, dimension.text: dimension.answer})
-        return lookup(rows, named, [on], nulls_match=False, fits=self.fit_broadcast)
+        fits = dimension.table not in self.oversized
+        return lookup(rows, named, [on], nulls_match=False, fits=fits)
 
 
 def distinct_labels(rows: DataFrame) -> DataFrame:
@@ -152,16 +153,17 @@ def build_facts(
 ) -> DataFrame:
     """One keyed, time-stamped fact for each row of a person table read from Parquet.
 
-    Raises ``ConstraintError`` on a repeated key, a repeated label or a dangling dimension id, so
-    that nothing broken gets as far as being written.
+    Raises ``ConstraintError`` on a repeated key, a repeated label, a dangling dimension id or an
+    age that does not fit, so that nothing broken gets as far as being written.
     """
     numbered = with_row_numbers(stored_persons, "id", first_id)
-    keyed = dimensions.with_keys(numbered)
+    keyed, ages = dimensions.with_keys(numbered), stored_persons.select("age").distinct()
     enforce(
         {
             **dimensions.violations(),
             "null or repeated fact id": crowded_id_ranges(numbered, "id"),
             "dangling dimension id": dimensions.orphans(keyed),
+            "age beyond 32 bits": ages.where(~F.col("age").between(-AGE_LIMIT, AGE_LIMIT - 1)),
         }
     )
     return keyed.withColumn("created_at", load_time(now)).select(*fact_schema())

@@ -1,6 +1,7 @@
 """The 13 warehouse tables: six dimensions, the fact, the enriched table and five marts."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,10 +22,12 @@ from tallyhouse.schema import (
     struct_type,
 )
 from tallyhouse.session import run_together
-from tallyhouse.sources.filesystem import exists
+from tallyhouse.sources.filesystem import exists, read_note, write_note
 from tallyhouse.sources.tables import Table
 
 FULL_LOAD_BATCH = "full"
+STATE_NOTE = "_full_load"
+UNFINISHED = "unfinished"
 
 # What is summed, besides the row count, to tell whether two copies of a table agree.
 CONTROL_SUMS = {
@@ -60,7 +63,9 @@ class Warehouse:
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "Warehouse":
-        """An existing warehouse, with the key type that its dimensions were stored with."""
+        """A complete warehouse, with the key type that its dimensions were stored with."""
+        if read_note(spark, f"{root}/{STATE_NOTE}") == UNFINISHED:
+            raise TallyhouseError(f"the last full load into {root} stopped; run it again first")
         for path in (f"{root}/{dimension.table}" for dimension in DIMENSIONS):
             if exists(spark, path):
                 return cls(spark, root, dict(spark.read.parquet(path).dtypes)["id"])
@@ -78,6 +83,18 @@ class Warehouse:
         """The 13 answers of every stored fact."""
         return self.dimensions().as_persons(self.fact.read()).select(*ANSWERS)
 
+    @contextmanager
+    def full_load(self) -> Iterator[None]:
+        """Mark the warehouse as unfinished until the block succeeds.
+
+        Halfway through a full load, old facts point at new dimensions. The mark keeps other jobs
+        from building on that.
+        """
+        note = f"{self.root}/{STATE_NOTE}"
+        write_note(self.spark, note, UNFINISHED)
+        yield
+        write_note(self.spark, note, "complete")
+
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace the named tables side by side. The fact table loses all its earlier batches."""
 

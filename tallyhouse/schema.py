@@ -101,6 +101,9 @@ STAGED: Schema = {
 
 CONTROL_TOTALS: Schema = {"margin": "string", "category": "string", "population": "bigint"}
 
+# The fact table stores ages in 32 bits.
+AGE_LIMIT = 2**31
+
 FACT_ANSWERS: Schema = {
     "income": "double",
     "hrs_work": "double",

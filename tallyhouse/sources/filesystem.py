@@ -1,4 +1,6 @@
-"""Questions about paths, answered by the Hadoop file system that Spark itself reads through."""
+"""Paths and small files, through the Hadoop file system that Spark itself uses."""
+
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -39,6 +41,27 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     filesystem.mkdirs(location)
 
 
+def lies_in(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether ``path`` is ``folder`` or lies below it."""
+    return f"{qualified(spark, path)}/".startswith(f"{qualified(spark, folder)}/")
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Make one line of ASCII text the content of the file at ``path``."""
+    filesystem, location = locate(spark, path)
+    with closing(filesystem.create(location, True)) as output:
+        output.writeBytes(f"{text}\n")
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The line that :func:`write_note` left at ``path``, if any."""
+    filesystem, location = locate(spark, path)
+    if not filesystem.exists(location):
+        return None
+    with closing(filesystem.open(location)) as note:
+        return note.readLine()
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path as it names it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

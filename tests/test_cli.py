@@ -13,6 +13,8 @@ def test_from_files_to_catalog_and_database(spark, tmp_path, capsys):
     assert main(["marts", *root]) == 1
     assert main(["load", "--source", source, *root]) == 0
     assert "rows_remaining=1, bad_rows=1" in capsys.readouterr().out
+    assert main(["load", "--source", f"{root[1]}/landing", *root]) == 1
+    assert main(["refresh", "--staged", f"{root[1]}/persons", *root]) == 1
     assert main(["append", "--staged", str(tmp_path / "batch"), *root]) == 0
     assert main(["marts", *root]) == 0
     assert main(["register", "--database", "population", *root]) == 0

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import BadRowsError, ConstraintError, LoadStopped
+from tallyhouse.errors import BadRowsError, ConstraintError, LoadStopped, TallyhouseError
 from tallyhouse.plain_sql import plain_sql
 from tallyhouse.plans import queries
 from tallyhouse.plans.cleaning import clean, validate
@@ -16,7 +16,8 @@ from tallyhouse.plans.marts import MARTS
 from tallyhouse.plans.persons import deduplicate
 from tallyhouse.plans.staging import stage_whole_deliveries
 from tallyhouse.plans.star import Dimensions, build_dimensions, build_facts
-from tallyhouse.schema import ANSWERS, SEGMENT
+from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.schema import ANSWERS, SEGMENT, conform
 from tallyhouse.sources.workspace import materialize
 from tests.support import (
     NOON,
@@ -129,7 +130,10 @@ def test_a_stopped_load_is_finished_by_running_it_again(loaded, source, tmp_path
     assert "failed at step 'facts'" in caplog.text
     assert load.warehouse.read("dim_race").count() == 3
     assert load.warehouse.fact.read().count() == 0
+    with pytest.raises(TallyhouseError, match="run it again"):
+        Warehouse.open(load.spark, load.warehouse.root)
     load.from_deliveries(source)
+    Warehouse.open(load.spark, load.warehouse.root)
     assert_same_rows(load.warehouse.summary(), loaded.warehouse.summary())
     assert bag(load.warehouse.persons()) == bag(loaded.warehouse.persons())
 
@@ -196,10 +200,16 @@ def test_a_repeated_label_fails_the_facts(spark):
         build_facts(persons, doubled)
 
 
-def test_an_age_beyond_32_bits_fails_the_load(spark, tmp_path, settings):
+def test_an_age_beyond_32_bits_fails_before_the_warehouse_changes(spark, tmp_path):
+    with pytest.raises(ConstraintError, match="age beyond 32 bits"):
+        Load(spark, str(tmp_path)).from_staged(staged_table(spark, {"age": 2**31}))
+    assert not (tmp_path / "warehouse").exists()
+
+
+def test_declared_types_never_wrap_around(spark, settings):
     settings({"spark.sql.ansi.enabled": "false"})
     with pytest.raises(Exception, match="CAST_OVERFLOW"):
-        Load(spark, str(tmp_path)).from_staged(staged_table(spark, {"age": 2**31}))
+        conform(staged_table(spark, {"age": 2**31}), {"age": "int"}).collect()
 
 
 def test_exported_files_are_in_order_by_name(spark, tmp_path, as_if_huge):

@@ -140,11 +140,14 @@ def test_row_numbers_are_gapless_and_stable(skewed, either_size, settings):
     assert bag(with_row_numbers(stored, "n", first=10)) == numbered
 
 
-def test_sorted_numbering_follows_the_order(skewed, either_size):
+def test_sorted_numbering_follows_the_order_even_if_the_cache_is_lost(spark, skewed, either_size):
     order = [F.desc_nulls_last("value"), F.col("id")]
     expected = skewed.withColumn("n", F.row_number().over(Window.orderBy(*order)))
     with sorted_and_numbered(skewed, order, "n") as numbered:
         assert bag(numbered) == bag(expected)
+        for lost in spark.sparkContext._jsc.getPersistentRDDs().values():
+            lost.unpersist(True)
+        assert bag(numbered.select("*")) == bag(expected)
 
 
 def test_key_checks_find_null_and_repeated_ids(spark):
