@@ -12,8 +12,7 @@ from tallyhouse.named_queries import named_queries
 from tallyhouse.plans.append import append_staged
 from tallyhouse.plans.corrections import merge_corrections
 from tallyhouse.plans.database import load_star, publish_reporting_tables
-from tallyhouse.plans.landing import RECORDS_PER_FILE
-from tallyhouse.plans.load import Load
+from tallyhouse.plans.load import RECORDS_PER_FILE, Load
 from tallyhouse.plans.reporting import reporting_tables
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.session import build_session

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.schema import FORM_ORDER
-from tallyhouse.sources.csv_records import parse_texts
+from tallyhouse.sources.csv_records import cut_texts, fields_of
 
 
 def audit_layouts(files: DataFrame) -> DataFrame:
@@ -20,14 +20,16 @@ def audit_layouts(files: DataFrame) -> DataFrame:
         .when(F.sort_array(header) == F.sort_array(form), "reordered")
         .otherwise("different")
     )
-    return parse_texts(texts).select(
+    surplus = F.transform("body", lambda record: F.size(fields_of(record)) - F.size(header))
+    shapes = cut_texts(texts).withColumn("surplus", surplus)
+    return shapes.select(
         path,
         status.alias("status"),
         _listed(F.array_except(form, header)).alias("missing_columns"),
         _listed(F.array_except(header, form)).alias("extra_columns"),
-        F.expr("bigint(size(body))").alias("records"),
-        F.expr("bigint(size(filter(body, r -> size(r) < size(header))))").alias("short_records"),
-        F.expr("bigint(size(filter(body, r -> size(r) > size(header))))").alias("long_records"),
+        F.expr("bigint(size(surplus))").alias("records"),
+        F.expr("bigint(size(filter(surplus, fields -> fields < 0)))").alias("short_records"),
+        F.expr("bigint(size(filter(surplus, fields -> fields > 0)))").alias("long_records"),
     )
 
 

@@ -31,7 +31,7 @@ def test_parsing_and_cleaning_take_one_pass_without_python(data):
     good, _ = validate(records_of_texts(data.source_files(), FORM_ORDER))
     plan = plan_of(clean(good))
     assert shuffles(plan) == 0
-    assert plan.count("regexp_extract_all(file_text") == 1
+    assert plan.count("regexp_extract_all(file_text") == plan.count("split(line") == 1
     assert "Python" not in plan
 
 
