@@ -70,28 +70,14 @@ def link_persons(
         ],
     )
     weights = materialize(_value_weights(staged.drop("row_id").unionByName(stored.drop("id"))))
-    stored_rows = stored.count()
-
-    def where_evidence(rows: DataFrame) -> DataFrame:
-        """Agreement that chance is expected to give anyway is no evidence of anything."""
-        chance = stored_rows * F.pow(0.5, "match_weight")
-        return rows.withColumn("chance", chance).where("chance < 1")
-
-    telling = materialize(where_evidence(_with_weights(staged, weights)))
-    remaining = F.expr("match_weight - coalesce(get(bits, blanked), 0)")
-    variants = where_evidence(
-        blanked_variants(telling, ANSWERS, with_whole=True).withColumn("match_weight", remaining)
-    )
+    variants = _telling_variants(_with_weights(staged, weights), stored.count())
     partners = blanked_variants(stored, ANSWERS, with_whole=True)
     candidates = materialize(_closest(matching_variants(variants, partners, ANSWERS, "id")))
 
     rates = _learn_rates(variants, candidates)
     log.info("%.2f%% of the staged persons seem to be stored already", 100 * rates[:, 0].sum())
-    per_answer = weights.groupBy("place").agg(F.expr("sum(bits * count) / sum(count)"))
-    mean_bits = dict(per_answer.collect())
-    model = [(answer, mean_bits.get(at), *rates[at]) for at, answer in enumerate(EDITED_ANSWERS)]
     links = _likeliest(candidates, rates).where(F.col("probability") > min_probability)
-    return Linkage(links, local_table(spark, model, MODEL_SCHEMA))
+    return Linkage(links, _model_table(weights, rates))
 
 
 def _with_value_keys(persons: DataFrame) -> DataFrame:
@@ -131,6 +117,21 @@ def _with_weights(persons: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
+def _telling_variants(weighted: DataFrame, stored_rows: int) -> DataFrame:
+    """Each person whole and with each answer blanked, with the candidates expected by ``chance``.
+
+    Where chance alone gives a candidate, finding one is no evidence, so those are not looked for.
+    """
+
+    def where_telling(rows: DataFrame) -> DataFrame:
+        chance = stored_rows * F.pow(0.5, "match_weight")
+        return rows.withColumn("chance", chance).where("chance < 1")
+
+    variants = blanked_variants(materialize(where_telling(weighted)), ANSWERS, with_whole=True)
+    remaining = F.expr("match_weight - coalesce(get(bits, blanked), 0)")
+    return where_telling(variants.withColumn("match_weight", remaining))
+
+
 def _closest(matches: DataFrame) -> DataFrame:
     """Drop the edited candidates of persons who have an unchanged one; at most 14 rows each."""
     own = F.struct("blanked", "partner", "partners", "match_weight", "chance")
@@ -190,3 +191,10 @@ def _likeliest(candidates: DataFrame, rates: np.ndarray) -> DataFrame:
         best["match_weight"].alias("match_weight"),
         (best["odds"] / (1 + F.sum(odds * F.col("partners")))).alias("probability"),
     )
+
+
+def _model_table(weights: DataFrame, rates: np.ndarray) -> DataFrame:
+    per_answer = weights.groupBy("place").agg(F.expr("sum(bits * count) / sum(count)"))
+    mean_bits = dict(per_answer.collect())
+    rows = [(answer, mean_bits.get(at), *rates[at]) for at, answer in enumerate(EDITED_ANSWERS)]
+    return local_table(weights.sparkSession, rows, MODEL_SCHEMA)

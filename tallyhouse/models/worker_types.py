@@ -2,14 +2,14 @@
 
 The search starts from the usual fixed segments, three age bands by below or above typical income,
 and every step can only improve on them. Most steps run on a grid summary of bounded size, so that
-only two or three passes over all commuters remain. Nothing is random.
+only a few passes over all commuters remain. Nothing is random.
 """
 
 import logging
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.tables import Table
@@ -25,8 +25,10 @@ FIXED_SEGMENT = "2 * (int(age >= 35) + int(age >= 50)) + int(axis_1 > 0)"
 # Half a standard deviation per step, out to three: at most 13**4 cells per fixed segment.
 GRID_STEPS_PER_UNIT = 2
 GRID_REACH = 6
+# The search ends once a step would move no more than this share of the commuters.
 SETTLED_SHARE = 0.01
 MAX_STEPS = 200
+# A squared distance below this is rounding.
 SAME_POINT = 1e-20
 
 MODEL_SCHEMA = {
@@ -49,7 +51,7 @@ class WorkerTypes:
     def assign(self, commuters: DataFrame) -> DataFrame:
         """Add each commuter's ``cluster_id`` and ``distance`` from that cluster's mean."""
         points = _standardize(commuters, self.offset, self.scale)
-        squares = F.expr(f"array({', '.join(map(_squared_distance, self.means))})")
+        squares = _squared_distances(self.means)
         assigned = points.withColumn("cluster_id", _nearest(self.centers))
         return assigned.withColumn("distance", F.sqrt(squares[F.col("cluster_id")])).drop(*AXES)
 
@@ -67,66 +69,92 @@ class WorkerTypes:
 
 def find_worker_types(commuters: DataFrame) -> WorkerTypes:
     """Fit the six types. ``commuters`` is read several times, so it should be stored."""
-    moments = (f"array(avg({value}), stddev_pop({value}))" for value in COORDINATES)
-    offset, spread = np.nan_to_num(np.array(commuters.selectExpr(*moments).first(), float)).T
-    scale = np.divide(1, spread, out=np.zeros_like(spread), where=spread > 0)
-    offset, scale = _steady(offset), _steady(scale)
+    offset, scale = _scaling(commuters)
     points = _standardize(commuters, offset, scale)
     return WorkerTypes(offset, scale, *_settle(points, _rough_centers(points)))
 
 
+def _scaling(commuters: DataFrame) -> np.ndarray:
+    """Each coordinate's mean, and the factor that gives it variance 1; 0 for a constant one."""
+    pairs = (
+        f"array(nvl(avg({x}), 0), IF(min({x}) < max({x}), 1 / stddev_pop({x}), 0))"
+        for x in COORDINATES
+    )
+    return _steady(np.array(commuters.selectExpr(*pairs).first()).T)
+
+
 def _rough_centers(points: DataFrame) -> np.ndarray:
     """Lloyd's algorithm on the grid cells' means, weighted by their sizes."""
     steps = (f"floor({axis} * {GRID_STEPS_PER_UNIT})" for axis in AXES)
     grid = [F.expr(f"greatest(least({step}, {GRID_REACH}), -{GRID_REACH})") for step in steps]
-    cells = np.array(sorted(_sums(points, F.expr(FIXED_SEGMENT), *grid)), float)
-    centers = np.zeros((CLUSTERS, len(AXES)))
-    if not len(cells):
-        return centers
-    cluster, sums = cells[:, 0].astype(int), cells[:, -len(AXES) - 1 :]
-    places = sums[:, 1:] / sums[:, :1]
+    cells = _Groups.of(points, F.expr(FIXED_SEGMENT), *grid)
+    places = cells.sums / cells.sizes[:, None]
+    cluster, centers = cells.keys[:, 0], np.zeros((CLUSTERS, len(AXES)))
     for _ in range(MAX_STEPS):
-        centers = _means(cluster, sums, centers)
-        previous, cluster = cluster, ((places[:, None] - centers) ** 2).sum(axis=2).argmin(axis=1)
-        if (previous == cluster).all():
+        centers = cells.means(cluster, if_empty=centers)
+        nearest = ((places[:, None] - centers) ** 2).sum(axis=2).argmin(axis=1)
+        if (nearest == cluster).all():
             break
+        cluster = nearest
     return centers
 
 
 def _settle(points: DataFrame, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lloyd's algorithm on all points, until hardly any is nearer to another cluster's mean."""
-    previous = None
+    """Lloyd's algorithm on all points, until hardly any is nearer to another cluster's mean.
+
+    One pass both counts the points that the means would move and sums up the next means.
+    """
+    centers, means = _fill_empty_clusters(points, centers)
     for _ in range(MAX_STEPS):
-        before = F.lit(-1) if previous is None else _nearest(previous)
-        moves = np.array(sorted(_sums(points, before.alias("before"), _nearest(centers))), float)
-        if not len(moves):
-            return centers, centers
-        cluster, sums = moves[:, 1].astype(int), moves[:, 2:]
-        if sums[moves[:, 0] != cluster, 0].sum() <= SETTLED_SHARE * sums[:, 0].sum():
-            return previous, centers
-        previous, centers = centers, _means(cluster, sums, centers)
-        settled = previous, centers.copy()
-        empty = np.setdiff1d(range(CLUSTERS), cluster)
-        if len(empty) and (outlier := _farthest_point(points, centers[np.unique(cluster)])):
-            centers[empty[0]], previous = outlier, None
-    log.warning("worker types did not settle in %d steps", MAX_STEPS)
-    return settled
-
-
-def _farthest_point(points: DataFrame, centers: np.ndarray) -> tuple | None:
-    gap = F.expr(f"array_min(array({', '.join(map(_squared_distance, centers))}))")
+        moves = _Groups.of(points, _nearest(centers), _nearest(means))
+        before, after = moves.keys.T
+        if moves.sizes[before != after].sum() <= SETTLED_SHARE * moves.sizes.sum():
+            break
+        if set(before) <= set(after):
+            centers, means = means, moves.means(after, if_empty=means)
+        else:
+            centers, means = _fill_empty_clusters(points, means)
+    else:
+        log.warning("worker types did not settle in %d steps", MAX_STEPS)
+    return centers, means
+
+
+def _fill_empty_clusters(points: DataFrame, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Move unused centers to the points that are worst off; return the centers and their means."""
+    centers = centers.copy()
+    while True:
+        groups = _Groups.of(points, _nearest(centers))
+        used = groups.keys[:, 0]
+        outlier = _farthest_point(points, centers) if len(used) < CLUSTERS else None
+        if outlier is None:
+            return centers, groups.means(used, if_empty=centers)
+        centers[min(set(range(CLUSTERS)) - set(used))] = outlier
+
+
+def _farthest_point(points: DataFrame, centers: np.ndarray) -> Row | None:
+    gap = F.array_min(_squared_distances(centers))
     return points.where(gap > SAME_POINT).orderBy(gap.desc(), *AXES).select(*AXES).first()
 
 
-def _sums(points: DataFrame, *keys: Column) -> list:
-    """Per key, the number of points and their sum along each axis."""
-    return points.groupBy(*keys).agg(F.count("*"), *(F.sum(axis) for axis in AXES)).collect()
+@dataclass(frozen=True)
+class _Groups:
+    """Points summed up by whole-number keys, one row of each array per group."""
+
+    keys: np.ndarray
+    sizes: np.ndarray
+    sums: np.ndarray
 
+    @classmethod
+    def of(cls, points: DataFrame, *keys: Column) -> "_Groups":
+        rows = points.groupBy(*keys).agg(F.count("*"), *map(F.sum, AXES)).collect()
+        table = np.array(sorted(rows), float).reshape(-1, len(keys) + 1 + len(AXES))
+        return cls(table[:, : len(keys)].astype(int), table[:, len(keys)], table[:, -len(AXES) :])
 
-def _means(cluster: np.ndarray, sums: np.ndarray, if_empty: np.ndarray) -> np.ndarray:
-    totals = np.stack([np.bincount(cluster, column, CLUSTERS) for column in sums.T], axis=1)
-    sizes = totals[:, :1]
-    return _steady(np.divide(totals[:, 1:], sizes, out=if_empty.copy(), where=sizes > 0))
+    def means(self, cluster: np.ndarray, if_empty: np.ndarray) -> np.ndarray:
+        """The mean point of each cluster, given each group's cluster."""
+        member = np.eye(CLUSTERS)[cluster].T
+        sizes = (member @ self.sizes)[:, None]
+        return _steady(np.divide(member @ self.sums, sizes, out=if_empty.copy(), where=sizes > 0))
 
 
 def _steady(values: np.ndarray) -> np.ndarray:
@@ -143,10 +171,14 @@ def _standardize(commuters: DataFrame, offset: np.ndarray, scale: np.ndarray) ->
     )
 
 
-def _squared_distance(center: np.ndarray) -> str:
-    return " + ".join(f"({axis} - {x}D) * ({axis} - {x}D)" for axis, x in zip(AXES, center))
+def _squared_distances(centers: np.ndarray) -> Column:
+    sums = (
+        " + ".join(f"({axis} - {x}D) * ({axis} - {x}D)" for axis, x in zip(AXES, center))
+        for center in centers
+    )
+    return F.expr(f"array({', '.join(sums)})")
 
 
 def _nearest(centers: np.ndarray) -> Column:
-    squares = f"array({', '.join(map(_squared_distance, centers))})"
-    return F.expr(f"int(array_position({squares}, array_min({squares}))) - 1")
+    squares = _squared_distances(centers)
+    return F.array_position(squares, F.array_min(squares)).cast("int") - 1

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.rows import fingerprint
 from tallyhouse.operators.frequent import SLOTS, crowded_slots, slot
 from tallyhouse.session import shuffle_width
 
@@ -48,6 +49,19 @@ def lookup(
     return _join(salted_rows, salted_table, [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 
+def possible_matches(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A part of ``history`` that includes every row whose ``keys`` occur in ``batch``.
+
+    If the batch's hashes are measured to be few, they filter the history where it is read, and a
+    following comparison shuffles little more than the batch. Otherwise all rows are returned.
+    The keys must have the same types on both sides.
+    """
+    hashes = batch.select(fingerprint(keys).alias("_hash"))
+    if not fits_broadcast(hashes):
+        return history
+    return history.join(F.broadcast(hashes.distinct()), fingerprint(keys) == F.col("_hash"), "semi")
+
+
 def _bytes_held(table: DataFrame) -> Column:
     fixed = ROW_OVERHEAD_BYTES + 8 * len(table.columns)
     texts = [f"nvl(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind == "string"]

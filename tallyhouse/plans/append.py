@@ -12,10 +12,11 @@ from tallyhouse.functions.person import is_employed
 from tallyhouse.functions.rows import fingerprint
 from tallyhouse.operators.bags import split_rows, unseen_rows
 from tallyhouse.operators.constraints import crowded_id_ranges, enforce
+from tallyhouse.operators.lookup import possible_matches
 from tallyhouse.plans.persons import unify_missing
 from tallyhouse.plans.star import build_facts
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.schema import ANSWERS, DIMENSIONS
+from tallyhouse.schema import ANSWERS, DIMENSIONS, PERSON, conform
 from tallyhouse.session import run_together
 from tallyhouse.sources.workspace import discarding_steps, materialize
 
@@ -79,22 +80,27 @@ def append_staged(
     if warehouse.fact.has_partition(batch):
         log.info("batch %s is already in the warehouse", batch)
         return 0
-    employed, others = split_rows(unify_missing(staged).select(*ANSWERS), is_employed())
-    facts = warehouse.fact.read()
-    held = warehouse.dimensions().employed(facts)
+    repeated_ids = crowded_id_ranges(warehouse.fact.read(), "id")
     with discarding_steps(warehouse.spark):
         persons, used, _ = run_together(
             warehouse.spark,
             [
-                lambda: materialize(unseen_rows(employed, held, ANSWERS).unionByName(others)),
+                lambda: materialize(_new_persons(warehouse, staged)),
                 lambda: ids_in_use(warehouse),
-                lambda: enforce({"null or repeated stored id": crowded_id_ranges(facts, "id")}),
+                lambda: enforce({"null or repeated stored id": repeated_ids}),
             ],
         )
         append_persons(warehouse, persons, batch, used, now)
         return persons.count()
 
 
+def _new_persons(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+    employed, others = split_rows(conform(unify_missing(staged), PERSON), is_employed())
+    held = warehouse.dimensions().employed(warehouse.fact.read())
+    unseen = unseen_rows(employed, possible_matches(held, employed, ANSWERS), ANSWERS)
+    return unseen.unionByName(others)
+
+
 def _content_name(staged: DataFrame) -> str:
     """A name that depends on all rows but not on their order."""
     hashes = fingerprint(sorted(staged.columns)).cast("decimal(20,0)")

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import month_of
 from tallyhouse.functions.numeric import round_half_up
-from tallyhouse.functions.person import age_group, is_paid_worker
+from tallyhouse.functions.person import PAID_WORKER, age_group
 from tallyhouse.operators.bags import unseen_rows
-from tallyhouse.plans.persons import unify_missing
-from tallyhouse.schema import ANSWERS, PERSON, SEGMENT, SEGMENT_KEYS
+from tallyhouse.operators.lookup import possible_matches
+from tallyhouse.plans.persons import employed_rows
+from tallyhouse.schema import ANSWERS, PERSON, SEGMENT, SEGMENT_KEYS, conform
 from tallyhouse.session import run_together
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.workspace import local_table
@@ -45,7 +46,7 @@ class IncomeHistory:
         Months that are already stored are skipped. Several new months are caught up in one pass,
         with the same result as adding them one by one.
         """
-        rows = unify_missing(staged).withColumn("batch_month", month_of(F.col("processed_at")))
+        rows = staged.withColumn("batch_month", month_of(F.col("processed_at")))
         done, offered = run_together(
             self.spark, [lambda: _months(self.months.read()), lambda: _months(rows)]
         )
@@ -56,8 +57,10 @@ class IncomeHistory:
             raise ValueError(f"cannot add {new[0]:%Y-%m} after {done[-1]:%Y-%m}")
 
         month = F.col("batch_month")
-        arrivals = rows.where(is_paid_worker() & month.isin(new))
-        known = self.workers.read_with_partition().where(month.isin(done))
+        paid = employed_rows(rows.where(month.isin(new)), PAID_WORKER)
+        arrivals = conform(paid, PERSON | BY_MONTH)
+        earlier = self.workers.read_with_partition().where(month.isin(done))
+        known = possible_matches(earlier, arrivals, ANSWERS) if done else earlier
         self.workers.replace_partitions(unseen_rows(arrivals, known, ANSWERS, ["batch_month"]))
 
         first_seen = self.workers.read_with_partition().where(month.isin(new))

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 from tallyhouse.cli import main
 from tallyhouse.named_queries import named_queries
 from tallyhouse.sources.jdbc import embedded_database
@@ -31,3 +33,9 @@ def test_queries_are_listed_and_run_by_name(spark, small_data, tmp_path, capsys)
     output = str(tmp_path / "audit")
     assert main(["query", "dedup_audit", "--data", small_data, "--output", output]) == 0
     assert spark.read.parquet(output).count() == 1
+
+
+def test_the_catalogue_describes_every_query():
+    lines = (Path(__file__).parents[1] / "docs" / "queries.md").read_text().splitlines()
+    described = [line for line in lines if line.startswith("- ")]
+    assert described == [f"- `{name}`: {query.__doc__}" for name, query in named_queries().items()]

@@ -130,7 +130,7 @@ def test_worker_types_are_settled_and_beat_fixed_segments(spark, data):
 @pytest.mark.parametrize("distinct", [2, 6])
 def test_few_distinct_workers_each_get_their_own_type(spark, tmp_path, distinct):
     incomes = [1.0, 1e6, 1.001e6, 1.002e6, 1.003e6, 1.004e6][:distinct] * 3
-    rows = staged_table(spark, *({"income": income} for income in incomes))
+    rows = staged_table(spark, *({"income": income} for income in incomes)).repartition(7)
     find_worker_types(rows).save(spark, str(tmp_path))
     assigned = WorkerTypes.load(spark, str(tmp_path)).assign(rows)
     assert list(bag(assigned, "cluster_id").values()) == [3] * distinct

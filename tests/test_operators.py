@@ -20,7 +20,7 @@ from tallyhouse.operators.distribution import (
     with_percent_rank,
 )
 from tallyhouse.operators.frequent import frequent_keys
-from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.lookup import lookup, possible_matches
 from tallyhouse.operators.near_matches import one_edit_links
 from tallyhouse.operators.numbering import sorted_and_numbered, with_row_numbers
 from tallyhouse.operators.periods import split_by_time
@@ -93,6 +93,15 @@ def test_lookup_spreads_identical_rows_when_it_cannot_broadcast(spark, as_if_hug
     assert max(sizes) < 3000
 
 
+def test_only_a_small_batch_narrows_the_history(spark, skewed, request):
+    batch = local_table(spark, [(0, None, 40.0), (0, None, 40.0), (0, "z", None)], ROWS)
+    keys = ["key", "value"]
+    matching = skewed.where("key IS NULL AND value = 40")
+    assert bag(possible_matches(skewed, batch, keys)) == bag(matching)
+    request.getfixturevalue("as_if_huge")
+    assert possible_matches(skewed, batch, keys) is skewed
+
+
 def test_running_aggregates_equal_a_window(skewed, either_size):
     value = F.col("value")
     before = {"sum": running.total(value), "top": running.largest(value)}
