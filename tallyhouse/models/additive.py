@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.tables import Table
-from tallyhouse.sources.workspace import cached, local_table
+from tallyhouse.sources.workspace import local_table, materialize
 
 EFFECTS_SCHEMA = {"term": "string", "level": "string", "effect": "double"}
 INTERCEPT = ("intercept", None)
@@ -78,23 +78,24 @@ def fit(rows: DataFrame, design: Design, outcome: Column, logistic: bool = False
     Rows with equal inputs are first merged into one weighted row. The fit is the same, but its
     iterations run on far fewer rows.
     """
-    merged = rows.groupBy(*design.terms()).agg(
-        F.count("*").alias("weight"), F.avg(outcome.cast("double")).alias("label")
-    )
-    with cached(merged) as cells:
-        count = cells.agg(F.sum("weight")).first()[0]
-        if not count:
-            return Effects({})
-        levels = _common_levels(cells, design, count)
-        indicators = [F.col(factor).eqNullSafe(level).cast("double") for factor, level in levels]
-        features = array_to_vector(F.array(*design.numbers, *indicators))
-        settings = {"weightCol": "weight", "regParam": PENALTY_ROWS / count}
-        learner = (
-            GeneralizedLinearRegression(family="binomial", tol=1e-4, **settings)
-            if logistic
-            else LinearRegression(solver="normal", standardization=False, **settings)
+    cells = materialize(
+        rows.groupBy(*design.terms()).agg(
+            F.count("*").alias("weight"), F.avg(outcome.cast("double")).alias("label")
         )
-        model = learner.fit(cells.select("weight", "label", features.alias("features")))
+    )
+    count = cells.agg(F.sum("weight")).first()[0]
+    if not count:
+        return Effects({})
+    levels = _common_levels(cells, design, count)
+    indicators = [F.col(factor).eqNullSafe(level).cast("double") for factor, level in levels]
+    features = array_to_vector(F.array(*design.numbers, *indicators))
+    settings = {"weightCol": "weight", "regParam": PENALTY_ROWS / count}
+    learner = (
+        GeneralizedLinearRegression(family="binomial", tol=1e-4, **settings)
+        if logistic
+        else LinearRegression(solver="normal", standardization=False, **settings)
+    )
+    model = learner.fit(cells.select("weight", "label", features.alias("features")))
     terms = [INTERCEPT, *((name, None) for name in design.numbers), *levels]
     effects = (round(float(x), EFFECT_DECIMALS) for x in (model.intercept, *model.coefficients))
     return Effects(dict(zip(terms, effects)))

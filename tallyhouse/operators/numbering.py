@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numeric import number_array
 from tallyhouse.operators.lookup import BROADCAST_BYTES, ROW_OVERHEAD_BYTES, lookup
-from tallyhouse.session import shuffle_width
+from tallyhouse.session import default_settings, shuffle_width
 from tallyhouse.sources.workspace import cached, local_table
 
 # The low bits of Spark's increasing id are the row's position in its partition.
 POSITION_BITS = 33
 # Spark numbers its files with five digits, so more of them would not sort by name.
 MAX_ORDERED_FILES = 100_000
+MERGE_SMALL_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def with_row_numbers(stored: DataFrame, name: str, first: int = 1) -> DataFrame:
@@ -49,10 +50,14 @@ def sorted_and_numbered(
     ``order`` must end in a unique column. That spreads equal values over tasks and makes a lost
     partition come back the same.
     """
-    parts = min(shuffle_width(rows.sparkSession), MAX_ORDERED_FILES)
-    with cached(rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)) as ordered:
+    spark = rows.sparkSession
+    if shuffle_width(spark) <= MAX_ORDERED_FILES:
+        ordered = rows.orderBy(*order)
+    else:
+        ordered = rows.repartitionByRange(MAX_ORDERED_FILES, *order).sortWithinPartitions(*order)
+    with default_settings(spark, MERGE_SMALL_PARTITIONS), cached(ordered):
         offsets = _offsets(ordered, F.spark_partition_id(), 1)
-        starts = [offsets.get(part, 0) for part in range(parts)]
+        starts = [offsets.get(part, 0) for part in range(max(offsets, default=0) + 1)]
         start = number_array(starts, "bigint")[F.spark_partition_id()]
         position = F.monotonically_increasing_id() % (1 << POSITION_BITS)
         yield ordered.withColumn(name, start + position)

@@ -41,10 +41,9 @@ def ids_in_use(warehouse: Warehouse) -> IdsInUse:
 
 def upsert_labels(warehouse: Warehouse, rows: DataFrame) -> None:
     """Add the labels of ``rows`` that the stored dimensions lack. Repeating it adds nothing."""
-    stored = warehouse.dimensions()
     with discarding_steps(warehouse.spark):
-        additions = stored.additions(rows)
-        enforce(stored.extended(additions).violations())
+        dimensions, additions = warehouse.dimensions().grow(rows)
+        enforce(dimensions.violations())
         warehouse.extend_dimensions(additions)
 
 
@@ -59,9 +58,8 @@ def append_persons(
 
     New labels are stored first, so no stored fact ever points at a missing dimension row.
     """
-    stored = warehouse.dimensions()
-    additions = stored.additions(stored_persons, used.dimensions)
-    facts = build_facts(stored_persons, stored.extended(additions), used.fact + 1, now)
+    dimensions, additions = warehouse.dimensions().grow(stored_persons, used.dimensions)
+    facts = build_facts(stored_persons, dimensions, used.fact + 1, now)
     warehouse.extend_dimensions(additions)
     warehouse.fact.replace_partitions(facts.withColumn("batch", F.lit(batch)))
 

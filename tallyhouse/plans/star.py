@@ -38,7 +38,7 @@ class Dimensions:
                 for dimension in DIMENSIONS
             }
         )
-        dimensions.entries = entries
+        dimensions.entries = entries.select(*LABEL_KEY, "id")
         return dimensions
 
     def by_name(self) -> dict[str, DataFrame]:
@@ -113,21 +113,21 @@ class Dimensions:
         repeated = duplicate_keys(keys, "key", within=["dim_table", "column"])
         return {"null or repeated dimension id or label": repeated}
 
-    def additions(self, rows: DataFrame, taken: Mapping[str, int] | None = None) -> "Dimensions":
-        """The labels of ``rows`` that are new, under the ids after each dimension's largest.
+    def grow(
+        self, rows: DataFrame, taken: Mapping[str, int] | None = None
+    ) -> tuple["Dimensions", "Dimensions"]:
+        """These dimensions with the new labels of ``rows`` added, and the additions alone.
 
-        ``taken`` gives, by table name, a further id that new ones must exceed.
+        New labels get the ids after their dimension's largest. ``taken`` gives, by table name, a
+        further id that they must exceed.
         """
         last_ids = dict(self.entries.groupBy("dim_table").agg(F.max("id")).collect())
         for table, last in (taken or {}).items():
             last_ids[table] = max(last, last_ids.get(table, last))
-        return _numbered(unseen_rows(_label_rows(rows), self.entries, LABEL_KEY), last_ids)
-
-    def extended(self, additions: "Dimensions") -> "Dimensions":
-        """These dimensions with the rows of ``additions`` added."""
-        return Dimensions(
-            {dim: table.unionByName(additions.tables[dim]) for dim, table in self.tables.items()}
-        )
+        added = _numbered(unseen_rows(_label_rows(rows), self.entries, LABEL_KEY), last_ids)
+        marked = union_all([self.entries, added.withColumn("added", F.lit(True))])
+        both = materialize(marked.hint("rebalance"))
+        return self.from_entries(both), self.from_entries(both.where("added"))
 
     def _join(self, rows: DataFrame, table: DataFrame, dimension: Dimension, on: str) -> DataFrame:
         named = table.withColumnsRenamed({"id": dimension.key, dimension.text: dimension.answer})
@@ -142,7 +142,7 @@ def distinct_labels(rows: DataFrame) -> DataFrame:
 
 def build_dimensions(rows: DataFrame) -> Dimensions:
     """Fresh dimensions for the labels of ``rows``, each numbered from 1 in label order."""
-    return _numbered(distinct_labels(rows), {})
+    return Dimensions.from_entries(materialize(_numbered(distinct_labels(rows), {})))
 
 
 def build_facts(
@@ -182,13 +182,13 @@ def _label_rows(rows: DataFrame) -> DataFrame:
     return rows.unpivot([], columns, *LABEL_KEY).where(F.col("label").isNotNull())
 
 
-def _numbered(labels: DataFrame, last_ids: Mapping[str, int]) -> Dimensions:
+def _numbered(labels: DataFrame, last_ids: Mapping[str, int]) -> DataFrame:
     first_ids = F.create_map(
         *(F.lit(x) for dim in DIMENSIONS for x in (dim.table, last_ids.get(dim.table, 0) + 1))
     )
     counted = running(labels, ["dim_table"], ["label"], {"earlier": total(F.lit(1))})
     ids = first_ids[F.col("dim_table")] + F.col("earlier")
-    return Dimensions.from_entries(materialize(counted.select(*LABEL_KEY, ids.alias("id"))))
+    return counted.select(*LABEL_KEY, ids.alias("id"))
 
 
 def _per_key(

@@ -12,10 +12,10 @@ from tallyhouse.sources.filesystem import exists
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
-def write_parquet(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``rows`` and return it as read back."""
+def write_parquet(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
+    """Replace the table at ``path`` with ``rows`` and read it back, in ``reader`` if given."""
     rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 def read_stream(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:

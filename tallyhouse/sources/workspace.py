@@ -42,11 +42,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tallyhouse/{application}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into shared Parquet files and continue from those, lineage cut."""
     folder = new_folder(rows.sparkSession, "step")
     _steps_made.get([]).append(folder)
-    return write_parquet(rows, folder)
+    return write_parquet(rows, folder, reader)
 
 
 @contextmanager

@@ -33,7 +33,8 @@ class StarStream:
 
     def _append(self, persons: DataFrame, batch: int) -> None:
         # Even a batch that is already stored has to be computed, or its state would not be saved.
-        stored = materialize(persons)
+        # The rest runs in the warehouse's session, where adaptive execution is not switched off.
+        stored = materialize(persons, reader=self.warehouse.spark)
         name = f"stream-{batch}"
         if not self.warehouse.fact.has_partition(name):
             append_persons(self.warehouse, stored, name, self._used)
