@@ -50,9 +50,10 @@ def with_approx_percentile(rows: DataFrame, value: str, name: str) -> DataFrame:
 
 def worker_sketches(staged: DataFrame) -> DataFrame:
     """Per sender, the ``employed_rows`` and a HyperLogLog ``sketch`` of their distinct answers."""
-    sketch = F.hll_sketch_agg(fingerprint(ANSWERS), HLL_REGISTER_BITS)
+    sketch = F.hll_sketch_agg("worker", HLL_REGISTER_BITS)
     return (
         employed_rows(staged)
+        .select("source_id", fingerprint(ANSWERS).alias("worker"))
         .groupBy("source_id")
         .agg(F.count("*").alias("employed_rows"), sketch.alias("sketch"))
     )

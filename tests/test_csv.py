@@ -75,6 +75,16 @@ def test_only_csv_files_directly_in_the_folder_are_read(spark, tmp_path, either_
     assert records(spark, folder + "/") == {(name, "20", "10", (), ()): 1 for name in read}
 
 
+@pytest.mark.parametrize("stray", [['5" pipe,1'], ['5" pipe,1', '7" pipe,2'], ['1,"never closed']])
+def test_stray_quotes_never_swallow_records_silently(spark, tmp_path, monkeypatch, stray):
+    # Deliberately broken quoting, made up for this test.
+    folder = write_files(tmp_path, {"x.csv": "\n".join(["a,b", *stray, "3,4"])})
+    assert records(spark, folder).total() == len(stray) + 1
+    monkeypatch.setattr(csv_folder, "WHOLE_FILE_BYTES", 8)
+    with pytest.raises(Exception, match="broken quoting in x.csv"):
+        records(spark, folder)
+
+
 def test_a_very_long_field_is_read_whole(spark, tmp_path):
     field = 'say "yes", ' * 50_000
     folder = write_files(tmp_path, {"x.csv": 'a,b\n1,"' + field.replace('"', '""') + '"'})
