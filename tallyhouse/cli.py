@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.errors import TallyhouseError
 from tallyhouse.named_queries import named_queries
 from tallyhouse.plans.append import append_staged
-from tallyhouse.plans.corrections import merge_corrections
+from tallyhouse.plans.corrections import append_keyed_facts, merge_corrections
 from tallyhouse.plans.database import load_star, publish_reporting_tables
 from tallyhouse.plans.load import RECORDS_PER_FILE, Load
 from tallyhouse.plans.reporting import reporting_tables
@@ -70,6 +70,11 @@ def _append(args: Namespace) -> None:
     print(f"{added} facts added")
 
 
+def _insert(args: Namespace) -> None:
+    """Add fact rows that bring their own ids: all of them or, on any broken key, none."""
+    append_keyed_facts(_warehouse(args), _spark().read.parquet(args.pending))
+
+
 def _correct(args: Namespace) -> None:
     """Merge corrected and new fact rows into the star schema by id."""
     pending = _input(args.pending, args.root, "quarantine", "warehouse")
@@ -168,6 +173,7 @@ def _parser() -> ArgumentParser:
         full.add_argument("--zero-income-as-missing", action="store_true")
     append = command(_append, "staged", "root")
     append.add_argument("--batch", help="name by which a second submission is recognized")
+    command(_insert, "pending", "root")
     command(_correct, "pending", "root")
     command(_marts, "root")
     command(_register, "root").add_argument("--database", required=True)

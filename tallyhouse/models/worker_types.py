@@ -146,6 +146,7 @@ class _Groups:
 
     @classmethod
     def of(cls, points: DataFrame, *keys: Column) -> "_Groups":
+        """Sum up the points in one pass. The keys must have a fixed, small range."""
         rows = points.groupBy(*keys).agg(F.count("*"), *map(F.sum, AXES)).collect()
         table = np.array(sorted(rows), float).reshape(-1, len(keys) + 1 + len(AXES))
         return cls(table[:, : len(keys)].astype(int), table[:, len(keys)], table[:, -len(AXES) :])

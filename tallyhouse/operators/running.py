@@ -25,6 +25,7 @@ class Fold:
     combine: Callable[[Column, Column], Column]
 
     def of(self, column: str) -> "Fold":
+        """The same aggregate of another column."""
         return Fold(F.col(column), self.aggregate, self.combine)
 
 

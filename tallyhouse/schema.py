@@ -43,17 +43,21 @@ class Dimension:
 
     @property
     def table(self) -> str:
+        """The dimension table's name."""
         return f"dim_{self.name}"
 
     @property
     def text(self) -> str:
+        """The dimension table's label column."""
         return f"{self.name}_text"
 
     @property
     def key(self) -> str:
+        """The fact table's column that points at this dimension."""
         return f"{self.name}_id"
 
     def schema(self, key_type: str = "int") -> Schema:
+        """The dimension table's two columns."""
         return {"id": key_type, self.text: "string"}
 
 

@@ -2,8 +2,9 @@ from pathlib import Path
 
 from tallyhouse.cli import main
 from tallyhouse.named_queries import named_queries
+from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.jdbc import embedded_database
-from tests.support import staged_table, write_files
+from tests.support import NOON, bag, fact_table, staged_table, worker_dimensions, write_files
 
 
 def test_from_files_to_catalog_and_database(spark, tmp_path, capsys):
@@ -27,6 +28,22 @@ def test_from_files_to_catalog_and_database(spark, tmp_path, capsys):
         assert database.scalar('SELECT SUM("average_income") FROM dmart_income_avg') == 60_100
 
 
+def test_keyed_rows_are_inserted_once_and_then_corrected(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), "bigint")
+    warehouse.replace(worker_dimensions(spark).by_name())
+    correction = {"id": 1, "age": 36, "created_at": NOON.replace(hour=13)}
+    fact_table(spark, {"id": 1}).write.parquet(str(tmp_path / "new"))
+    fact_table(spark, correction).write.parquet(str(tmp_path / "corrected"))
+
+    def offer(command, table):
+        return main([command, "--pending", str(tmp_path / table), "--root", str(tmp_path)])
+
+    assert offer("insert", "new") == 0
+    assert offer("insert", "corrected") == 1
+    assert offer("correct", "corrected") == 0
+    assert bag(warehouse.fact.read(), "id", "age") == {(1, 36): 1}
+
+
 def test_queries_are_listed_and_run_by_name(spark, small_data, tmp_path, capsys):
     assert main(["list"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(named_queries())
