@@ -15,7 +15,7 @@ MAX_SALTS = SLOTS // 16
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of flat columns and tell whether every executor can hold a copy."""
+    """Measure a table and tell whether every executor can hold a copy."""
     return (table.agg(_bytes_held(table)).first()[0] or 0) <= BROADCAST_BYTES
 
 
@@ -63,9 +63,14 @@ def possible_matches(history: DataFrame, batch: DataFrame, keys: Sequence[str])
 
 
 def _bytes_held(table: DataFrame) -> Column:
-    fixed = ROW_OVERHEAD_BYTES + 8 * len(table.columns)
-    texts = [f"nvl(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind == "string"]
-    return F.expr(f"sum({' + '.join([f'{fixed}L', *texts])})")
+    sizes = [f"{ROW_OVERHEAD_BYTES + 8 * len(table.columns)}L"]
+    for name, kind in table.dtypes:
+        if kind in ("string", "binary"):
+            sizes.append(f"nvl(octet_length(`{name}`), 0)")
+        elif kind.startswith(("array", "map", "struct")):
+            # No nested value takes more than a machine word per character of its text.
+            sizes.append(f"8L * nvl(octet_length(CAST(`{name}` AS string)), 0)")
+    return F.expr(f"sum({' + '.join(sizes)})")
 
 
 def _salt_hot_keys(

@@ -1,7 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.schema import Schema, struct_type
+from tallyhouse.session import default_settings
 from tallyhouse.sources.filesystem import locate
 from tallyhouse.sources.tables import write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Otherwise shuffle files stay on the executors' disks until a garbage collection happens to run.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _steps_made: ContextVar[list[str]] = ContextVar("steps_made")
 
@@ -44,9 +47,21 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into shared Parquet files and continue from those, lineage cut."""
-    folder = new_folder(rows.sparkSession, "step")
+    return write_parquet(rows, step_folder(rows.sparkSession), reader)
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and free the steps and shuffle files that led to it."""
+    folder = step_folder(spark)
+    with default_settings(spark, FREE_SHUFFLE_FILES), discarding_steps(spark):
+        return write_parquet(compute(), folder)
+
+
+def step_folder(spark: SparkSession) -> str:
+    """A new path for an intermediate result, which :func:`discarding_steps` will remove."""
+    folder = new_folder(spark, "step")
     _steps_made.get([]).append(folder)
-    return write_parquet(rows, folder, reader)
+    return folder
 
 
 @contextmanager
