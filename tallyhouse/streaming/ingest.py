@@ -8,12 +8,13 @@ from tallyhouse.plans.cleaning import clean, validate
 from tallyhouse.plans.landing import split_records
 from tallyhouse.schema import FORM_ORDER, PERSON, TEXT_ANSWERS
 from tallyhouse.session import run_together
-from tallyhouse.sources.csv_folder import records_of_arrivals, watch_folder
+from tallyhouse.sources.csv_folder import csv_files, records_of_files
+from tallyhouse.sources.filesystem import make_folder
+from tallyhouse.sources.raw_files import LISTING
+from tallyhouse.sources.tables import Table, read_stream
 from tallyhouse.sources.workspace import cached
 from tallyhouse.streaming.runner import BatchTable, start
 
-FILES_PER_BATCH = 100_000
-
 ORIGIN = {"file_path": "string", "extras": "array<struct<name: string, value: string>>"}
 STAGED_FILES = ORIGIN | PERSON | {"processed_at": "timestamp_ntz"}
 BAD_ROWS = ORIGIN | TEXT_ANSWERS | {"reasons": "string"}
@@ -21,23 +22,40 @@ OVERLONG_RECORDS = {"file_path": "string", "fields": "array<string>", "reasons":
 
 
 class DeliveryStream:
-    """Cleans the CSV files that appear in ``source`` into the tables under ``root``."""
+    """Cleans the CSV files that appear in ``source`` into the tables under ``root``.
+
+    Spark's file streams would lose names that look hidden. So each new file is first entered in the
+    table ``arrivals``, and the stream follows that table.
+    """
 
     def __init__(self, spark: SparkSession, source: str, root: str):
         self.spark = spark
         self.source = source
         self.root = root
+        self.arrivals = Table(spark, f"{root}/arrivals", LISTING)
         self.staging = BatchTable(spark, f"{root}/staging", STAGED_FILES)
         self.bad_rows = BatchTable(spark, f"{root}/quarantine/bad_rows", BAD_ROWS)
         self.overlong = BatchTable(spark, f"{root}/quarantine/overlong_records", OVERLONG_RECORDS)
 
     def start(self, every: str | None = None) -> list[StreamingQuery]:
-        """Start, or resume, watching. Senders must give a file its name only once it is whole."""
-        arrivals = watch_folder(self.spark, self.source, FILES_PER_BATCH)
-        return [start(arrivals, self._stage, f"{self.root}/checkpoint", every)]
+        """Start, or resume, watching. A file's name must end in ``.csv`` only once it is whole."""
+        self._enter_arrivals()
+        arrivals = read_stream(self.spark, self.arrivals.path, LISTING)
+        queries = [start(arrivals, self._stage, f"{self.root}/checkpoint", every)]
+        if every:
+            ticks = self.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
+            clock = f"{self.root}/clock"
+            queries.append(start(ticks, lambda *_: self._enter_arrivals(), clock, every))
+        return queries
+
+    def _enter_arrivals(self) -> None:
+        make_folder(self.spark, self.arrivals.path)
+        new = csv_files(self.spark, self.source).join(self.arrivals.read(), "file_path", "anti")
+        if not new.isEmpty():
+            self.arrivals.append(new.hint("rebalance"))
 
     def _stage(self, arrivals: DataFrame, batch: int) -> None:
-        with cached(records_of_arrivals(arrivals, self.source, FORM_ORDER)) as records:
+        with cached(records_of_files(arrivals, self.source, FORM_ORDER)) as records:
             aligned, overlong = split_records(records)
             good, bad = validate(aligned)
             cleaned = clean(good).withColumn("processed_at", load_time())

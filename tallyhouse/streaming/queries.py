@@ -10,7 +10,7 @@ from tallyhouse.dataset import Dataset
 from tallyhouse.operators.periods import split_by_time
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.schema import ANSWERS, LANDED, STAGED
-from tallyhouse.sources.archive import unpack_files
+from tallyhouse.sources.raw_files import unpack_files
 from tallyhouse.sources.workspace import new_folder
 from tallyhouse.streaming.ingest import DeliveryStream
 from tallyhouse.streaming.intake import IntakeStream

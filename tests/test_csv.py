@@ -10,9 +10,9 @@ from tallyhouse.functions.text import MISSING_MARKERS
 from tallyhouse.plans.landing import land, read_deliveries, read_landing
 from tallyhouse.quality.layouts import audit_layouts
 from tallyhouse.schema import FORM_ORDER
-from tallyhouse.sources import csv_folder
-from tallyhouse.sources.archive import unpack_files
-from tallyhouse.sources.csv_folder import read_records
+from tallyhouse.sources import csv_cuts, csv_folder
+from tallyhouse.sources.csv_folder import csv_files, read_records
+from tallyhouse.sources.raw_files import unpack_files
 from tallyhouse.sources.workspace import local_table
 from tests.support import bag, write_files
 
@@ -25,10 +25,9 @@ AWKWARD += ["#1", ",", "\n", "\ufeffx", "x" * 300]
 
 
 @pytest.fixture(params=["whole files", "split files"])
-def either_reader(request, monkeypatch, settings):
+def either_reader(request, monkeypatch):
     if request.param == "split files":
         monkeypatch.setattr(csv_folder, "WHOLE_FILE_BYTES", 8)
-        settings({"spark.sql.files.maxPartitionBytes": "1k"})
 
 
 def records(spark, folder):
@@ -67,7 +66,7 @@ def test_reader_agrees_with_the_standard_library(spark, tmp_path, either_reader)
 
 
 def test_only_csv_files_directly_in_the_folder_are_read(spark, tmp_path, either_reader):
-    read = ["plain.csv", "a b+c%20d.csv", "[1].csv", "_x.csv", ".x.csv", "at 12:30.csv"]
+    read = ["plain.csv", "a b+c%20d.csv", "[1].csv", "_x.csv", ".x.csv", "_d=1.csv", "1:2.csv"]
     ignored = ["x.txt", "x.CSV", "x.csv.bak", "archive/x.csv", "year=2024/x.csv", "dir.csv/x.csv"]
     texts = dict.fromkeys(read + ignored, "b,a\n10,20\n")
     texts |= {"empty.csv": "", "bare.csv": "a,b,header_only"}
@@ -79,10 +78,27 @@ def test_only_csv_files_directly_in_the_folder_are_read(spark, tmp_path, either_
 def test_stray_quotes_never_swallow_records_silently(spark, tmp_path, monkeypatch, stray):
     # Deliberately broken quoting, made up for this test.
     folder = write_files(tmp_path, {"x.csv": "\n".join(["a,b", *stray, "3,4"])})
-    assert records(spark, folder).total() == len(stray) + 1
+    whole = records(spark, folder)
+    assert whole.total() == len(stray) + 1
     monkeypatch.setattr(csv_folder, "WHOLE_FILE_BYTES", 8)
-    with pytest.raises(Exception, match="broken quoting in x.csv"):
-        records(spark, folder)
+    assert records(spark, folder) == whole
+
+
+def test_no_text_at_all_is_read_differently_in_parts(spark, tmp_path, monkeypatch):
+    # Deliberately garbled files, made up for this test.
+    draw, pieces = random.Random(1), [*'ab,,""\n\n\r\ufeffé', "\r\n"]
+    texts = {f"{n}.csv": "".join(draw.choices(pieces, k=draw.randint(0, 80))) for n in range(400)}
+    folder = write_files(tmp_path, texts)
+    whole = records(spark, folder)
+    for size in (1, 13):
+        monkeypatch.setattr(csv_folder, "WHOLE_FILE_BYTES", size)
+        assert records(spark, folder) == whole
+
+
+def test_a_large_file_of_any_name_is_cut_into_bounded_runs(spark, tmp_path):
+    folder = write_files(tmp_path, {"_x.csv": "a,b\n" + '5" tall,"two\nlines"\n' * 500})
+    runs = csv_cuts.record_runs(csv_files(spark, folder), folder, 100).collect()
+    assert len(runs) >= 100 and max(run.end - run.start for run in runs) <= 120
 
 
 def test_a_very_long_field_is_read_whole(spark, tmp_path):

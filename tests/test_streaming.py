@@ -1,6 +1,7 @@
 """Each job crashes after writing a batch but before Spark records it, and then resumes."""
 
 import os
+import time
 from datetime import date, timedelta
 
 import pytest
@@ -117,3 +118,23 @@ def test_ingesting_the_sample_files(spark, odd_data):
     landed = landed_from_files(odd_data)
     expected = sql_rows(odd_data, f"{cleaned} FROM landed_clean", landed_persons=landed)
     assert_same_rows(queries.stream_csv_ingest(spark, odd_data), expected)
+
+
+def test_a_running_watch_stages_names_that_look_hidden_exactly_once(spark, tmp_path):
+    names = ["_day=1.csv", "_b.csv", ".c.csv"]
+    source = write_files(tmp_path / "source", {names[0]: "age\n1"})
+    job = DeliveryStream(spark, source, str(tmp_path / "job"))
+    watching = job.start("1 second")
+    try:
+        for name in names[1:]:
+            write_files(tmp_path / "source", {"unfinished": "age\n1"})
+            os.rename(f"{source}/unfinished", f"{source}/{name}")
+        deadline = time.monotonic() + 120
+        while job.arrivals.read().count() < len(names) and time.monotonic() < deadline:
+            time.sleep(0.5)
+        watching[0].processAllAvailable()
+    finally:
+        for query in watching:
+            query.stop()
+    run(spark, job.start)
+    assert bag(job.staging.read(), "file_path") == {(name,): 1 for name in names}
