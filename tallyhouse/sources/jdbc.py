@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
+from functools import cached_property
 from itertools import pairwise
 from uuid import uuid4
 
@@ -11,11 +12,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import ConstraintError
-from tallyhouse.sources.workspace import is_single_process
+from tallyhouse.sources.workspace import discarding_steps, is_single_process, materialize
 
 log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.tallyhouse.jdbc.url"
+PROPERTY_SETTINGS = {key: f"spark.tallyhouse.jdbc.{key}" for key in ("user", "password", "driver")}
 ROWS_PER_READ = 1_000_000
 WRITE_ATTEMPTS = 3
 DEFAULT_OPTIONS = {"batchsize": "10000", "fetchsize": "10000", "preferTimestampNTZ": "true"}
@@ -23,17 +25,26 @@ DEFAULT_OPTIONS = {"batchsize": "10000", "fetchsize": "10000", "preferTimestampN
 
 @dataclass(frozen=True)
 class Database:
-    """A database at a JDBC ``url``. ``connections`` limits how many tasks write at once."""
+    """A database at a JDBC ``url``. ``connections`` limits how many tasks write at once.
+
+    ``properties`` are those of Spark's JDBC source, such as ``user``, ``password`` and ``driver``.
+    """
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    @cached_property
+    def product(self) -> str:
+        """The name of the database software, as it reports it."""
+        with self._connect() as connection:
+            return connection.getMetaData().getDatabaseProductName()
+
     @property
     def text_type(self) -> str:
         """The database's type for text of any length."""
-        return "CLOB" if self.url.startswith("jdbc:derby:") else "TEXT"
+        return "CLOB" if self.product == "Apache Derby" else "TEXT"
 
     def execute(self, *statements: str) -> None:
         """Run statements that return no rows, each in its own transaction."""
@@ -41,25 +52,27 @@ class Database:
             for statement in statements:
                 cursor.execute(statement)
 
-    def scalar(self, query: str) -> int | None:
-        """The whole number that ``query`` returns first, or None if it returns no row."""
+    def numbers(self, query: str) -> list[int]:
+        """The whole numbers in the first column of a short result."""
         with self._connect() as connection, closing(connection.createStatement()) as cursor:
             result = cursor.executeQuery(query)
-            return result.getLong(1) if result.next() else None
+            return [result.getLong(1) for _ in iter(result.next, False)]
+
+    def count(self, table: str) -> int:
+        """The number of rows in a table."""
+        return self.numbers(f"SELECT COUNT(*) FROM {table}")[0]
 
     def drop(self, *tables: str) -> None:
         """Drop those of ``tables`` that exist, in the given order."""
         self.execute(*(f"DROP TABLE {table}" for table in tables if self._has_table(table)))
 
-    def read(self, table: str, key: str | None = None, cuts: list[int] | None = None) -> DataFrame:
+    def read(self, table: str, key: str | None = None) -> DataFrame:
         """Read a table, in one task per range of the integer column ``key`` if one is named.
 
-        The ranges are split at ``cuts``. By default they are found by stepping through the key's
-        index, so that they hold equally many rows however unevenly the keys are spread.
+        The ranges grow in number with the table, and hold equally many rows however unevenly the
+        keys are spread.
         """
-        ranges = None
-        if key is not None:
-            ranges = _ranges(key, self._even_cuts(table, key) if cuts is None else cuts)
+        ranges = _ranges(key, self._even_cuts(table, key)) if key else None
         # Large-object text columns cannot be compared in the database, so Spark filters instead.
         options = {"pushDownPredicate": str(self.text_type != "CLOB"), **self._options}
         return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=options)
@@ -79,30 +92,28 @@ class Database:
         self._append_once(table, rows, undo=lambda: self.drop(table))
 
     def _append_once(self, table: str, rows: DataFrame, undo: Callable[[], None]) -> None:
-        """A task that is lost just after its commit runs again, so the row count is verified."""
-        expected = rows.count()
-        for _ in range(WRITE_ATTEMPTS):
-            self.append(table, rows)
-            stored = self.scalar(f"SELECT COUNT(*) FROM {table}")
-            if stored == expected:
-                return
-            log.warning("%s holds %d rows instead of %d", table, stored, expected)
-            undo()
+        """Rows are computed on all executors first, so ``connections`` limits only the insert.
+
+        A task that is lost just after its commit runs again, so the row count is verified.
+        """
+        with discarding_steps(self.spark):
+            ready = materialize(rows)
+            expected = ready.count()
+            for _ in range(WRITE_ATTEMPTS):
+                self.append(table, ready)
+                if (stored := self.count(table)) == expected:
+                    return
+                log.warning("%s holds %d rows instead of %d", table, stored, expected)
+                undo()
         raise ConstraintError(f"could not write exactly {expected} rows to {table}")
 
     def _even_cuts(self, table: str, key: str) -> list[int]:
-        rows = self.scalar(f"SELECT COUNT(*) FROM {table}")
-        step = min(ROWS_PER_READ, rows // self.connections)
-        cuts, remaining = [], "IS NOT NULL"
-        while True:
-            cut = self.scalar(
-                f'SELECT "{key}" FROM {table} WHERE "{key}" {remaining} '
-                f'ORDER BY "{key}" OFFSET {step} ROWS FETCH FIRST 1 ROW ONLY'
-            )
-            if cut is None:
-                return cuts
-            cuts.append(cut)
-            remaining = f"> {cut}"
+        """Every n-th key, from one pass over the key's index."""
+        step = min(ROWS_PER_READ, self.count(table) // self.connections + 1)
+        ordered = f'SELECT "{key}" FROM {table} WHERE "{key}" IS NOT NULL ORDER BY "{key}"'
+        numbered = f'SELECT "{key}", ROW_NUMBER() OVER () AS place FROM ({ordered}) AS ordered'
+        cuts = f'SELECT "{key}" FROM ({numbered}) AS numbered WHERE MOD(place, {step}) = 0'
+        return sorted(set(self.numbers(cuts)))
 
     def _has_table(self, table: str) -> bool:
         with self._connect() as connection:
@@ -116,11 +127,12 @@ class Database:
         return {**DEFAULT_OPTIONS, **self.properties}
 
     def _connect(self) -> closing:
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        for name, value in self.properties.items():
-            properties.setProperty(name, value)
-        return closing(java.sql.DriverManager.getConnection(self.url, properties))
+        """Connect the way Spark's tasks do, which finds classes given in ``spark.jars`` too."""
+        sql = self.spark._jvm.org.apache.spark.sql
+        properties = self.spark._jvm.PythonUtils.toScalaMap(dict(self.properties))
+        options = sql.execution.datasources.jdbc.JDBCOptions(self.url, "none", properties)
+        factory = sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options)
+        return closing(factory.apply(-1))
 
 
 def _ranges(key: str, cuts: list[int]) -> list[str] | None:
@@ -136,11 +148,17 @@ def _ranges(key: str, cuts: list[int]) -> list[str] | None:
 
 
 @contextmanager
-def session_database(spark: SparkSession) -> Iterator[Database]:
-    """The database named by the session's ``URL_SETTING``, or else an :func:`embedded_database`."""
-    url = spark.conf.get(URL_SETTING, None)
-    if url:
-        yield Database(spark, url)
+def session_database(
+    spark: SparkSession, properties: Mapping[str, str] | None = None
+) -> Iterator[Database]:
+    """The database named by the session's ``URL_SETTING``, or else an :func:`embedded_database`.
+
+    A named one is opened with the session's ``PROPERTY_SETTINGS``, overridden by ``properties``.
+    """
+    if url := spark.conf.get(URL_SETTING, None):
+        chosen = {name: spark.conf.get(key, None) for name, key in PROPERTY_SETTINGS.items()}
+        chosen |= properties or {}
+        yield Database(spark, url, {name: value for name, value in chosen.items() if value})
     else:
         with embedded_database(spark) as database:
             yield database

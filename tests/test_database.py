@@ -1,15 +1,45 @@
+import shutil
+import subprocess
+import sys
+from pathlib import Path
 from unittest.mock import patch
 
+import pyspark
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tallyhouse.plans import database as warehouse_in
 from tallyhouse.schema import ANSWERS
+from tallyhouse.sources import jdbc
 from tallyhouse.sources.jdbc import URL_SETTING, Database, embedded_database, session_database
 from tallyhouse.sources.workspace import local_table
 from tests.support import bag, fact_table, staged_table, worker_dimensions
 
+# A JDBC class that passes on to the embedded database, but only for a made-up password.
+GUARDED_JDBC_CLASS = """
+public class Guarded extends org.apache.derby.jdbc.EmbeddedDriver {
+    public boolean acceptsURL(String url) { return url.equals("jdbc:guarded"); }
+    public java.sql.Connection connect(String url, java.util.Properties given)
+            throws java.sql.SQLException {
+        if (!acceptsURL(url)) return null;
+        if (!"made-up".equals(given.get("password"))) throw new java.sql.SQLException("denied");
+        return super.connect("jdbc:derby:memory:guarded;create=true", new java.util.Properties());
+    }
+}
+"""
+GUARDED_SESSION = """
+import sys
+sys.path.insert(0, sys.argv[1])
+from tallyhouse.session import build_session
+from tallyhouse.sources.jdbc import PROPERTY_SETTINGS, URL_SETTING, session_database
+settings = {URL_SETTING: "jdbc:guarded", PROPERTY_SETTINGS["driver"]: "Guarded"}
+spark = build_session("jars", {"spark.master": "local[2]", "spark.jars": "guarded.jar"} | settings)
+with session_database(spark, {"password": "made-up"}) as database:
+    database.overwrite("numbers", spark.range(30))
+    print(database.read("numbers", key="id").count())
+"""
+
 
 @pytest.fixture
 def database(spark):
@@ -70,4 +100,39 @@ def test_the_session_can_name_the_database(spark, database, settings):
     settings({URL_SETTING: database.url})
     with session_database(spark) as named:
         named.overwrite("numbers", spark.range(3))
-    assert database.scalar("SELECT COUNT(*) FROM numbers") == 3
+    assert database.count("numbers") == 3
+
+
+def test_read_ranges_follow_the_size_of_the_table(spark, database, monkeypatch):
+    monkeypatch.setattr(jdbc, "ROWS_PER_READ", 10)
+    database.overwrite("ages", spark.range(300).selectExpr("id % 60 AS age"))
+    parts = bag(database.read("ages", key="age").select(F.spark_partition_id()))
+    assert list(parts.values()) == [10] * 30
+
+
+def test_rows_are_computed_by_more_tasks_than_insert_them(spark, database):
+    rows = spark.range(6, numPartitions=6).select(F.spark_partition_id().alias("task"))
+    with patch.object(Database, "append", autospec=True, side_effect=Database.append) as append:
+        Database(spark, database.url, connections=1).overwrite("tasks", rows)
+    assert len(append.call_args.args[2].inputFiles()) == 6
+
+
+def test_a_database_that_compares_exactly_refuses_a_repeated_label(spark, database):
+    with (
+        patch.object(Database, "product", "H2"),
+        patch.object(Database, "text_type", "VARCHAR(100)"),
+    ):
+        warehouse_in.load_star(database, staged_table(spark, {}).select(*ANSWERS))
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        database.execute("""INSERT INTO dim_race ("race_text") VALUES ('white')""")
+
+
+@pytest.mark.skipif(not shutil.which("javac"), reason="needs a Java compiler")
+def test_a_jdbc_class_may_come_with_the_session_alone(tmp_path):
+    def run(*command):
+        return subprocess.check_output(command, cwd=tmp_path, text=True, timeout=300)
+
+    (tmp_path / "Guarded.java").write_text(GUARDED_JDBC_CLASS)
+    run("javac", "-proc:none", "-cp", f"{pyspark.__path__[0]}/jars/*", "Guarded.java")
+    run("jar", "cf", "guarded.jar", "Guarded.class")
+    assert run(sys.executable, "-c", GUARDED_SESSION, Path(__file__).parents[1]).strip() == "30"
