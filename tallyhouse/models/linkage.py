@@ -70,7 +70,7 @@ def link_persons(
         ],
     )
     weights = materialize(_value_weights(staged.drop("row_id").unionByName(stored.drop("id"))))
-    variants = _telling_variants(_with_weights(staged, weights), stored.count())
+    variants = _weighted_variants(_with_weights(staged, weights), stored.count())
     partners = blanked_variants(stored, ANSWERS, with_whole=True)
     candidates = materialize(_closest(matching_variants(variants, partners, ANSWERS, "id")))
 
@@ -117,19 +117,12 @@ def _with_weights(persons: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
-def _telling_variants(weighted: DataFrame, stored_rows: int) -> DataFrame:
-    """Each person whole and with each answer blanked, with the candidates expected by ``chance``.
-
-    Where chance alone gives a candidate, finding one is no evidence, so those are not looked for.
-    """
-
-    def where_telling(rows: DataFrame) -> DataFrame:
-        chance = stored_rows * F.pow(0.5, "match_weight")
-        return rows.withColumn("chance", chance).where("chance < 1")
-
-    variants = blanked_variants(materialize(where_telling(weighted)), ANSWERS, with_whole=True)
+def _weighted_variants(weighted: DataFrame, stored_rows: int) -> DataFrame:
+    """Each person whole and with each answer blanked, and the candidates that ``chance`` gives."""
+    variants = blanked_variants(materialize(weighted), ANSWERS, with_whole=True)
     remaining = F.expr("match_weight - coalesce(get(bits, blanked), 0)")
-    return where_telling(variants.withColumn("match_weight", remaining))
+    chance = stored_rows * F.pow(0.5, "match_weight")
+    return variants.withColumn("match_weight", remaining).withColumn("chance", chance)
 
 
 def _closest(matches: DataFrame) -> DataFrame:

@@ -5,18 +5,16 @@ and every step can only improve on them. Most steps run on a grid summary of bou
 only a few passes over all commuters remain. Nothing is random.
 """
 
-import logging
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import TallyhouseError
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.workspace import local_table
 
-log = logging.getLogger(__name__)
-
 COORDINATES = ("double(age)", "ln(income)", "ln(hrs_work)", "ln(time_to_work)")
 AXES = [f"axis_{index}" for index in range(len(COORDINATES))]
 CLUSTERS = 6
@@ -115,7 +113,7 @@ def _settle(points: DataFrame, centers: np.ndarray) -> tuple[np.ndarray, np.ndar
         else:
             centers, means = _fill_empty_clusters(points, means)
     else:
-        log.warning("worker types did not settle in %d steps", MAX_STEPS)
+        raise TallyhouseError(f"worker types did not settle in {MAX_STEPS} steps")
     return centers, means
 
 

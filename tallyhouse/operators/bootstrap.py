@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.rows import fingerprint
-from tallyhouse.operators.distribution import histogram
+from tallyhouse.operators.distribution import histogram, ranked_histogram
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.session import task_code
 from tallyhouse.sources.workspace import materialize
@@ -37,11 +37,11 @@ def bootstrap_mean(
     groups = counts.groupBy(*keys).agg(
         F.sum("frequency").alias("count"), F.ceil(F.count("*") / VALUES_PER_BLOCK).alias("blocks")
     )
-    blocks = (
-        lookup(counts, groups, keys)
-        .withColumn("block", F.pmod(F.xxhash64("value"), "blocks"))
-        .withColumn("stream", fingerprint([*keys, "block"]))
+    placed = materialize(
+        lookup(counts, groups, keys).withColumn("block", F.pmod(F.xxhash64("value"), "blocks"))
     )
+    earlier = ranked_histogram(placed, keys, "block", "frequency").drop("frequency")
+    blocks = lookup(placed, earlier, [*keys, "block"]).withColumn("stream", fingerprint(keys))
     schema = rows.select(*keys).schema.toDDL() + (
         ", resample bigint, size bigint, total double, least double, greatest double"
     )
@@ -67,17 +67,16 @@ def bootstrap_mean(
 def _resample_block(block: pa.Table, keys: Sequence[str], resamples: int, seed: int) -> pa.Table:
     """One row per resample with the block's share of it; resample 0 is the original.
 
-    A group in a single block is resampled to exactly its size. Across blocks the draws must be
-    independent, so they are Poisson, which for so large a group comes to the same.
+    A resample has exactly the group's size. It is split over the blocks by a multinomial draw, and
+    each block's part over its values by another.
     """
     block = block.sort_by("value")
     values, counts = block["value"].to_numpy(), block["frequency"].to_numpy()
-    random = np.random.default_rng([seed % 2**64, block["stream"][0].as_py() % 2**64])
-    if block["blocks"][0].as_py() == 1:
-        draws = random.multinomial(counts.sum(), counts / counts.sum(), resamples)
-    else:
-        draws = random.poisson(counts, (resamples, len(counts)))
-    draws = np.vstack([counts, draws])
+    stream, first, rows = (block[name][0].as_py() for name in ("stream", "rows_below", "count"))
+    seeds, edges = [seed % 2**64, stream % 2**64], (first, first + int(counts.sum()))
+    before, through = (_draws_below(edge, rows, resamples, seeds) for edge in edges)
+    random = np.random.default_rng([*seeds, 0, first])
+    draws = np.vstack([counts, random.multinomial(through - before, counts / counts.sum())])
     size = len(draws)
     return pa.table(
         {
@@ -89,3 +88,22 @@ def _resample_block(block: pa.Table, keys: Sequence[str], resamples: int, seed:
             "greatest": np.full(size, values[-1]),
         }
     )
+
+
+def _draws_below(position: int, rows: int, resamples: int, seeds: list[int]) -> np.ndarray:
+    """Per resample, how many of its draws hit the group's rows before ``position``.
+
+    The rows are halved again and again, and each halving has a seed of its own. All blocks thus
+    arrive at the same split without talking to each other.
+    """
+    low, high = 0, rows
+    below, between = np.zeros(resamples, np.int64), np.full(resamples, rows)
+    while low < position < high:
+        middle = (low + high) // 2
+        random = np.random.default_rng([*seeds, high, low])
+        left = random.binomial(between, (middle - low) / (high - low))
+        if position < middle:
+            high, between = middle, left
+        else:
+            low, below, between = middle, below + left, between - left
+    return below + between * (position == high)

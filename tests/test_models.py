@@ -162,3 +162,11 @@ def test_linkage_finds_planted_persons_and_learns_what_was_edited(spark, odd_dat
     assert shares.pop(None) == pytest.approx(400 / staged_count, rel=0.1)
     assert shares.pop("age") == pytest.approx(300 / staged_count, rel=0.1)
     assert max(shares.values()) < 0.003
+
+
+def test_a_table_linked_to_itself_links_every_person_with_a_unique_twin(spark, odd_data):
+    stored = Dataset(spark, odd_data).prior_persons()
+    links = link_persons(stored.withColumnRenamed("id", "row_id"), stored).links
+    alone = f"SELECT min(id) FROM stored_answers GROUP BY {', '.join(ANSWERS)} HAVING count(*) = 1"
+    unique = sql_rows(odd_data, alone)[0].to_pylist()
+    assert bag(links, "row_id", "fact_id") == {(key, key): 1 for key in unique}

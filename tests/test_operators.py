@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConstraintError
 from tallyhouse.operators import bags, columns, running
-from tallyhouse.operators.bootstrap import VALUES_PER_BLOCK, bootstrap_mean
+from tallyhouse.operators.bootstrap import VALUES_PER_BLOCK, _draws_below, bootstrap_mean
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.constraints import crowded_id_ranges, duplicate_keys, enforce
 from tallyhouse.operators.distribution import (
@@ -242,3 +242,12 @@ def test_bootstrap_is_repeatable_and_near_the_normal_interval(spark):
         assert values.min() <= row["lower"] <= row["upper"] <= values.max()
         assert row["lower"] == pytest.approx(values.mean() - 1.645 * error, abs=0.3 * error + 1e-12)
         assert row["upper"] == pytest.approx(values.mean() + 1.645 * error, abs=0.3 * error + 1e-12)
+
+
+def test_blocks_split_each_resample_like_one_multinomial_draw():
+    edges = np.array([0, 7, 300, 301, 1000])
+    sizes = np.diff([_draws_below(edge, 1000, 4000, [1, 2]) for edge in edges], axis=0)
+    shares = np.diff(edges) / 1000
+    assert (sizes >= 0).all() and (sizes.sum(axis=0) == 1000).all()
+    assert sizes.mean(axis=1) == pytest.approx(1000 * shares, rel=0.06)
+    assert sizes.var(axis=1) == pytest.approx(1000 * shares * (1 - shares), rel=0.1)
