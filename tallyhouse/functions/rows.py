@@ -1,6 +1,7 @@
 """Expressions over several columns of a row."""
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 from functools import reduce
 from operator import or_
 
@@ -16,6 +17,13 @@ def fingerprint(columns: Sequence[str]) -> Column:
     return F.xxhash64(*columns, F.expr(null_mask))
 
 
+def content_name(columns: Sequence[str]) -> Column:
+    """Aggregate: a name that depends on all rows, but not on the order of rows or columns."""
+    total = F.coalesce(F.sum(fingerprint(sorted(columns)).cast("decimal(20,0)")), F.lit(0))
+    digest = F.conv(F.pmod(total, F.lit(Decimal(2**64))).cast("string"), 10, 16)
+    return F.concat_ws("-", F.lit("rows"), F.count("*"), F.lpad(F.lower(digest), 16, "0"))
+
+
 def any_holds(conditions: Mapping[str, Column]) -> Column:
     """True if at least one of the named conditions is; never null."""
     return F.coalesce(reduce(or_, conditions.values()), F.lit(False))

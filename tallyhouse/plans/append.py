@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.person import is_employed
-from tallyhouse.functions.rows import fingerprint
+from tallyhouse.functions.rows import content_name
 from tallyhouse.operators.bags import split_rows, unseen_rows
 from tallyhouse.operators.constraints import crowded_id_ranges, enforce
 from tallyhouse.operators.lookup import possible_matches
@@ -72,7 +72,7 @@ def append_staged(
     A batch is applied at most once. Unless the caller names it, it is recognized by its content,
     row ids and origin included, because people who are not employed cannot be told from strangers.
     """
-    batch = batch or _content_name(staged)
+    batch = batch or staged.agg(content_name(staged.columns)).first()[0]
     if not re.fullmatch(r"[\w.-]+", batch, re.ASCII):
         raise ValueError(f"batch name {batch!r} may only hold letters, digits, '_', '.' and '-'")
     if warehouse.fact.has_partition(batch):
@@ -97,10 +97,3 @@ def _new_persons(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     held = warehouse.dimensions().employed(warehouse.fact.read())
     unseen = unseen_rows(employed, possible_matches(held, employed, ANSWERS), ANSWERS)
     return unseen.unionByName(others)
-
-
-def _content_name(staged: DataFrame) -> str:
-    """A name that depends on all rows but not on their order."""
-    hashes = fingerprint(sorted(staged.columns)).cast("decimal(20,0)")
-    rows, digest = staged.agg(F.count("*"), F.sum(hashes)).first()
-    return f"rows-{rows}-{int(digest or 0) % 2**64:016x}"

@@ -73,8 +73,9 @@ def merge_corrections(warehouse: Warehouse, pending: DataFrame, quarantine_path:
 
     The latest valid version of an id wins, unless two different ones share that time. It replaces a
     stored row only if it is strictly newer, so merging again changes nothing. Only the batches
-    that hold a corrected row are rewritten.
+    that hold a corrected row are rewritten, and a merge that stopped is finished first.
     """
+    warehouse.finish_rewrite()
     reasons = F.col("reasons")
     rejected, valid = split_rows(_with_reasons(pending, warehouse.dimensions()), reasons != "")
     conflicts, winners = split_rows(materialize(_latest_versions(valid)), F.col("conflict"))
@@ -97,7 +98,7 @@ def merge_corrections(warehouse: Warehouse, pending: DataFrame, quarantine_path:
         "anti",
         nulls_match=False,
     )
-    warehouse.fact.replace_partitions(union_all([unchanged, changes.drop("outcome")]))
+    warehouse.rewrite_batches(union_all([unchanged, changes.drop("outcome")]))
     return changes.select("id", "outcome")
 
 

@@ -5,18 +5,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import TallyhouseError
 from tallyhouse.functions.clock import month_of
 from tallyhouse.functions.numeric import round_half_up
 from tallyhouse.functions.person import PAID_WORKER, age_group
+from tallyhouse.functions.rows import content_name
 from tallyhouse.operators.bags import unseen_rows
 from tallyhouse.operators.lookup import possible_matches
 from tallyhouse.plans.persons import employed_rows
 from tallyhouse.schema import ANSWERS, PERSON, SEGMENT, SEGMENT_KEYS, conform
 from tallyhouse.session import run_together
 from tallyhouse.sources.tables import Table
-from tallyhouse.sources.workspace import local_table
+from tallyhouse.sources.workspace import discarding_steps, local_table, step_folder
 
 BY_MONTH = {"batch_month": "date"}
+MONTHS = BY_MONTH | {"content": "string"}
 TOTALS = {**SEGMENT_KEYS, "workers": "bigint", "income_sum": "double"}
 
 
@@ -32,7 +35,7 @@ class IncomeHistory:
         self.spark = spark
         self.workers = Table(spark, f"{root}/workers", PERSON, BY_MONTH)
         self.totals = Table(spark, f"{root}/totals", TOTALS, BY_MONTH)
-        self.months = Table(spark, f"{root}/months", BY_MONTH)
+        self.months = Table(spark, f"{root}/months", MONTHS)
 
     def versions(self) -> DataFrame:
         """The mart as of each finished month."""
@@ -43,14 +46,17 @@ class IncomeHistory:
     def add(self, staged: DataFrame) -> list[date]:
         """Add one batch for each month of ``processed_at`` in ``staged``; return the months added.
 
-        Months that are already stored are skipped. Several new months are caught up in one pass,
-        with the same result as adding them one by one.
+        A stored month is skipped if it comes with the same rows again, and refused with a
+        ``TallyhouseError`` otherwise, since its version may have been published. Several new months
+        are caught up in one pass, with the same result as adding them one by one.
         """
         rows = staged.withColumn("batch_month", month_of(F.col("processed_at")))
-        done, offered = run_together(
-            self.spark, [lambda: _months(self.months.read()), lambda: _months(rows)]
-        )
-        new = sorted(set(offered) - set(done))
+        contents = rows.groupBy("batch_month").agg(content_name(staged.columns))
+        actions = [self.months.read().collect, contents.collect]
+        stored, offered = map(dict, run_together(self.spark, actions))
+        if changed := [day for day in stored if offered.get(day, stored[day]) != stored[day]]:
+            raise TallyhouseError(f"{min(changed):%Y-%m} is already stored, with other rows")
+        done, new = sorted(stored), sorted(offered.keys() - stored)
         if not new:
             return []
         if done and new[0] < done[-1]:
@@ -66,9 +72,19 @@ class IncomeHistory:
         first_seen = self.workers.read_with_partition().where(month.isin(new))
         opening = self.totals.read_with_partition().where(month.isin(done[-1:]))
         self.totals.replace_partitions(_running_totals(opening, first_seen, new))
-        self.months.append(local_table(self.spark, [(day,) for day in new], BY_MONTH).coalesce(1))
+        finished = local_table(self.spark, [(day, offered[day]) for day in new], MONTHS)
+        self.months.append(finished.coalesce(1))
         return new
 
+    def replay(self, staged: DataFrame) -> None:
+        """:meth:`add` each month of ``staged`` in turn. The table itself is read only once."""
+        with discarding_steps(self.spark):
+            batches = Table(self.spark, step_folder(self.spark), dict(staged.dtypes), BY_MONTH)
+            batches.replace(staged.withColumn("batch_month", month_of(F.col("processed_at"))))
+            rows = batches.read_with_partition()
+            for day in _months(rows):
+                self.add(rows.where(F.col("batch_month") == day).drop("batch_month"))
+
 
 def _months(rows: DataFrame) -> list[date]:
     return sorted(row.batch_month for row in rows.select("batch_month").distinct().collect())

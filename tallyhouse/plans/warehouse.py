@@ -25,9 +25,14 @@ from tallyhouse.session import run_together
 from tallyhouse.sources.filesystem import exists, read_note, write_note
 from tallyhouse.sources.tables import Table
 
-FULL_LOAD_BATCH = "full"
+# A full load is stored as the batches with this prefix, one for each range of ids.
+FULL_LOAD_BATCH = "full+"
+IDS_PER_RANGE = 1 << 24
+MAX_RANGES = 1 << 16
+
 STATE_NOTE = "_full_load"
-UNFINISHED = "unfinished"
+REWRITE_NOTE = "_rewrite"
+UNFINISHED, COMPLETE = "unfinished", "complete"
 
 # What is summed, besides the row count, to tell whether two copies of a table agree.
 CONTROL_SUMS = {
@@ -42,7 +47,8 @@ class Warehouse:
     """The warehouse under ``root``, whose dimension ids are of ``key_type``.
 
     The fact table has one partition per ``batch`` that was loaded into it, so that a batch is added
-    or corrected as a whole. One job at a time may write to a warehouse.
+    or corrected as a whole. A full load is cut into batches by id range, which keeps corrections
+    local. One job at a time may write to a warehouse.
     """
 
     def __init__(self, spark: SparkSession, root: str, key_type: str = "int"):
@@ -60,6 +66,7 @@ class Warehouse:
             for name, schema in schemas.items()
         }
         self.fact = self.tables[FACT_TABLE]
+        self._rewritten = Table(spark, f"{root}/rewritten", self.fact.schema, self.fact.partition)
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "Warehouse":
@@ -68,7 +75,9 @@ class Warehouse:
             raise TallyhouseError(f"the last full load into {root} stopped; run it again first")
         for path in (f"{root}/{dimension.table}" for dimension in DIMENSIONS):
             if exists(spark, path):
-                return cls(spark, root, dict(spark.read.parquet(path).dtypes)["id"])
+                warehouse = cls(spark, root, dict(spark.read.parquet(path).dtypes)["id"])
+                warehouse.finish_rewrite()
+                return warehouse
         raise TallyhouseError(f"there is no warehouse in {root}")
 
     def read(self, name: str) -> DataFrame:
@@ -93,18 +102,37 @@ class Warehouse:
         note = f"{self.root}/{STATE_NOTE}"
         write_note(self.spark, note, UNFINISHED)
         yield
-        write_note(self.spark, note, "complete")
+        write_note(self.spark, note, COMPLETE)
 
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace the named tables side by side. The fact table loses all its earlier batches."""
 
         def replace_one(name: str, rows: DataFrame) -> None:
             if name == FACT_TABLE:
-                rows = rows.withColumn("batch", F.lit(FULL_LOAD_BATCH))
+                write_note(self.spark, f"{self.root}/{REWRITE_NOTE}", COMPLETE)
+                id_range = F.expr(f"pmod(id DIV {IDS_PER_RANGE}, {MAX_RANGES})")
+                rows = rows.withColumn("batch", F.concat_ws("", F.lit(FULL_LOAD_BATCH), id_range))
             self.tables[name].replace(rows)
 
         run_together(self.spark, (partial(replace_one, *table) for table in tables.items()))
 
+    def rewrite_batches(self, facts: DataFrame) -> None:
+        """Replace the batches that ``facts`` fall into, in a way that survives a stop.
+
+        Swapping a partition deletes its old files before the new ones are in place. So the new rows
+        are first stored aside, and a note says that they are due until all swaps are done.
+        """
+        self._rewritten.replace(facts)
+        write_note(self.spark, f"{self.root}/{REWRITE_NOTE}", UNFINISHED)
+        self.finish_rewrite()
+
+    def finish_rewrite(self) -> None:
+        """Swap in the batches of a :meth:`rewrite_batches` that has not finished, if any."""
+        note = f"{self.root}/{REWRITE_NOTE}"
+        if read_note(self.spark, note) == UNFINISHED:
+            self.fact.replace_partitions(self._rewritten.read_with_partition())
+            write_note(self.spark, note, COMPLETE)
+
     def extend_dimensions(self, additions: Dimensions) -> None:
         """Add rows to the dimension tables. Those that gain none get no new file either."""
         growing = [row[0] for row in additions.entries.select("dim_table").distinct().collect()]

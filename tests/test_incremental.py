@@ -1,10 +1,13 @@
 from datetime import date, datetime, timedelta
+from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from tallyhouse.dataset import Dataset
-from tallyhouse.errors import ConstraintError
+from tallyhouse.errors import ConstraintError, TallyhouseError
 from tallyhouse.plans import queries
+from tallyhouse.plans import warehouse as layout
 from tallyhouse.plans.append import append_staged, upsert_labels
 from tallyhouse.plans.corrections import (
     append_keyed_facts,
@@ -129,6 +132,27 @@ def test_the_latest_valid_correction_wins(spark, warehouse, tmp_path):
     }
 
 
+def test_a_correction_rewrites_only_its_own_id_range(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "IDS_PER_RANGE", 10)
+    warehouse.replace({FACT_TABLE: fact_table(spark, *({"id": n} for n in range(30)))})
+    before = set(Path(warehouse.fact.path).rglob("*.parquet"))
+    pending = fact_table(spark, {"id": 15, "created_at": LATER, "age": 99})
+    merge_corrections(warehouse, pending, str(tmp_path / "rejects"))
+    changed = before ^ set(Path(warehouse.fact.path).rglob("*.parquet"))
+    assert {path.parent.name for path in changed} == {"batch=full+1"}
+    assert bag(warehouse.fact.read(), "age") == {(35,): 29, (99,): 1}
+
+
+def test_a_stop_in_the_middle_of_a_swap_loses_no_fact(spark, warehouse, tmp_path):
+    pending = fact_table(spark, {"id": 3, "created_at": LATER, "age": 99})
+    with failing_once(Table, "replace_partitions"):
+        merge_corrections(warehouse, pending, str(tmp_path / "rejects"))
+    warehouse.fact.empty_partition("full+0")
+    assert warehouse.fact.read().isEmpty()
+    facts = Warehouse.open(spark, warehouse.root).fact.read()
+    assert bag(facts, "id", "age") == {(3, 99): 1, (4, 35): 1, (9, 35): 1}
+
+
 @pytest.mark.parametrize("order", [(0, 1, 1), (1, 0, 1)])
 def test_a_newer_delivery_replaces_its_file_in_any_order(spark, tmp_path, order):
     january, april = {"landed_at": datetime(2025, 1, 31)}, {"landed_at": datetime(2025, 4, 1)}
@@ -164,9 +188,10 @@ def test_income_history_by_month_equals_catching_up(spark, tmp_path):
     with failing_once(Table, "append"):
         stepwise.add(staged_table(spark, *batches[0]))
     assert not bag(stepwise.versions())
-    for batch in batches:
-        assert len(stepwise.add(staged_table(spark, *batch))) == 1
     everything = staged_table(spark, *sum(batches, []))
+    with patch.object(IncomeHistory, "add", autospec=True, side_effect=IncomeHistory.add) as add:
+        stepwise.replay(everything)
+    assert add.call_count == len(batches)
     assert stepwise.add(everything) == []
     at_once.add(everything)
     for history in (stepwise, at_once):
@@ -178,3 +203,5 @@ def test_income_history_by_month_equals_catching_up(spark, tmp_path):
         }
     with pytest.raises(ValueError, match="2025-03 after 2025-05"):
         stepwise.add(staged_table(spark, month(3)))
+    with pytest.raises(TallyhouseError, match="2025-05 is already stored, with other rows"):
+        stepwise.add(staged_table(spark, month(5, age=50)))
