@@ -11,7 +11,7 @@ from tallyhouse.errors import TallyhouseError
 from tallyhouse.named_queries import named_queries
 from tallyhouse.plans.append import append_staged
 from tallyhouse.plans.corrections import append_keyed_facts, merge_corrections
-from tallyhouse.plans.database import load_star, publish_reporting_tables
+from tallyhouse.plans.database import publish_warehouse
 from tallyhouse.plans.load import RECORDS_PER_FILE, Load
 from tallyhouse.plans.reporting import reporting_tables
 from tallyhouse.plans.warehouse import Warehouse
@@ -97,16 +97,8 @@ def _register(args: Namespace) -> None:
 
 def _publish(args: Namespace) -> None:
     """Replace the 13 tables in a relational database with those of the warehouse."""
-    credentials = {
-        name: os.environ[variable]
-        for name, variable in CREDENTIAL_VARIABLES.items()
-        if variable in os.environ
-    }
-    database = Database(_spark(), args.jdbc_url, credentials, args.connections)
     with discarding_steps(_spark()):
-        persons = materialize(_warehouse(args).persons())
-        load_star(database, persons)
-        publish_reporting_tables(database, persons)
+        publish_warehouse(_database(args), materialize(_warehouse(args).persons()))
 
 
 def _watch(args: Namespace) -> None:
@@ -144,9 +136,15 @@ def _input(path: str, root: str, *replaced: str) -> DataFrame:
 
 
 def _full_load(args: Namespace) -> Load:
-    return Load(
-        _spark(), args.root, args.strict, args.zero_income_as_missing, args.records_per_file
-    )
+    rules = (args.strict, args.zero_income_as_missing, args.records_per_file)
+    return Load(_spark(), args.root, *rules, database=_database(args) if args.jdbc_url else None)
+
+
+def _database(args: Namespace) -> Database:
+    chosen = {name: os.environ.get(variable) for name, variable in CREDENTIAL_VARIABLES.items()}
+    chosen["driver"] = args.jdbc_class
+    properties = {name: value for name, value in chosen.items() if value is not None}
+    return Database(_spark(), args.jdbc_url, properties, args.connections)
 
 
 def _warehouse(args: Namespace) -> Warehouse:
@@ -165,21 +163,25 @@ def _parser() -> ArgumentParser:
             sub.add_argument(f"--{path}", required=True, help=PATH_HELP[path])
         return sub
 
+    def add_database(sub: ArgumentParser, required: bool) -> None:
+        sub.add_argument("--jdbc-url", required=required, help="database to get the 13 tables")
+        sub.add_argument("--jdbc-class", help="JDBC class, if its jar is given with --jars")
+        sub.add_argument("--connections", type=int, default=Database.connections)
+
     load = command(_load, "source", "root")
     load.add_argument("--records-per-file", type=int, help="most records in a landed file")
     for full in (load, command(_rebuild, "landed", "root"), command(_refresh, "staged", "root")):
         full.set_defaults(records_per_file=RECORDS_PER_FILE)
         full.add_argument("--strict", action="store_true", help="fail on any bad row")
         full.add_argument("--zero-income-as-missing", action="store_true")
+        add_database(full, required=False)
     append = command(_append, "staged", "root")
     append.add_argument("--batch", help="name by which a second submission is recognized")
     command(_insert, "pending", "root")
     command(_correct, "pending", "root")
     command(_marts, "root")
     command(_register, "root").add_argument("--database", required=True)
-    publish = command(_publish, "root")
-    publish.add_argument("--jdbc-url", required=True)
-    publish.add_argument("--connections", type=int, default=Database.connections)
+    add_database(command(_publish, "root"), required=True)
     watch = command(_watch, "source", "root")
     watch.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     query = command(_query, "data")

@@ -86,4 +86,4 @@ def with_percent_rank(
     ranks = ranked_histogram(rows, keys, value).select(
         *keys, value, round_half_up(share, decimals).alias(name)
     )
-    return lookup(rows, ranks, [*keys, value])
+    return lookup(rows, materialize(ranks), [*keys, value])

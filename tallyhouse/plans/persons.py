@@ -70,13 +70,17 @@ def merge_staged(
     path: str,
     also_compare: Sequence[str] = (),
     zero_income_as_missing: bool = False,
+    cache: bool = False,
 ) -> Merged:
-    """Store the persons of a staging area at ``path`` and offer them to SQL as ``PERSONS_VIEW``."""
+    """Store the persons of a staging area at ``path`` and offer them to SQL as ``PERSONS_VIEW``.
+
+    With ``cache``, they also stay in the executors' memory for whatever reads them next.
+    """
     persons = conform(deduplicate(staged, also_compare, zero_income_as_missing), PERSON)
     stored, rows_before = run_together(
         staged.sparkSession, [lambda: write_parquet(persons, path), staged.count]
     )
-    publish_view(stored, PERSONS_VIEW)
+    publish_view(stored, PERSONS_VIEW, cache)
     remaining = stored.count()
     log.info("deduplication removed %d rows and left %d", rows_before - remaining, remaining)
     return Merged(stored, rows_before - remaining, remaining)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.dataset import PRIOR_KEY_TYPE, Dataset
 from tallyhouse.errors import LoadStopped
-from tallyhouse.functions.clock import month_of
 from tallyhouse.functions.person import COMMUTER, PAID_WORKER, age_group, income_category
 from tallyhouse.functions.scores import register_scores
 from tallyhouse.operators.constraints import enforce
@@ -20,6 +19,7 @@ from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.periods import split_by_time
 from tallyhouse.plans import database, marts
 from tallyhouse.plans.append import append_staged, upsert_labels
+from tallyhouse.plans.archive import DeliveryArchive, with_originals
 from tallyhouse.plans.corrections import merge_corrections
 from tallyhouse.plans.enriched import by_income, enriched_table, export_by_income, with_tie_breaker
 from tallyhouse.plans.income_history import IncomeHistory
@@ -32,10 +32,10 @@ from tallyhouse.plans.staging import stage
 from tallyhouse.plans.star import LABEL_KEY, build_dimensions, build_star
 from tallyhouse.plans.warehouse import FULL_LOAD_BATCH, Warehouse, summarize
 from tallyhouse.schema import ANSWERS, ENRICHED_TABLE, FACT_TABLE, FORM_ORDER
-from tallyhouse.sources.archive import unpack_files
 from tallyhouse.sources.jdbc import session_database
-from tallyhouse.sources.tables import publish_view
-from tallyhouse.sources.workspace import materialize, new_folder
+from tallyhouse.sources.raw_files import unpack_files
+from tallyhouse.sources.tables import publish_view, write_parquet
+from tallyhouse.sources.workspace import discarding_steps, materialize, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -99,6 +99,15 @@ def bronze_landing(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def bronze_archive_restore(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive the delivered files in two loads and restore them; each with its size and digest."""
+    folder = _delivery_folder(spark, sf_dir)
+    archive = DeliveryArchive(spark, new_folder(spark, "archive"))
+    for load in split_by_time(Dataset(spark, sf_dir).source_files(), "received_at", 2):
+        archive.add(folder, load)
+    return with_originals(archive.restore(new_folder(spark, "restored")))
+
+
 def clean_and_stage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Type, clean and stage the landed rows, quarantining the bad ones; the staging area."""
     landed = Dataset(spark, sf_dir).landed()
@@ -120,24 +129,28 @@ def zero_income_as_missing(spark: SparkSession, sf_dir: str) -> DataFrame:
 def dimension_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build and store the six dimensions; every label with its id."""
     warehouse = _new_warehouse(spark)
-    dimensions = build_dimensions(Dataset(spark, sf_dir).staged_rows())
-    enforce(dimensions.violations())
-    warehouse.replace(dimensions.by_name())
+    with discarding_steps(spark):
+        dimensions = build_dimensions(Dataset(spark, sf_dir).staged_rows())
+        enforce(dimensions.violations())
+        warehouse.replace(dimensions.by_name())
     return warehouse.dimensions().entries
 
 
 def fact_population(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build and store the star schema; every fact with the labels that its ids resolve to."""
     warehouse = _new_warehouse(spark)
-    dimensions, facts = build_star(materialize(_persons(spark, sf_dir)))
-    warehouse.replace({**dimensions.by_name(), FACT_TABLE: facts})
+    with discarding_steps(spark):
+        dimensions, facts = build_star(materialize(_persons(spark, sf_dir)))
+        warehouse.replace({**dimensions.by_name(), FACT_TABLE: facts})
     return warehouse.dimensions().with_labels(warehouse.fact.read())
 
 
 def int_population_enriched(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store every person with their groups, bands and hours percentile; by descending income."""
     warehouse = _new_warehouse(spark)
-    warehouse.replace({ENRICHED_TABLE: enriched_table(materialize(_persons(spark, sf_dir)))})
+    with discarding_steps(spark):
+        persons = materialize(_persons(spark, sf_dir))
+        warehouse.replace({ENRICHED_TABLE: enriched_table(persons, ordered=False)})
     warehouse.publish_views([ENRICHED_TABLE])
     return by_income(with_tie_breaker(warehouse.read(ENRICHED_TABLE)))
 
@@ -191,25 +204,35 @@ def income_sorted_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     return exported.select("sort_position", "row_id", "income")
 
 
+def database_full_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Turn the delivered files into the 13 tables of a database; control figures of each there."""
+    with session_database(spark) as target, discarding_steps(spark):
+        load = Load(spark, new_folder(spark, "database-load"), database=target)
+        load.from_deliveries(_delivery_folder(spark, sf_dir))
+        return write_parquet(database.summarize_warehouse(target), new_folder(spark, "report"))
+
+
 def database_star_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the star schema into a database that assigns the ids; each label's use there."""
-    with session_database(spark) as target:
+    with session_database(spark) as target, discarding_steps(spark):
         database.load_star(target, materialize(_persons(spark, sf_dir)))
-        return materialize(database.read_dimensions(target).usage(database.read_facts(target)))
+        usage = database.read_dimensions(target).usage(database.read_facts(target))
+        return write_parquet(usage, new_folder(spark, "report"))
 
 
 def database_mart_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the enriched table and the marts to a database; control figures of what it holds."""
-    with session_database(spark) as target:
+    with session_database(spark) as target, discarding_steps(spark):
         database.publish_reporting_tables(target, materialize(_persons(spark, sf_dir)))
         tables = database.read_reporting_tables(target)
-        return materialize(summarize(tables, null_race_rows=F.col("race").isNull()))
+        summary = summarize(tables, null_race_rows=F.col("race").isNull())
+        return write_parquet(summary, new_folder(spark, "report"))
 
 
 def database_star_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Copy the earlier load into a database, and read it out as one labelled row per person."""
     data = Dataset(spark, sf_dir)
-    with session_database(spark) as source:
+    with session_database(spark) as source, discarding_steps(spark):
         database.copy_star(source, data.prior_dimensions(), data.prior_facts())
         return database.extract_persons(source, new_folder(spark, "extract"))
 
@@ -230,7 +253,7 @@ def fact_incremental_append(spark: SparkSession, sf_dir: str) -> DataFrame:
     data = Dataset(spark, sf_dir)
     warehouse = _prior_warehouse(data, new_folder(spark, "warehouse"))
     append_staged(warehouse, data.staged())
-    prior_id = F.when(F.col("batch") == FULL_LOAD_BATCH, F.col("id")).alias("prior_id")
+    prior_id = F.when(F.col("batch").startswith(FULL_LOAD_BATCH), F.col("id")).alias("prior_id")
     persons = warehouse.dimensions().as_persons(warehouse.fact.read_with_partition())
     return persons.select("id", prior_id, *ANSWERS)
 
@@ -246,9 +269,10 @@ def fact_corrections_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def marts_from_star(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build the enriched table and the marts from the earlier star schema; the marts' rows."""
-    persons = materialize(Dataset(spark, sf_dir).prior_persons().select(*ANSWERS))
     warehouse = _new_warehouse(spark)
-    warehouse.replace(reporting_tables(persons))
+    with discarding_steps(spark):
+        persons = materialize(Dataset(spark, sf_dir).prior_persons().select(*ANSWERS))
+        warehouse.replace(reporting_tables(persons))
     return warehouse.mart_rows()
 
 
@@ -261,13 +285,9 @@ def redelivered_file_replace(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def income_mart_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every month's version of the income mart: past months are caught up, then the last added."""
-    staged = Dataset(spark, sf_dir).staged()
-    month = month_of(F.col("processed_at"))
-    last_month = F.lit(staged.agg(F.max(month)).first()[0])
+    """Feed the staged rows to the income mart month by month; every month's version."""
     history = IncomeHistory(spark, new_folder(spark, "income-history"))
-    history.add(staged.where(month < last_month))
-    history.add(staged.where(month == last_month))
+    history.replay(Dataset(spark, sf_dir).staged())
     return history.versions()
 
 

@@ -154,19 +154,22 @@ def build_facts(
     """One keyed, time-stamped fact for each row of a person table read from Parquet.
 
     Raises ``ConstraintError`` on a repeated key, a repeated label, a dangling dimension id or an
-    age that does not fit, so that nothing broken gets as far as being written.
+    age that does not fit. The facts are stored aside and checked there, so nothing broken gets as
+    far as the warehouse, and what is checked is exactly what will be published.
     """
-    numbered = with_row_numbers(stored_persons, "id", first_id)
-    keyed, ages = dimensions.with_keys(numbered), stored_persons.select("age").distinct()
+    keyed = dimensions.with_keys(with_row_numbers(stored_persons, "id", first_id))
+    facts = materialize(keyed.withColumn("created_at", load_time(now)).select(*fact_schema()))
+    too_old = (F.col("age") < -AGE_LIMIT) | (F.col("age") >= AGE_LIMIT)
     enforce(
         {
             **dimensions.violations(),
-            "null or repeated fact id": crowded_id_ranges(numbered, "id"),
-            "dangling dimension id": dimensions.orphans(keyed),
-            "age beyond 32 bits": ages.where(~F.col("age").between(-AGE_LIMIT, AGE_LIMIT - 1)),
+            "null or repeated fact id": crowded_id_ranges(facts, "id"),
+            "dangling dimension id": dimensions.orphans(facts),
+            # Parquet's statistics answer this one without reading any rows.
+            "age beyond 32 bits": facts.where(too_old).select("age").distinct(),
         }
     )
-    return keyed.withColumn("created_at", load_time(now)).select(*fact_schema())
+    return facts
 
 
 def build_star(

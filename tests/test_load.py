@@ -18,6 +18,7 @@ from tallyhouse.plans.staging import stage_whole_deliveries
 from tallyhouse.plans.star import Dimensions, build_dimensions, build_facts
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.schema import ANSWERS, SEGMENT, conform
+from tallyhouse.sources.jdbc import embedded_database
 from tallyhouse.sources.workspace import materialize
 from tests.support import (
     NOON,
@@ -265,6 +266,28 @@ def test_full_load_of_the_sample_files(spark, odd_data):
     assert_same_rows(queries.warehouse_full_load(spark, odd_data), expected)
 
 
+def test_full_load_of_the_sample_files_into_a_database(spark, small_data):
+    persons = persons_from_files(small_data)
+    linked = """SELECT dim_table AS table_name, sum(length(label) * fact_rows)::BIGINT
+        AS linked_length FROM usage GROUP BY ALL"""
+    expected = run_sql(
+        small_data,
+        f"FROM summary LEFT JOIN ({linked}) USING (table_name)",
+        summary=summary_of(small_data, persons),
+        usage=stated_for(small_data, persons, queries.database_star_load),
+    )
+    assert_same_rows(queries.database_full_load(spark, small_data), expected)
+    assert spark.catalog.isCached("cleaned_persons")
+
+
+def test_a_strict_load_fails_before_the_database_changes(spark, source, tmp_path):
+    with embedded_database(spark) as database:
+        database.overwrite("fact_population", spark.range(3))
+        with pytest.raises(BadRowsError):
+            Load(spark, str(tmp_path), strict=True, database=database).from_deliveries(source)
+        assert database.count("fact_population") == 3
+
+
 def test_rerun_of_the_sample_files(spark, small_data):
     expected = stated_for(small_data, persons_from_files(small_data), queries.database_star_load)
     assert_same_rows(queries.warehouse_rerun_after_stop(spark, small_data), expected)

@@ -1,17 +1,18 @@
 """Properties of the physical plans that decide how the main jobs scale."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
 from tallyhouse.analytics.queries import income_category_crosstab, most_stressed_commuters
 from tallyhouse.dataset import Dataset
 from tallyhouse.functions.person import COMMUTER
+from tallyhouse.plans import star
 from tallyhouse.plans.cleaning import clean, validate
 from tallyhouse.plans.enriched import enrich
 from tallyhouse.plans.persons import deduplicate
 from tallyhouse.plans.queries import sql_score_functions
-from tallyhouse.plans.star import build_star
 from tallyhouse.schema import FORM_ORDER
 from tallyhouse.sources.csv_records import records_of_texts
 from tallyhouse.sources.workspace import materialize
@@ -53,9 +54,13 @@ def test_reports_read_only_the_columns_that_they_use(spark, small_data):
     assert "ReadSchema: struct<lang_id:bigint,income:double,citizen:boolean>" in plan
 
 
-def test_facts_are_keyed_without_a_shuffle(data):
-    _, facts = build_star(materialize(deduplicate(data.staged())))
-    assert shuffles(plan_of(facts)) == 0
+def test_facts_are_keyed_once_and_without_a_shuffle(data):
+    persons = materialize(deduplicate(data.staged()))
+    with patch.object(star, "materialize", side_effect=materialize) as stored:
+        _, facts = star.build_star(persons)
+    keying = plan_of(stored.call_args.args[0])
+    assert shuffles(keying) == 0 and keying.count("BroadcastHashJoin") == 7
+    assert "Join" not in plan_of(facts)
 
 
 def test_percentiles_are_joined_on_without_moving_the_persons(data):

@@ -4,6 +4,7 @@ from unittest.mock import patch
 
 import pytest
 
+from tallyhouse.plans.queries import fact_population, int_population_enriched
 from tallyhouse.session import default_settings, run_together
 from tallyhouse.sources import workspace
 from tallyhouse.sources.workspace import (
@@ -27,6 +28,13 @@ def test_steps_go_to_the_shared_folder_and_only_those_of_the_block_are_removed(s
     assert all(path.exists() and path.is_relative_to(shared) for path in files(kept))
 
 
+@pytest.mark.parametrize("query", [fact_population, int_population_enriched])
+def test_a_query_that_stores_its_result_leaves_no_steps(spark, small_data, tmp_path, query):
+    with patch.object(workspace, "shared_folder", return_value=str(tmp_path)):
+        assert query(spark, small_data).count() > 0
+    assert [path.name.split("-")[0] for path in tmp_path.glob("*/*/*")] == ["warehouse"]
+
+
 def test_a_cluster_must_name_its_shared_folder(spark):
     with (
         patch.object(type(spark.conf), "get", return_value=None),
