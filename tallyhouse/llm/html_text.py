@@ -4,7 +4,7 @@ Text nodes with the same path of tags from the root play the same part in a page
 length and punctuation of its nodes are added up; running prose has much of both per node. The two
 ratios are smoothed over nearby nodes of similar paths and fused into one score, and the paths that
 come near the page's best score are content. Headings, lists and short paragraphs score low, so they
-are taken along where they share a container with content.
+are taken along where they lie in the same container as content, and not in a box of their own.
 
 All statistics are those of one page, so extraction needs no shuffle.
 """
@@ -28,6 +28,7 @@ INLINE_TAGS = frozenset(
 )
 TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6".split())
 NESTED_TEXT_TAGS = frozenset("blockquote dd dl dt li ol pre ul".split())
+PART_TAGS = frozenset("caption figcaption figure header section table tbody td th thead tr".split())
 UNSEEN_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
@@ -191,15 +192,17 @@ def _extract(html: str, threshold: float) -> str:
     scores = _path_scores(prose)
     least = threshold * max(scores.values(), default=0)
     content = {block.element for block in prose if scores[block.element.path] >= least}
-    containers = {_container(element) for element in content}
+    containers = {container for element in content for container in _containers(element)}
     titled = {container.parent for container in containers if "h1" not in container.holds}
+    see_through = TEXT_TAGS | NESTED_TEXT_TAGS | INLINE_TAGS | PART_TAGS
 
     def belongs(block: _Block) -> bool:
         element = block.element
-        if block.link_share > MAX_LINK_SHARE and element.tag not in TEXT_TAGS - {"p"}:
-            return False
-        is_title = element.tag == "h1" and element.parent in titled
-        return is_title or not containers.isdisjoint(element.lineage())
+        if element.tag == "h1" and (element.in_article or element.parent in titled):
+            return True
+        while element.tag in see_through and element not in containers:
+            element = element.parent
+        return element in containers and block.link_share <= MAX_LINK_SHARE
 
     return "\n".join(block.text for block in blocks if belongs(block))
 
@@ -247,9 +250,8 @@ def _distance(path: tuple[str, ...], other: tuple[str, ...]) -> int:
     return len(path) + len(other) - 2 * next(parting, min(len(path), len(other)))
 
 
-def _container(element: _Element) -> _Element:
-    """The article around a content node, or else the nearest element that groups blocks."""
-    lineage = element.lineage()
-    articles = (outer for outer in lineage if outer.tag == "article")
-    groups = (outer for outer in lineage if outer.tag not in TEXT_TAGS | NESTED_TEXT_TAGS)
-    return next(articles, None) or next(groups)
+def _containers(element: _Element) -> list[_Element]:
+    """The nearest element that groups a content node with others, and any article around it."""
+    textual = TEXT_TAGS | NESTED_TEXT_TAGS | INLINE_TAGS
+    nearest, *further = (outer for outer in element.lineage() if outer.tag not in textual)
+    return [nearest, *(outer for outer in further if outer.tag == "article")]

@@ -54,7 +54,7 @@ def test_the_kernel_equals_a_count_of_all_subsequences():
 
     sample = ["", "a", "banana", "bandana", "bananas", "éléphant", "élphant", "aaaaaaa"]
     vectors = list(map(vector, sample))
-    expected = [[sum(w * y.get(part, 0) for part, w in x.items()) for y in vectors] for x in vectors]
+    expected = [[sum(w * y.get(key, 0) for key, w in x.items()) for y in vectors] for x in vectors]
     np.testing.assert_allclose(kernel.matrix(pa.array(sample), pa.array(sample)), expected, 1e-5)
 
 

@@ -27,12 +27,17 @@ CASES = {
         f"Title\n{A}\nPart\none\ntwo\n{B}",
     ),
     "nothing but paths to go by": (
-        "<div class=k><a href=1>Home</a> <a href=2>News</a></div><div class=l>We count visits.</div>"
+        "<div class=k><a href=1>Home</a> <a href=2>News</a></div><div class=l>We count hits.</div>"
         f"<div class=m><h2>Title</h2><p>{A}</p><p>Short</p><p>{B}</p></div>"
         "<div class=n><div><p>Nice one, thanks!</p></div><div><p>I disagree.</p></div></div>"
         "<div class=o>Made in 2020</div>",
         f"Title\n{A}\nShort\n{B}",
     ),
+    "an unnamed box inside the article": (
+        f"<article><h1>Title</h1><div><p>{A}</p><div class=x>Buy now!</div><p>{B}</p>"
+        "<table><tr><td>1<td>2</table></div></article>",
+        f"Title\n{A}\n{B}\n1\n2",
+    ),
     "a table for a layout": (
         f"<table><tr><td class=a>Home<td class=b><p>{A}<p>{B}<tr><td class=c>Imprint</table>",
         f"{A}\n{B}",

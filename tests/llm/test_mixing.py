@@ -34,7 +34,8 @@ def assert_meets_targets(plan, docs):
     for source, target in reshared_targets(sizes).items():
         own = by_source[source]
         assert [row.target for row in own] == pytest.approx([target] * len(own))
-        assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2 + 1e-6
+        miss = abs(sum(row.taken for row in own) - target)
+        assert miss <= max(row.size for row in own) / 2 + 1e-6
         epochs = {row.taken / row.size for row in own if row.size}
         assert epochs <= {0, 1} or epochs <= {1, 2}
 

@@ -45,8 +45,8 @@ def test_odd_rows_equal_brute_force(spark):
 
 def test_tangled_overlaps_are_found_over_many_automata(spark, monkeypatch, as_if_huge):
     monkeypatch.setattr(module, "AUTOMATON_BYTES", 100)
-    draw = random.Random(0)
-    texts = [" ".join(draw.choices(["a", "ab", "b", "é"], k=draw.randint(0, 60))) for _ in range(80)]
+    draw, vocabulary = random.Random(0), ["a", "ab", "b", "é"]
+    texts = [" ".join(draw.choices(vocabulary, k=draw.randint(0, 60))) for _ in range(80)]
     assert_equals_brute_force(spark, draw.choices(range(-100, 100), k=80), texts, 5)
 
 
