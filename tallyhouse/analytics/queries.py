@@ -28,7 +28,7 @@ def star_segment_scorecard(spark: SparkSession, sf_dir: str) -> DataFrame:
 def income_cube(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Paid workers' income and hours for every subtotal of the segment."""
     workers = _stored_workers(spark, sf_dir, *SEGMENT_LABELS)
-    return segments.income_subtotals(workers).drop("smallest_segment")
+    return segments.income_subtotals(workers)
 
 
 def income_category_crosstab(spark: SparkSession, sf_dir: str) -> DataFrame:

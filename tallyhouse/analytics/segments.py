@@ -45,8 +45,7 @@ def income_subtotals(workers: DataFrame) -> DataFrame:
     """Income and hours for all 16 subtotals of the segment.
 
     The cube is taken over the segments' sums, so only those are repeated 16 times and not the
-    workers. ``rolled_up`` has one bit per summed-out column, and ``smallest_segment`` is the size
-    of the smallest segment that the row covers.
+    workers. ``rolled_up`` has one bit per summed-out column.
     """
     segments = workers.groupBy(*SEGMENT).agg(
         F.count("*").alias("size"), F.sum("income").alias("pay"), F.sum("hrs_work").alias("hours")
@@ -58,11 +57,8 @@ def income_subtotals(workers: DataFrame) -> DataFrame:
             F.sum("size").alias("workers"),
             (F.sum("pay") / F.sum("size")).alias("average_income"),
             (F.sum("hours") / F.sum("size")).alias("average_hours"),
-            F.min("size").alias("smallest_segment"),
-        )
-        .select(
-            "rolled_up", *SEGMENT, "workers", "average_income", "average_hours", "smallest_segment"
         )
+        .select("rolled_up", *SEGMENT, "workers", "average_income", "average_hours")
     )
 
 

@@ -1,118 +1,152 @@
 """Publishing the income cube so that withheld groups cannot be worked out from subtotals.
 
-Spark reduces the workers to the cube, whose size depends on the labels alone. If it is measured to
-be modest, it is audited exactly, and then no further cell could be released. A larger cube gets a
-rule that is as safe but hides more: every subtotal over a small segment is withheld.
+A reader knows every published figure, and that each listed cell has a worker. A *move* is a way to
+shift workers between segments that leaves at least one in each. If all cells that a move changes
+are withheld, the reader cannot tell whether it was made, so none of their figures is pinned down,
+whether by adding and subtracting cells or by tightening bounds.
+
+Every small cell therefore picks one move that changes it, from a bounded number of candidates: a
+swap with a partner segment, or the hypercube with alternating signs that both span. Before they
+pick, the small cells vote a few times, and large cells get cheaper the more votes need them. The
+picks thus settle on covers that many can share.
 """
 
-import logging
-from itertools import product
-
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.disclosure import MIN_GROUP_SIZE
 from tallyhouse.analytics.segments import income_subtotals
-from tallyhouse.operators.lookup import lookup
-from tallyhouse.schema import SEGMENT, SEGMENT_KEYS
-from tallyhouse.sources.workspace import local_table, materialize
-
-log = logging.getLogger(__name__)
+from tallyhouse.operators.lookup import fits_broadcast, lookup
+from tallyhouse.schema import SEGMENT
+from tallyhouse.sources.workspace import materialize, materialize_result
 
-CELL = {"rolled_up": "int", **SEGMENT_KEYS}
 FIGURES = ("workers", "average_income", "average_hours")
+# How strongly the small cells favour their cheaper moves in each pass of voting.
+SHARPNESS = (2, 4, 6, 8, 10)
 
-# The audit holds one 32-bit entry for each cell and segment.
-MAX_AUDIT_ENTRIES = 1 << 26
-REORDERINGS = 30
-PRIME = 2**31 - 1
+# A set of dimensions is a mask of these bits, as in the cube's ``rolled_up``.
+BITS = [1 << at for at in reversed(range(len(SEGMENT)))]
+ALL = sum(BITS)
+# Dearer than any move that spares it. It goes only if no worker at all can change segment.
+GRAND_TOTAL_WORTH = 1e12
 
 
 def protected_cube(workers: DataFrame, minimum: int = MIN_GROUP_SIZE) -> DataFrame:
-    """The income cube, with no withheld cell a linear combination of published ones.
+    """The income cube without the figures of the cells that are ``suppressed``.
 
-    ``status`` is ``primary`` for a cell of under ``minimum`` workers, ``complementary`` for one
-    that is withheld to cover for those, and else ``published``.
+    Those are the cells of under ``minimum`` workers and enough others to cover for them. The result
+    does not tell which are which.
     """
-    cube = materialize(income_subtotals(workers))
-    cells, segments = cube.agg(F.count("*"), F.count_if(F.col("rolled_up") == 0)).first()
-    if cells * segments <= MAX_AUDIT_ENTRIES:
-        covers = _complementary_cells(cube.select(*CELL, "workers").collect(), minimum)
-        rows = [(*cell[: len(CELL)], True) for cell in covers]
-        table = local_table(workers.sparkSession, rows, CELL | {"covers": "boolean"})
-        cube = lookup(cube, table, list(CELL))
-    else:
-        log.warning("%d cells are too many to audit; withholding conservatively", cells)
-        cube = cube.withColumn("covers", F.col("smallest_segment") < minimum)
-
-    status = (
-        F.when(F.col("workers") < minimum, "primary")
-        .when(F.col("covers"), "complementary")
-        .otherwise("published")
+    return materialize_result(workers.sparkSession, lambda: _protect(workers, minimum))
+
+
+def _protect(workers: DataFrame, minimum: int) -> DataFrame:
+    labels = F.array(*(F.xxhash64(name) for name in SEGMENT))
+    cube = materialize(
+        income_subtotals(workers)
+        .withColumn("place", _blend(F.col("rolled_up"), labels))
+        .withColumns({"cell": F.xxhash64("place"), "small": F.col("workers") < minimum})
     )
-    return cube.select(
-        *CELL,
-        (status != "published").alias("suppressed"),
-        status.alias("status"),
-        *(F.when(status == "published", F.col(name)).alias(name) for name in FIGURES),
+    level = F.bit_count("rolled_up")
+    worth = F.when(level == len(BITS), GRAND_TOTAL_WORTH).otherwise(1 + level / 4)
+    cells = cube.select("cell", "small", worth.alias("worth"))
+    fits = fits_broadcast(cells)
+    changes = _changed_cells(_moves(cube.where("rolled_up = 0"), fits))
+    changes = materialize(lookup(changes, cells, ["cell"], "inner", nulls_match=False, fits=fits))
+
+    moves = _priced(changes.withColumn("votes", F.lit(0.0)))
+    for sharpness in SHARPNESS:
+        votes = materialize(_votes(moves, sharpness))
+        moves = _priced(lookup(changes, votes, ["cell"], nulls_match=False, fits=fits))
+    cheapest = F.min_by("needs", F.struct("price", "move")).alias("needs")
+    picks = moves.groupBy("protected").agg(cheapest)
+    needed = picks.select(F.explode("needs").alias("cell"), F.lit(True).alias("covers")).distinct()
+    suppressed = F.col("small") | F.col("covers").isNotNull()
+    return lookup(cube, needed, ["cell"], nulls_match=False, fits=fits).select(
+        "rolled_up",
+        *SEGMENT,
+        suppressed.alias("suppressed"),
+        *(F.when(~suppressed, F.col(name)).alias(name) for name in FIGURES),
     )
 
 
-def _complementary_cells(cells: list[Row], minimum: int) -> list[Row]:
-    """Release cells from the largest down, then look for an order that withholds fewer.
+def _blend(mask: Column, place: Column, other: Column | None = None) -> Column:
+    """``place`` with the dimensions in ``mask`` taken from ``other``, or else summed over."""
+    theirs = [0] * len(BITS) if other is None else other
+    return F.array(
+        *(
+            F.when(mask.bitwiseAND(bit) == 0, place[at]).otherwise(theirs[at])
+            for at, bit in enumerate(BITS)
+        )
+    )
 
-    Each attempt moves one withheld cell forward, to just behind the one-way totals.
-    """
-    cells = sorted(cells, key=lambda cell: (-cell.workers, -cell.rolled_up, repr(cell)))
-    sums = _membership(cells)
-    large = [index for index, cell in enumerate(cells) if cell.workers >= minimum]
-    small = list(range(len(large), len(cells)))
-    totals = [index for index in large if cells[index].rolled_up.bit_count() >= len(SEGMENT) - 1]
-
-    order = list(dict.fromkeys(totals + large))
-    withheld = _release(sums, order, small)
-    for candidate in withheld[:REORDERINGS]:
-        other_order = list(dict.fromkeys([*totals, candidate, *order]))
-        other_withheld = _release(sums, other_order, small)
-        if len(other_withheld) <= len(withheld):
-            order, withheld = other_order, other_withheld
-    return [cells[index] for index in withheld]
-
-
-def _release(sums: np.ndarray, order: list[int], small: list[int]) -> list[int]:
-    """Release cells in ``order``, and return those that would give a ``small`` one away.
-
-    ``unknown`` holds the part of each cell that the released ones do not determine, kept up by
-    Gaussian elimination modulo a prime, which has no rounding. Releasing a cell determines a small
-    one exactly if that would leave nothing of it unknown.
+
+def _in_each_cell(segments: DataFrame) -> DataFrame:
+    """Each row once for every ``cell`` that covers its ``place``."""
+    spread = segments.withColumn("mask", F.explode(F.lit(list(range(ALL + 1)))))
+    return spread.withColumn("cell", F.xxhash64(_blend(F.col("mask"), F.col("place"))))
+
+
+def _moves(segments: DataFrame, fits: bool) -> DataFrame:
+    """Each possible ``move`` around a small segment, as steps of ``place`` and ``sign``.
+
+    Partners come from each cell around the segment: its largest segment, its smallest one that can
+    spare a worker, and its smallest one that is not small. A segment paired with itself just grows.
     """
-    unknown = sums[order + small]
-    withheld = []
-    for turn, cell in enumerate(order):
-        columns = np.flatnonzero(unknown[turn])
-        if not len(columns):
-            continue
-        pivot = unknown[turn, columns].astype(np.int64)
-        pivot = pivot * pow(int(pivot[0]), -1, PRIME) % PRIME
-        rows = turn + 1 + np.flatnonzero(unknown[turn + 1 :, columns[0]])
-        block = unknown[np.ix_(rows, columns)]
-        reduced = (block - block[:, :1] * pivot) % PRIME
-        emptied = rows[(rows >= len(order)) & ~reduced.any(axis=1)]
-        if (np.count_nonzero(unknown[emptied], axis=1) == len(columns)).any():
-            withheld.append(cell)
-        else:
-            unknown[np.ix_(rows, columns)] = reduced
-    return withheld
-
-
-def _membership(cells: list[Row]) -> np.ndarray:
-    """A matrix with a 1 where the row's cell covers the column's segment."""
-    position = {tuple(cell[: len(CELL)]): index for index, cell in enumerate(cells)}
-    segments = [cell for cell in cells if cell.rolled_up == 0]
-    matrix = np.zeros((len(cells), len(segments)), dtype=np.int32)
-    for rolled_up, summed in enumerate(product((False, True), repeat=len(SEGMENT))):
-        for column, segment in enumerate(segments):
-            labels = (None if out else segment[name] for name, out in zip(SEGMENT, summed))
-            matrix[position[(rolled_up, *labels)], column] = 1
-    return matrix
+    spread, size = _in_each_cell(segments), F.struct("workers", "place")
+    choices = [F.max(size), *(F.min(F.when(F.expr(x), size)) for x in ("workers > 1", "NOT small"))]
+    partners = spread.groupBy("cell").agg(F.array_compact(F.array(*choices)).alias("partners"))
+    differences = (f"IF(place[{at}] = other[{at}], 0, {bit})" for at, bit in enumerate(BITS))
+    swap = "array(named_struct('mask', 0, 'sign', 1), named_struct('mask', differing, 'sign', -1))"
+    hypercube = f"""transform(
+        filter(sequence(0, {ALL}), mask -> mask & differing = mask),
+        mask -> named_struct('mask', mask, 'sign', 1 - 2 * (bit_count(mask) % 2)))"""
+    steps = (
+        spread.where("small")
+        .join(materialize(partners), "cell")
+        .select("place", F.explode("partners.place").alias("other"))
+        .distinct()
+        .withColumn("differing", F.expr(" + ".join(differences)))
+        .withColumn("steps", F.explode(F.expr(f"array_distinct(array({swap}, {hypercube}))")))
+        .select("*", F.xxhash64("place", "other", "steps").alias("move"), F.inline("steps"))
+        .withColumn("place", _blend(F.col("mask"), F.col("place"), F.col("other")))
+        .select("move", "place", "sign", F.xxhash64("place").alias("cell"))
+    )
+    sizes = segments.select("cell", "workers")
+    sized = lookup(steps, sizes, ["cell"], nulls_match=False, fits=fits)
+    # A move may be made forwards or backwards.
+    possible = """every(workers IS NOT NULL)
+        AND (every(workers + sign >= 1) OR every(workers - sign >= 1)) AS possible"""
+    return (
+        sized.groupBy("move")
+        .agg(F.collect_list(F.struct("place", "sign")).alias("steps"), F.expr(possible))
+        .where("possible")
+        .select("move", F.inline("steps"))
+    )
+
+
+def _changed_cells(moves: DataFrame) -> DataFrame:
+    net = _in_each_cell(moves).groupBy("move", "cell").agg(F.sum("sign").alias("net"))
+    return net.where("net != 0").drop("net")
+
+
+def _priced(changes: DataFrame) -> DataFrame:
+    """Per ``move`` and ``protected`` small cell: the large cells it ``needs``, at a ``price``."""
+    moves = changes.groupBy("move").agg(
+        F.expr("round(sum(IF(small, 0, worth / (votes + 0.1))), 9) AS price"),
+        F.expr("collect_list(cell) FILTER (WHERE small) AS protected"),
+        F.expr("collect_list(cell) FILTER (WHERE NOT small) AS needs"),
+    )
+    return moves.withColumn("protected", F.explode("protected"))
+
+
+def _votes(moves: DataFrame, sharpness: int) -> DataFrame:
+    """Per large cell, the ``votes`` that need it. Each small cell spreads one over its moves."""
+    liked = moves.withColumn("liking", F.pow(F.col("price") + 0.001, -sharpness))
+    totals = liked.groupBy("protected").agg(F.sum("liking").alias("total"))
+    return (
+        liked.join(totals, "protected")
+        .select(F.explode("needs").alias("cell"), (F.col("liking") / F.col("total")).alias("share"))
+        .groupBy("cell")
+        .agg(F.sum("share").alias("votes"))
+    )
