@@ -7,12 +7,13 @@ expressions in ``shared_terms.sql``.
 
 from collections.abc import Callable
 from importlib.resources import files
+from inspect import getfile
+from pathlib import Path
 
 
 def plain_sql(query: Callable) -> str | None:
     """The statement that returns the same rows as ``query``; None if SQL cannot state them."""
-    package = query.__module__.rpartition(".")[0]
-    statement = files(package) / "sql" / f"{query.__name__}.sql"
+    statement = Path(getfile(query)).parent / "sql" / f"{query.__name__}.sql"
     return with_shared_terms(statement.read_text("utf-8")) if statement.is_file() else None
 
 

@@ -25,7 +25,9 @@ def test_from_files_to_catalog_and_database(spark, tmp_path, capsys):
     assert spark.table("population.dmart_income_avg").count() == 2
     with embedded_database(spark) as database:
         assert main(["publish", "--jdbc-url", database.url, *root]) == 0
-        assert database.scalar('SELECT SUM("average_income") FROM dmart_income_avg') == 60_100
+        assert database.numbers('SELECT SUM("average_income") FROM dmart_income_avg') == [60_100]
+        assert main(["load", "--source", source, "--jdbc-url", database.url, *root]) == 0
+        assert database.count("fact_population") == 1
 
 
 def test_keyed_rows_are_inserted_once_and_then_corrected(spark, tmp_path):

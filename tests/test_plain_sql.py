@@ -18,4 +18,5 @@ def test_query_equals_its_statement(spark, odd_data, name):
 
 
 def test_every_statement_belongs_to_a_query():
-    assert {path.stem for path in files("tallyhouse").glob("*/sql/*.sql")} == set(STATED)
+    packages = {query.__module__.rpartition(".")[0] for query in named_queries().values()}
+    assert {path.stem for name in packages for path in files(name).glob("sql/*.sql")} == set(STATED)
