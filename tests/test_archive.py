@@ -11,8 +11,8 @@ from tests.support import NOON, bag, write_files
 
 # Made-up deliveries, one of them deliberately malformed.
 FILES = {
-    "b.csv": "﻿age\r\n1\r\n" * 9,
-    "old/a.txt": "﻿age\r\n1\r\n" * 9,
+    "b.csv": "\ufeffage\r\n1\r\n" * 9,
+    "old/a.txt": "\ufeffage\r\n1\r\n" * 9,
     "_empty.csv": "",
     ".broken.csv": 'age\n"1',
 }
