@@ -4,6 +4,9 @@ Every vector is indexed in one cell of each table. A query visits its nearest ce
 meets there is scored exactly. How many cells it must visit depends on the data, so that number is
 fitted: a bounded sample of the queries is answered by brute force, and the index gets as many
 probes as it takes to find ``target_recall`` of their true neighbours.
+
+The tables are visited in turns, so that a shuffle holds only a few copies of the vectors. Each query
+takes the score of its last neighbour into the next turn, and matches below that stay in their task.
 """
 
 from collections.abc import Iterator
@@ -12,17 +15,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from numpy.typing import ArrayLike
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import lists, owners, ranges, run_starts
 from tallyhouse.llm.cross_polytope import CrossPolytopes
-from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.lookup import fits_broadcast, lookup
 from tallyhouse.sources.tables import empty_table
 from tallyhouse.sources.workspace import materialize, materialize_result
 
 # A cell with more vectors or more queries is cut into tiles of about this many of each.
 TILE_ROWS = 4096
+TABLES_PER_TURN = 2
 MATRIX_CELLS = 1 << 21
 MATCHES = "query_id bigint, vec_id bigint, score double"
 RESULT = {"query_id": "bigint", "rank": "int", "vec_id": "bigint", "score": "double"}
@@ -72,13 +77,12 @@ def _search(vectors: DataFrame, queries: DataFrame, search: Search) -> DataFrame
     dimension = max(dimension, asked_dimension)
     index = CrossPolytopes.draw(dimension, search.tables, count // search.cell_rows, search.seed)
     probes = _fit_probes(rows, queries, index, search)
-    indexed = _in_cells(rows, index, 1)
+    indexed = _with_cells(rows, index, 1)
 
     # A query that meets too few vectors tries again with more probes, at last with all cells.
     answers = empty_table(vectors.sparkSession, RESULT)
     while True:
-        matches = _match_cells(indexed, _in_cells(queries, index, probes), dimension, search)
-        found = materialize(_ranked(matches, search.neighbours))
+        found = _visit_tables(indexed, _with_cells(queries, index, probes), index, search)
         if probes >= index.cells_per_table:
             return answers.union(found)
         served = found.where(F.col("rank") == search.neighbours).select("query_id")
@@ -125,8 +129,8 @@ def _fit_probes(rows: DataFrame, queries: DataFrame, index: CrossPolytopes, sear
             return min(probes, int((~enough).sum()) + 1)
 
 
-def _in_cells(rows: DataFrame, index: CrossPolytopes, probes: int) -> DataFrame:
-    """Each row once for every ``cell`` among its ``probes`` nearest in each table."""
+def _with_cells(rows: DataFrame, index: CrossPolytopes, probes: int) -> DataFrame:
+    """Each row with its ``cells``: the ``probes`` nearest of each table."""
     step = max(MATRIX_CELLS // (2 * index.dimension * probes), 1)
 
     def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,34 +141,46 @@ def _in_cells(rows: DataFrame, index: CrossPolytopes, probes: int) -> DataFrame:
             yield part.append_column("cells", lists(bounds, cells.ravel()))
 
     schema = rows.withColumn("cells", F.lit(None).cast("array<bigint>")).schema
-    hashed = materialize(rows.mapInArrow(add_cells, schema))
-    return hashed.select("vec_id", "embedding", F.explode("cells").alias("cell"))
+    return materialize(rows.mapInArrow(add_cells, schema))
 
 
-def _match_cells(
-    indexed: DataFrame, probing: DataFrame, dimension: int, search: Search
+def _visit_tables(
+    indexed: DataFrame, probing: DataFrame, index: CrossPolytopes, search: Search
 ) -> DataFrame:
-    """The best matches of every query in every cell that it visits."""
-    sides = indexed.selectExpr("cell", "1 AS rows", "0 AS queries").union(
-        probing.selectExpr("cell", "0", "1")
+    """Each query's nearest among all the vectors with which it has a cell in common."""
+    sides = indexed.selectExpr("explode(cells) AS cell", "1 AS rows", "0 AS queries").union(
+        probing.selectExpr("explode(cells)", "0", "1")
     )
     parts = (F.ceil(F.sum(side) / TILE_ROWS).alias(side) for side in ("rows", "queries"))
     cuts = materialize(sides.groupBy("cell").agg(*parts).where("rows > 0 AND queries > 0"))
-
-    def tiles(side: DataFrame, own: str, other: str) -> DataFrame:
-        return lookup(side, cuts, ["cell"], "inner", nulls_match=False).select(
-            *side.columns,
-            F.pmod(F.xxhash64("vec_id"), own).alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other),
+    fits = fits_broadcast(cuts)
+
+    def tiles(side: DataFrame, turn: int, own: str, other: str) -> GroupedData:
+        placed = side.withColumn("cell", F.explode("cells")).drop("cells")
+        due = placed.where(f"cell DIV {TABLES_PER_TURN * index.cells_per_table} = {turn}")
+        return (
+            lookup(due, cuts, ["cell"], "inner", nulls_match=False, fits=fits)
+            .withColumn(own, F.pmod(F.xxhash64("vec_id"), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .groupBy("cell", "rows", "queries")
         )
 
     def match(queries: pa.Table, rows: pa.Table) -> pa.Table:
-        return _best_matches(queries, rows, dimension, search.neighbours)
-
-    tile = ("cell", "rows", "queries")
-    rows = tiles(indexed, "rows", "queries").groupBy(*tile)
-    queries = tiles(probing, "queries", "rows").groupBy(*tile)
-    return queries.cogroup(rows).applyInArrow(match, MATCHES)
+        floors = queries["floor"].to_numpy()
+        return _best_matches(queries, rows, index.dimension, search.neighbours, floors)
+
+    found = empty_table(indexed.sparkSession, RESULT)
+    asking = probing.withColumn("floor", F.lit(None).cast("double"))
+    for turn in range(-(-search.tables // TABLES_PER_TURN)):
+        if turn:
+            last = found.where(F.col("rank") == search.neighbours)
+            floors = last.selectExpr("query_id AS vec_id", "score AS floor")
+            asking = lookup(probing, floors, ["vec_id"], nulls_match=False)
+        queries = tiles(asking, turn, "queries", "rows")
+        rows = tiles(indexed, turn, "rows", "queries")
+        matches = queries.cogroup(rows).applyInArrow(match, MATCHES)
+        found = materialize(_ranked(matches.union(found.drop("rank")), search.neighbours))
+    return found
 
 
 def _ranked(matches: DataFrame, neighbours: int) -> DataFrame:
@@ -178,14 +194,17 @@ def _ranked(matches: DataFrame, neighbours: int) -> DataFrame:
     )
 
 
-def _best_matches(queries: pa.Table, rows: pa.Table, dimension: int, neighbours: int) -> pa.Table:
-    """Each query's nearest among ``rows``, with whatever ties with the last of them.
+def _best_matches(
+    queries: pa.Table, rows: pa.Table, dimension: int, neighbours: int, floors: ArrayLike = np.nan
+) -> pa.Table:
+    """Each query's nearest among ``rows`` and their ties, down to its floor unless that is NaN.
 
     A matrix product picks them. Its last bits depend on where a vector stands, so the picks are
     scored again in a fixed order; equal vectors then tie exactly, in whichever tile they are met.
     """
     query_ids, row_ids = (side["vec_id"].to_numpy() for side in (queries, rows))
     asking, offered = _matrix(queries, dimension), _matrix(rows, dimension)
+    floors = np.broadcast_to(floors, len(query_ids))
     found = [(query_ids[:0], row_ids[:0], np.empty(0))]
     repeats = len(row_ids) - run_starts(np.sort(row_ids)).sum()
     last = min(neighbours + repeats, len(row_ids))
@@ -195,7 +214,8 @@ def _best_matches(queries: pa.Table, rows: pa.Table, dimension: int, neighbours:
         ids, block = query_ids[start : start + step], asking[start : start + step]
         is_other = ids[:, None] != row_ids
         scores = np.where(is_other, block @ offered.T, -np.inf)
-        least = np.partition(scores, -last, axis=1)[:, -last] - rounding * np.abs(block).sum(axis=1)
+        least = np.fmax(np.partition(scores, -last, axis=1)[:, -last], floors[start : start + step])
+        least -= rounding * np.abs(block).sum(axis=1)
         query, row = np.nonzero(is_other & ~(scores < least[:, None]))
         exact = np.zeros(len(query))
         for ours, theirs in zip(block.T.copy(), offered.T.copy()):

@@ -64,6 +64,19 @@ def test_uneven_lengths_and_a_hot_vector_keep_the_recall(spark, monkeypatch):
     assert recall_of(found, vectors, 5) >= 0.9
 
 
+def test_visiting_tables_in_turns_changes_no_neighbour(spark, monkeypatch):
+    # Small whole numbers make many scores tie with the floor.
+    vectors = np.random.default_rng(0).integers(-2, 3, size=(600, 8)).astype(float)
+    table = vector_table(spark, list(enumerate(vectors.tolist())))
+    search = Search(neighbours=5, tables=3, cell_rows=16)
+
+    def found(tables_per_turn):
+        monkeypatch.setattr(module, "TABLES_PER_TURN", tables_per_turn)
+        return bag(nearest_neighbours(table, table.where("vec_id % 5 = 0"), search))
+
+    assert found(1) == found(3)
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(0, [1.0, 0.0]), (1, [-1.0, 0.0]), (3, [2.0]), (2, [2.0, 5.0]), (2, [2.0, 5.0])]
     odd = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [-float("inf"), 1.0]]
