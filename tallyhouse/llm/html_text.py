@@ -6,13 +6,17 @@ ratios are smoothed over nearby nodes of similar paths and fused into one score,
 come near the page's best score are content. Headings, lists and short paragraphs score low, so they
 are taken along where they lie in the same container as content, and not in a box of their own.
 
+Sidebars and reader comments are prose too, and their boxes need not say what they are. Paths are
+therefore scored ring by ring around the headline, and the article ends with the best path's ring.
+
 All statistics are those of one page, so extraction needs no shuffle.
 """
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import pairwise, takewhile
 from math import exp
 
 import pyarrow as pa
@@ -26,7 +30,8 @@ INLINE_TAGS = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q s samp small "
     "span strike strong sub sup time tt u var".split()
 )
-TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+TEXT_TAGS = HEADING_TAGS | {"p"}
 NESTED_TEXT_TAGS = frozenset("blockquote dd dl dt li ol pre ul".split())
 PART_TAGS = frozenset("caption figcaption figure header section table tbody td th thead tr".split())
 UNSEEN_TAGS = frozenset(
@@ -50,9 +55,14 @@ NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 SMOOTHING_RADIUS = 2
 MAX_LINK_SHARE = 0.8
+MAX_BYLINE_LENGTH = 80
+# What a path's score counts for against one that lies a ring nearer to the headline.
+RING_WEIGHT = 0.7
 # Browsers, too, attach elements that nest deeper than this to the last one above.
 MAX_DEPTH = 512
 
+TagPath = tuple[str, ...]
+
 
 def main_text(html: Column | str, threshold: float = 0.6) -> Column:
     """The article of each whole page: its blocks in page order, one per line.
@@ -73,7 +83,8 @@ def main_text(html: Column | str, threshold: float = 0.6) -> Column:
 class _Element:
     tag: str
     parent: "_Element | None"
-    path: tuple[str, ...]
+    path: TagPath
+    classes: str = ""
     unseen: bool = False
     marked_as_frame: bool = False
     in_link: bool = False
@@ -87,12 +98,19 @@ class _Element:
             chain.append(chain[-1].parent)
         return chain
 
+    def series(self) -> object:
+        """A key that only the sections, or the boxes of one class, under one parent share."""
+        is_part = self.classes or self.tag == "section"
+        return (self.parent, self.tag, self.classes) if is_part else self
+
 
 @dataclass
 class _Block:
     element: _Element
     text: str
     link_share: float
+    ring: int = 0
+    opens_post: bool = False
 
 
 class _Page(HTMLParser):
@@ -150,6 +168,7 @@ class _Page(HTMLParser):
             tag,
             parent,
             (*parent.path, tag if tag in TEXT_TAGS else ".".join([tag, *words[:1]])),
+            classes=attrs.get("class") or "",
             unseen=parent.unseen or hidden or tag in UNSEEN_TAGS or (marked and tag in INLINE_TAGS),
             marked_as_frame=marked or tag in FRAME_TAGS,
             in_link=parent.in_link or (tag == "a" and "href" in attrs),
@@ -188,17 +207,16 @@ def _extract(html: str, threshold: float) -> str:
     page = _Page(html)
     blocks = [block for block in page.blocks if not _in_frame(block, page.root.length)]
     blocks = [block for block in blocks if block.element.in_article] or blocks
-    prose = [block for block in blocks if block.link_share <= MAX_LINK_SHARE]
-    scores = _path_scores(prose)
-    least = threshold * max(scores.values(), default=0)
-    content = {block.element for block in prose if scores[block.element.path] >= least}
+    _mark_rings(blocks)
+    _mark_posts(blocks)
+    content = _content([block for block in blocks if block.link_share <= MAX_LINK_SHARE], threshold)
     containers = {container for element in content for container in _containers(element)}
     titled = {container.parent for container in containers if "h1" not in container.holds}
     see_through = TEXT_TAGS | NESTED_TEXT_TAGS | INLINE_TAGS | PART_TAGS
 
     def belongs(block: _Block) -> bool:
         element = block.element
-        if element.tag == "h1" and (element.in_article or element.parent in titled):
+        if element.tag == "h1" and (element.in_article or _heads(element, titled)):
             return True
         while element.tag in see_through and element not in containers:
             element = element.parent
@@ -207,6 +225,12 @@ def _extract(html: str, threshold: float) -> str:
     return "\n".join(block.text for block in blocks if belongs(block))
 
 
+def _heads(headline: _Element, boxes: set[_Element]) -> bool:
+    """Whether a headline is the child of one of ``boxes``, or the grandchild of an inner one."""
+    box, *outer = headline.parent.lineage()
+    return box in boxes or any(x in boxes and x.length < outer[-1].length for x in outer[:1])
+
+
 def _in_frame(block: _Block, page_length: int) -> bool:
     """Whether a block lies in a menu, advert or the like. A wrapper of the article is neither."""
     for element in block.element.lineage():
@@ -219,30 +243,75 @@ def _in_frame(block: _Block, page_length: int) -> bool:
     return False
 
 
-def _path_scores(blocks: list[_Block]) -> dict[tuple[str, ...], float]:
-    """Per path, the geometric mean of its two smoothed ratios and its text length."""
-    paths = [block.element.path for block in blocks]
-    nodes, length, marks = defaultdict(int), defaultdict(int), defaultdict(int)
-    for path, block in zip(paths, blocks):
-        nodes[path] += 1
-        length[path] += len(block.text) * (1 - block.link_share)
-        marks[path] += len(PUNCTUATION.findall(block.text))
+def _content(blocks: list[_Block], threshold: float) -> set[_Element]:
+    """The elements whose paths lie within the article's rings and score high enough there."""
+    keys = [(block.ring, block.element.path) for block in blocks]
+    scores = _path_scores(blocks, keys)
+    running = [(ring, path) for ring, path in scores if HEADING_TAGS.isdisjoint(path[-1:])]
+    last_ring, _ = max(running, key=scores.get, default=(0, ()))
+    inner = {(ring, path): scores[ring, path] for ring, path in scores if ring <= last_ring}
+    least = threshold * max(inner.values(), default=0)
+    return {block.element for key, block in zip(keys, blocks) if inner.get(key, -1) >= least}
+
+
+def _mark_rings(blocks: list[_Block]) -> None:
+    """Give each block its ring: how many boxes with text lie around the nearest ``h1`` but not it.
+
+    An ``article`` element is one box, and so is a series. Without a headline there is one ring.
+    """
+    steps = {}
+    for headline in (block.element for block in blocks if block.element.tag == "h1"):
+        boxes = headline.parent.lineage()
+        article = next((at for at, box in enumerate(boxes) if box.tag == "article"), 0)
+        for at, box in enumerate(boxes):
+            steps[box.series()] = min(max(at - article, 0), steps.get(box.series(), at))
+
+    def steps_to(element: _Element) -> int:
+        return next((steps[box.series()] for box in element.lineage() if box.series() in steps), 0)
+
+    distances = [steps_to(block.element) for block in blocks]
+    filled = {far for far, block in zip(distances, blocks) if block.element.tag not in HEADING_TAGS}
+    for far, block in zip(distances, blocks):
+        block.ring = sum(nearer < far for nearer in filled)
+
+
+def _path_scores(blocks: list[_Block], keys: list[tuple[int, TagPath]]) -> dict[tuple, float]:
+    """Per ring and path, the geometric mean of its two smoothed ratios and its length per post."""
+    nodes, length, marks, posts = Counter(keys), Counter(), Counter(), Counter()
+    for key, block in zip(keys, blocks):
+        length[key] += len(block.text) * (1 - block.link_share)
+        marks[key] += len(PUNCTUATION.findall(block.text))
+        posts[key] += block.opens_post
 
     scores = defaultdict(float)
-    for at, path in enumerate(paths):
+    for at, key in enumerate(keys):
         weights = text_ratio = mark_ratio = 0.0
         first = max(at - SMOOTHING_RADIUS, 0)
-        for near, other in enumerate(paths[first : at + SMOOTHING_RADIUS + 1], first):
-            weight = exp(-((near - at) ** 2) / 2 - _distance(path, other))
+        for near, other in enumerate(keys[first : at + SMOOTHING_RADIUS + 1], first):
+            weight = exp(-((near - at) ** 2) / 2 - _distance(key[1], other[1]))
             weights += weight
             text_ratio += weight * length[other] / nodes[other]
             mark_ratio += weight * marks[other] / nodes[other]
-        fused = (text_ratio / weights * (mark_ratio / weights + 0.25) * length[path]) ** (1 / 3)
-        scores[path] += fused / nodes[path]
+        post_length = length[key] / max(posts[key], 1)
+        fused = (text_ratio / weights * (mark_ratio / weights + 0.25) * post_length) ** (1 / 3)
+        scores[key] += fused / nodes[key] * RING_WEIGHT ** blocks[at].ring
     return scores
 
 
-def _distance(path: tuple[str, ...], other: tuple[str, ...]) -> int:
+def _mark_posts(blocks: list[_Block]) -> None:
+    """Flag each block that follows a byline: a short line, not a heading, that opens their box."""
+    opened = set()
+    for byline, block in pairwise(blocks):
+        new_boxes = set(takewhile(lambda box: box not in opened, byline.element.lineage()))
+        opened |= new_boxes
+        block.opens_post = (
+            len(byline.text) <= MAX_BYLINE_LENGTH
+            and byline.element.tag not in HEADING_TAGS
+            and not new_boxes.isdisjoint(block.element.lineage())
+        )
+
+
+def _distance(path: TagPath, other: TagPath) -> int:
     """The steps from the end of one path up to where both part, and down to the other's end."""
     if path == other:
         return 0

@@ -5,7 +5,7 @@ meets there is scored exactly. How many cells it must visit depends on the data,
 fitted: a bounded sample of the queries is answered by brute force, and the index gets as many
 probes as it takes to find ``target_recall`` of their true neighbours.
 
-The tables are visited in turns, so that a shuffle holds only a few copies of the vectors. Each query
+The tables are visited in turns, so that a shuffle holds only a few copies of the vectors. A query
 takes the score of its last neighbour into the next turn, and matches below that stay in their task.
 """
 

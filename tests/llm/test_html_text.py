@@ -1,8 +1,11 @@
 import html
 import re
 
+import pytest
+
 from tallyhouse.llm.html_text import main_text
 from tallyhouse.llm.queries import page_texts
+from tests.llm.layouts import STYLES, page_with_article
 from tests.llm.support import documents, prose, stored_rows
 
 # All pages here are made up for the tests.
@@ -38,6 +41,27 @@ CASES = {
         "<table><tr><td>1<td>2</table></div></article>",
         f"Title\n{A}\n{B}\n1\n2",
     ),
+    "unnamed comments that outweigh the article": (
+        f"<div><h1>Title</h1><p>{A}</p></div><div>" + f"<div><b>Kim</b><p>{B}</p></div>" * 30,
+        f"Title\n{A}",
+    ),
+    "an article in a series of boxes": (
+        f"<div class=row><h1>Title</h1><p>{A}</p><p>{B}</p></div><div class=row><p>{C}</p></div>",
+        f"Title\n{A}\n{B}\n{C}",
+    ),
+    "an article in sections": (
+        f"<section><h1>Title</h1><p>{A}</p><p>{B}</p></section><section><p>{C}</p></section>",
+        f"Title\n{A}\n{B}\n{C}",
+    ),
+    "a lead beside the headline": (
+        f"<div><div class=a><h1>Title</h1><p>{A}</p></div>"
+        f"<div class=b><p>{B}<p>{C}<p>{B}<p>{C}</div></div><div><p>{A}</p></div>",
+        f"Title\n{A}\n{B}\n{C}\n{B}\n{C}",
+    ),
+    "a headline in a box of its own": (
+        f"<div><div class=a><h1>Title</h1></div><div class=b><p>{A}<p>{B}</div></div><p>{C}",
+        f"Title\n{A}\n{B}",
+    ),
     "a table for a layout": (
         f"<table><tr><td class=a>Home<td class=b><p>{A}<p>{B}<tr><td class=c>Imprint</table>",
         f"{A}\n{B}",
@@ -64,6 +88,13 @@ def test_pages_worked_out_by_hand(spark):
         assert text == CASES[names[number]][1], names[number]
 
 
+@pytest.mark.parametrize("style", STYLES)
+def test_nine_in_ten_articles_come_out_exactly_in_any_layout(spark, style):
+    pages, articles = zip(*(page_with_article(style, seed) for seed in range(1000, 1200)))
+    found = documents(spark, pages).select("doc_id", main_text("text")).collect()
+    assert sum(text == articles[number] for number, text in found) >= 0.9 * len(pages)
+
+
 def test_the_sample_pages_give_the_blocks_of_their_article(spark, odd_data):
     def article(page):
         inner = re.search("<article>(.*)</article>", page or "<article></article>", re.S)[1]
