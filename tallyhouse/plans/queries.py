@@ -23,7 +23,7 @@ from tallyhouse.plans.archive import DeliveryArchive, with_originals
 from tallyhouse.plans.corrections import merge_corrections
 from tallyhouse.plans.enriched import by_income, enriched_table, export_by_income, with_tie_breaker
 from tallyhouse.plans.income_history import IncomeHistory
-from tallyhouse.plans.landing import land, read_deliveries, read_landing
+from tallyhouse.plans.landing import land, read_deliveries
 from tallyhouse.plans.load import Load
 from tallyhouse.plans.persons import deduplicate, first_rows, merge_staged
 from tallyhouse.plans.redelivery import CurrentLanding
@@ -90,9 +90,9 @@ def source_csv_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bronze_landing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Land the delivered records in bounded CSV files; each with its file's name and size."""
-    landing = new_folder(spark, "landing")
-    land(spark, _delivery_folder(spark, sf_dir), landing, new_folder(spark, "quarantine"))
-    return read_landing(spark, landing).select(
+    source = _delivery_folder(spark, sf_dir)
+    landing = land(spark, source, new_folder(spark, "landing"), new_folder(spark, "quarantine"))
+    return landing.records().select(
         F.col("source_file").alias("landing_file"),
         F.count("*").over(Window.partitionBy("source_file")).alias("file_records"),
         *FORM_ORDER,

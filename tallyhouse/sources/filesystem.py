@@ -18,13 +18,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
-def count_files(spark: SparkSession, folder: str, pattern: str) -> int:
-    """The number of entries directly in ``folder`` whose names match a glob pattern."""
-    filesystem, location = locate(spark, folder)
-    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
-    return len(filesystem.listStatus(location, matching))
-
-
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and its parents unless they exist."""
     filesystem, location = locate(spark, folder)

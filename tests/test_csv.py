@@ -7,7 +7,7 @@ import pytest
 
 from tallyhouse.errors import BadRowsError
 from tallyhouse.functions.text import MISSING_MARKERS
-from tallyhouse.plans.landing import land, read_deliveries, read_landing
+from tallyhouse.plans.landing import land, read_deliveries
 from tallyhouse.quality.layouts import audit_layouts
 from tallyhouse.schema import FORM_ORDER
 from tallyhouse.sources import csv_cuts, csv_folder
@@ -115,7 +115,7 @@ def test_landing_keeps_every_record_in_bounded_files(spark, tmp_path, count):
     files = [path.read_text().splitlines() for path in (tmp_path / "landing").glob("*.csv")]
     assert report.files == len(files)
     assert all(lines[0] == HEADER and len(lines) <= 101 for lines in files)
-    landed = read_landing(spark, str(tmp_path / "landing"))
+    landed = report.records()
     assert bag(landed, "age") == {(str(number),): 1 for number in range(count)}
 
 
@@ -124,8 +124,9 @@ def test_landing_changes_no_text_and_replaces_the_last_run(spark, tmp_path):
     csv.writer(text).writerows([["income", "edu", "Edu", "a.`b"], *([x] * 4 for x in AWKWARD)])
     landing, rejects = str(tmp_path / "landing"), str(tmp_path / "rejects")
     land(spark, write_files(tmp_path / "old", {"x.csv": "age\n1"}), landing, rejects)
-    land(spark, write_files(tmp_path / "new", {"x.csv": text.getvalue()}), landing, rejects, 4)
-    landed = read_landing(spark, landing)
+    source = write_files(tmp_path / "new", {"x.csv": text.getvalue()})
+    report = land(spark, source, landing, rejects, 4)
+    landed = report.records()
     assert {tuple(row[0]) for row in landed.select("extras.name").collect()} == {("Edu", "a.`b")}
     values = landed.selectExpr("income", "edu", "extras[0].value", "extras[1].value")
     assert bag(values) == Counter((None if x in MISSING_MARKERS else x,) * 4 for x in AWKWARD)

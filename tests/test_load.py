@@ -14,7 +14,7 @@ from tallyhouse.plans.enriched import export_by_income
 from tallyhouse.plans.load import Load
 from tallyhouse.plans.marts import MARTS
 from tallyhouse.plans.persons import deduplicate
-from tallyhouse.plans.staging import stage_whole_deliveries
+from tallyhouse.plans.staging import stage, stage_whole_deliveries
 from tallyhouse.plans.star import Dimensions, build_dimensions, build_facts
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.schema import ANSWERS, SEGMENT, conform
@@ -184,6 +184,24 @@ def test_nan_and_null_are_the_same_answer(spark):
     }
 
 
+def test_staging_can_read_its_input_once_with_the_same_outcome(spark, tmp_path):
+    landed = landed_table(spark, {}, {"income": "0"}, {"age": "?"}, {"income": "x", "age": None})
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def outcome(rows, read_once):
+        staging, rejects = (f"{tmp_path}/{name}-{read_once}" for name in ("staging", "rejects"))
+        staged = stage(rows, staging, rejects, False, True, NOON, read_once)
+        return staged.rows.dtypes, bag(staged.rows), bag(spark.read.parquet(rejects))
+
+    assert outcome(landed.mapInArrow(counted, landed.schema), True) == outcome(landed, False)
+    assert rows_read.value == 4
+
+
 def test_one_bad_row_holds_back_only_its_own_delivery(spark, tmp_path):
     again = {"landed_at": NOON.replace(day=16)}
     landed = landed_table(spark, {}, {"age": "?"}, again, again)
