@@ -2,13 +2,16 @@
 
 A family is a group of documents that may be similar. A task gets a tile of at most two blocks of
 members, counts all their overlaps by a matrix product, and returns only enough links to keep what
-is connected together. A small family is one tile. A large one is first thinned in two exact ways:
+is connected together. A small family is one tile. A large one is first thinned in three exact ways:
 
 - Members similar to the family's most central one form its core. They are connected already and
   are not compared with each other.
 - Members with too many shingles that no other member has cannot be similar to any.
+- Jaccard distance is a metric, so two members can be similar only if they lie about equally far
+  from the central one. That spares the inside of the core, and what lies far outside it.
 
-Only the rim that remains is compared, in tiles, with itself and with the core.
+Only the rim that remains is compared with the core, in tiles. If the core was a fair share of the
+family, its rim is then thinned as a family of its own; otherwise it is tiled with itself as well.
 """
 
 import numpy as np
@@ -18,13 +21,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import owners, run_starts
+from tallyhouse.operators.bags import union_all
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.sources.workspace import materialize
 
 # A block holds about so many shingles. Each member counts for some more, which bounds their number.
 BLOCK_WEIGHT = 1_000_000
 MEMBER_WEIGHT = 2_000
+# A rim is thinned again if its core held so much of the family, so the passes shrink geometrically.
+MIN_CORE_SHARE = 0.05
+DISTANCE_ROUNDING = 1e-9
 MATRIX_CELLS = 1 << 22
+MEMBER_COLUMNS = ("family", "doc_id", "member", "centrality", "shingles", "size")
 LINKS_SCHEMA = "a bigint, b bigint"
 
 
@@ -34,21 +42,23 @@ def confirmed_links(members: DataFrame, min_percent: int) -> DataFrame:
     ``members`` is a stored table of ``family``, ``doc_id``, a hash ``member`` that identifies the
     row, its ``centrality``, its ``shingles`` and their number ``size``.
     """
-    families = members.groupBy("family").agg(
-        F.sum(_weight()).alias("weight"),
-        F.max(F.struct("centrality", "member"))["member"].alias("pivot"),
-        F.min("size").alias("least_size"),
-    )
-    large = materialize(families.where(F.col("weight") > BLOCK_WEIGHT))
-    small = lookup(members, large, ["family"], "anti", nulls_match=False)
-    links = _link_tiles(small.withColumn("tile", F.lit(0)), min_percent)
-    if large.isEmpty():
-        return links
-
-    crowded = lookup(members, large, ["family"], "inner", nulls_match=False)
-    thinned = materialize(_mark_core(_drop_loners(crowded, min_percent), min_percent))
-    core = thinned.where("is_core").selectExpr("doc_id AS a", "pivot_id AS b")
-    return links.union(core).union(_link_tiles(_deal_tiles(thinned), min_percent))
+    links = []
+    while True:
+        large = materialize(_large_families(members))
+        small = lookup(members, large, ["family"], "anti", nulls_match=False)
+        links.append(_link_tiles(small.withColumn("tile", F.lit(0)), min_percent))
+        if large.isEmpty():
+            return union_all(links)
+
+        crowded = lookup(members, large, ["family"], "inner", nulls_match=False)
+        thinned = materialize(_mark_core(_drop_loners(crowded, min_percent), min_percent))
+        shapes = materialize(_shapes(thinned))
+        shaped = lookup(thinned, shapes, ["family"], nulls_match=False)
+        links.append(thinned.where("is_core").selectExpr("doc_id AS a", "pivot_id AS b"))
+        links.append(_link_tiles(_deal_tiles(_within_reach(shaped, min_percent)), min_percent))
+        if shapes.where("thin_again").isEmpty():
+            return union_all(links)
+        members = materialize(shaped.where("thin_again AND NOT is_core").select(*MEMBER_COLUMNS))
 
 
 def spanning_links(ids: np.ndarray, linked: np.ndarray) -> np.ndarray:
@@ -68,8 +78,17 @@ def _weight() -> Column:
     return F.col("size") + MEMBER_WEIGHT
 
 
+def _large_families(members: DataFrame) -> DataFrame:
+    families = members.groupBy("family").agg(
+        F.sum(_weight()).alias("weight"),
+        F.max(F.struct("centrality", "member"))["member"].alias("pivot"),
+        F.min("size").alias("least_size"),
+    )
+    return families.where(F.col("weight") > BLOCK_WEIGHT)
+
+
 def _drop_loners(members: DataFrame, min_percent: int) -> DataFrame:
-    """Keep the members that would be similar to the best partner that their family could hold."""
+    """Keep the pivot, and whoever would be similar to the best partner their family could hold."""
     private = materialize(
         members.select("family", "member", F.explode("shingles").alias("shingle"))
         .groupBy("family", "shingle")
@@ -81,7 +100,8 @@ def _drop_loners(members: DataFrame, min_percent: int) -> DataFrame:
     most_shared = F.col("size") - F.coalesce("private", F.lit(0))
     least_union = F.col("size") + F.greatest(F.col("least_size") - most_shared, F.lit(0))
     counted = lookup(members, private, ["member"], nulls_match=False)
-    return counted.where(100 * most_shared >= min_percent * least_union)
+    may_be_similar = 100 * most_shared >= min_percent * least_union
+    return counted.where(may_be_similar | (F.col("member") == F.col("pivot")))
 
 
 def _mark_core(members: DataFrame, min_percent: int) -> DataFrame:
@@ -89,13 +109,31 @@ def _mark_core(members: DataFrame, min_percent: int) -> DataFrame:
         "family", "doc_id AS pivot_id", "shingles AS pivot_shingles", "size AS pivot_size"
     )
     shared = F.array_size(F.array_intersect("shingles", "pivot_shingles")).cast("bigint")
-    similar = (100 + min_percent) * shared >= min_percent * (F.col("size") + F.col("pivot_size"))
-    return lookup(members, materialize(pivots), ["family"], nulls_match=False).select(
-        *("family", "doc_id", "member", "shingles", "size", "pivot_id"),
-        similar.eqNullSafe(True).alias("is_core"),
+    beside = lookup(members, materialize(pivots), ["family"], nulls_match=False)
+    return beside.withColumn("shared", shared).selectExpr(
+        *MEMBER_COLUMNS,
+        "pivot_id",
+        f"100 * shared >= {min_percent} * (size + pivot_size - shared) AS is_core",
+        "1 - shared / (size + pivot_size - shared) AS distance",
     )
 
 
+def _shapes(members: DataFrame) -> DataFrame:
+    """Per family, the distances at which its core ends and its rim begins, and what comes next."""
+    core, rim = (F.sum(_weight() * F.expr(f"int({side})")) for side in ("is_core", "NOT is_core"))
+    return members.groupBy("family").agg(
+        F.expr("max(distance) FILTER (WHERE is_core) AS core_end"),
+        F.expr("min(distance) FILTER (WHERE NOT is_core) AS rim_start"),
+        ((rim > BLOCK_WEIGHT) & (core >= MIN_CORE_SHARE * (core + rim))).alias("thin_again"),
+    )
+
+
+def _within_reach(members: DataFrame, min_percent: int) -> DataFrame:
+    """The members that a link between core and rim could touch, and all of a rim that ends here."""
+    gap = F.expr("IF(is_core, rim_start - distance, IF(thin_again, distance - core_end, 0))")
+    return members.where(gap <= 1 - min_percent / 100 + DISTANCE_ROUNDING)
+
+
 def _deal_tiles(members: DataFrame) -> DataFrame:
     """Repeat each member for every tile that holds its block. Core blocks are negative."""
     blocks = members.groupBy("family").agg(
@@ -105,7 +143,8 @@ def _deal_tiles(members: DataFrame) -> DataFrame:
         )
     )
     own = "IF(is_core, -1 - pmod(member, core_blocks), pmod(member, rim_blocks))"
-    others = "explode(sequence(IF(is_core, 0, -core_blocks), rim_blocks - 1))"
+    last = "IF(thin_again AND NOT is_core, -1, rim_blocks - 1)"
+    others = f"explode(sequence(IF(is_core, 0, -core_blocks), {last}))"
     return (
         lookup(members, materialize(blocks.where("rim_blocks > 0")), ["family"], "inner")
         .selectExpr("*", f"{own} AS own", f"{others} AS other")
