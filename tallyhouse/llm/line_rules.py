@@ -45,7 +45,8 @@ class LineRules:
     or if it has fewer than ``min_open_words`` words and no sentence ends in it. It is *navigation*
     if it is a stock menu entry, or a list of entries of up to ``max_entry_words`` words. It is
     *boilerplate* if it repeats an earlier line, or holds a stock notice and at most
-    ``max_notice_words`` words.
+    ``max_notice_words`` words, or is filler: more than ``max_echo_share`` of its words, and more
+    than two, merely echo the word before.
 
     A document fails outright with fewer than ``min_words`` words, or if more than
     ``max_repeat_percent`` of them lie in repeated 5-word windows. Otherwise it is kept unless the
@@ -56,6 +57,7 @@ class LineRules:
     min_open_words: int = 10
     max_entry_words: int = 3
     max_notice_words: int = 40
+    max_echo_share: float = 0.4
     min_words: int = 10
     max_repeat_percent: int = 20
     max_lost_share: float = 0.5
@@ -68,12 +70,14 @@ class LineRules:
         split = pc.split_pattern(texts.strings, "\n")
         lines, bounds = Texts(split.flatten()), split.offsets.to_numpy()
         kinds, line_words = lines.count_kinds(), Words(lines).counts
+        words = Words(texts)
+        hashes = words.own_hashes()
         is_repeat = _repeats_earlier(lines, bounds) & (line_words > 0)
-        failures = self._failures(lines, kinds, line_words, is_repeat)
+        is_filler = _echoes(hashes, line_words) > np.maximum(self.max_echo_share * line_words, 2)
+        failures = self._failures(lines, kinds, line_words, is_repeat | is_filler)
         fails = np.any(failures, axis=0)
 
-        words = Words(texts)
-        repeats = words.count_repeated(words.own_hashes(), REPEAT_WINDOW)
+        repeats = words.count_repeated(hashes, REPEAT_WINDOW)
         too_repetitive = 100 * repeats > self.max_repeat_percent * words.counts
         base_failed = (words.counts < self.min_words) | too_repetitive
         characters = sums(kinds["visible"], bounds)
@@ -93,7 +97,7 @@ class LineRules:
         )
 
     def _failures(
-        self, lines: Texts, kinds: dict[str, np.ndarray], words: np.ndarray, is_repeat: np.ndarray
+        self, lines: Texts, kinds: dict[str, np.ndarray], words: np.ndarray, redundant: np.ndarray
     ) -> np.ndarray:
         """One row of flags over the lines for each of ``RULES``. Blank lines fail none."""
         trimmed = pc.ascii_trim_whitespace(lines.strings)
@@ -114,7 +118,7 @@ class LineRules:
         is_list = (separators > 1) & (words - separators <= self.max_entry_words * (separators + 1))
         is_short = words <= self.max_notice_words
         navigation = is_list | matches(MENU_LINE, is_short)
-        boilerplate = is_repeat | matches(BOILERPLATE, is_short)
+        boilerplate = redundant | matches(BOILERPLATE, is_short)
         return np.stack([punctuation, navigation, boilerplate]) & (words > 0)
 
 
@@ -135,6 +139,12 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     return judged.select("doc_id", "verdict.*")
 
 
+def _echoes(hashes: np.ndarray, line_words: np.ndarray) -> np.ndarray:
+    """Per line, the number of words that equal the word before them in that line."""
+    is_echo = ~(run_starts(hashes) | run_starts(owners(line_words)))
+    return sums(is_echo, bounds_of(line_words))
+
+
 def _repeats_earlier(lines: Texts, bounds: np.ndarray) -> np.ndarray:
     """Flags for the lines that equal an earlier line of the same text."""
     contents = lines.strings.dictionary_encode().indices.to_numpy()

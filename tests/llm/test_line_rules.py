@@ -40,6 +40,16 @@ def test_failing_lines_go_before_documents_do(spark):
     assert not lost.base_failed and not lost.kept and lost.lost_share > 0.5
 
 
+def test_lines_that_echo_their_words_are_filler(spark):
+    article, emphasis = prose(1, 200), "No no no."
+    filler = " ".join(f"{word} {word}" for word in words(prose(2, 12)))
+    docs = documents(spark, [f"{article}\n{filler}\n{emphasis}", filler])
+    saved, lost = clean_lines(docs).orderBy("doc_id").collect()
+    assert saved.kept and saved.clean_text == f"{article}\n{emphasis}"
+    assert (saved.n_boilerplate_lines, saved.n_dup_lines) == (1, 0)
+    assert not lost.base_failed and not lost.kept
+
+
 def test_good_sample_documents_stay_and_junk_goes(spark, odd_data):
     judged = line_rule_verdicts(spark, odd_data)
     docs = stored_rows(odd_data, "documents")
