@@ -32,9 +32,13 @@ class Corpus:
         """Vectors: ``vec_id`` and ``embedding``."""
         return self._read("embeddings")
 
+    def labels(self) -> DataFrame:
+        """For some of the documents: ``doc_id``, and ``quality`` and ``toxic`` as 0 or 1."""
+        return self._read("labels")
+
     def training_labels(self, name: str) -> DataFrame:
         """``doc_id`` and the column ``name`` as ``label``, for the rows that are not held out."""
-        labels = self._read("labels").where(~held_out())
+        labels = self.labels().where(~held_out())
         return labels.select("doc_id", F.col(name).alias("label"))
 
     def _read(self, name: str) -> DataFrame:

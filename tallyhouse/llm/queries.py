@@ -10,7 +10,7 @@ from tallyhouse.llm.minhash import MinHash
 from tallyhouse.llm.mixing import Mixture, plan_mixture
 from tallyhouse.llm.near_duplicates import near_duplicates
 from tallyhouse.llm.neighbours import Search, nearest_neighbours
-from tallyhouse.llm.packing import pack_pieces
+from tallyhouse.llm.packing import assemble_sequences, pack_pieces
 from tallyhouse.llm.quality_model import fit_quality_model
 from tallyhouse.llm.repeated_passages import remove_repeated_passages
 from tallyhouse.llm.secret_scan import BASE_RULES, SecretLedger
@@ -109,6 +109,12 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """Pack documents, and give each sequence with its token ids and the documents in it."""
+    pieces = token_pieces(docs, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return assemble_sequences(pack_pieces(pieces, SEQUENCE_TOKENS))
+
+
 def session_ledger(spark: SparkSession) -> SecretLedger:
     """The ledger in the folder that ``LEDGER_SETTING`` names; without that setting, a new one."""
     return SecretLedger(spark, spark.conf.get(LEDGER_SETTING, None) or new_folder(spark, "ledger"))
