@@ -5,6 +5,8 @@ the last return the columns of ``documents`` and drop any others. Nulls, repeate
 tables count as the operator behind each stage says.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +16,16 @@ from tallyhouse.llm.corpus import DOCUMENT_COLUMNS, Corpus
 from tallyhouse.llm.mixing import mix_documents
 from tallyhouse.llm.near_duplicates import drop_near_duplicates
 from tallyhouse.llm.quality_model import fit_quality_model
-from tallyhouse.llm.queries import MIN_QUALITY_SCORE, MIXTURE, packing_manifest, session_ledger
+from tallyhouse.llm.queries import (
+    MIN_QUALITY_SCORE,
+    MIXTURE,
+    packing_manifest,
+    session_ledger,
+    training_sequences,
+)
 from tallyhouse.llm.secret_scan import redact
+from tallyhouse.llm.stage_store import StageStore
+from tallyhouse.session import build_session
 from tallyhouse.sources.workspace import materialize_result
 
 
@@ -69,3 +79,31 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return docs
 
     return materialize_result(spark, all_stages)
+
+
+def build_training_set(spark: SparkSession, folder: str, output: str) -> dict[str, DataFrame]:
+    """Store under ``output`` the documents after each stage, and last the token ``sequences``.
+
+    The tables are returned by name. A run that was stopped goes on after its last finished stage.
+    """
+    corpus = Corpus(spark, folder)
+    docs, tables = corpus.documents(), {}
+    store = StageStore.open(spark, output, [docs, corpus.labels()])
+    for name, stage in STAGES[:-1]:
+        docs = tables[name] = store.result(name, partial(stage, spark, docs, folder))
+    return tables | {"sequences": store.result("sequences", partial(training_sequences, docs))}
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Build a training set from a corpus, and print the rows that each stage leaves."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--corpus", required=True, help="folder of the documents and their labels")
+    parser.add_argument("--output", required=True, help="a new folder, or that of a stopped run")
+    args = parser.parse_args(argv)
+    tables = build_training_set(build_session("corpus-pipeline"), args.corpus, args.output)
+    for name, table in tables.items():
+        print(f"{name}\t{table.count()}")
+
+
+if __name__ == "__main__":
+    main()
