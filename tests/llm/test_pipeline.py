@@ -1,9 +1,12 @@
 from collections import Counter
+from itertools import pairwise
 
 import corpus_pipeline
 from tallyhouse.llm.corpus import DOCUMENT_COLUMNS
+from tallyhouse.llm.tokens import token_pieces
 from tallyhouse.sources.workspace import materialize
 from tests.llm.support import ODD_TEXTS, documents, stored_rows, with_clashes
+from tests.support import bag, failing_once
 
 
 def stage_results(spark, docs, folder):
@@ -43,3 +46,23 @@ def test_a_run_leaves_only_its_result_and_its_ledger(spark, small_data, tmp_path
     monkeypatch.setattr("tallyhouse.sources.workspace.shared_folder", lambda _: str(tmp_path))
     assert corpus_pipeline.run(spark, small_data).where("piece = 0").count() > 100
     assert sorted(path.name.split("-")[0] for path in tmp_path.glob("*/*/*")) == ["ledger", "step"]
+
+
+def test_a_stopped_build_goes_on_and_stores_every_token(spark, small_data, tmp_path, capsys):
+    command = ["--corpus", small_data, "--output", str(tmp_path)]
+    with failing_once(corpus_pipeline, "mix_documents"):
+        corpus_pipeline.main(command)
+    finished = set(tmp_path.glob("secret_scan/*"))
+    corpus_pipeline.main(command)
+    assert finished and finished == set(tmp_path.glob("secret_scan/*"))
+
+    sequences = spark.read.parquet(str(tmp_path / "sequences")).collect()
+    assert capsys.readouterr().out.splitlines()[-1] == f"sequences\t{len(sequences)}"
+    assert max(len(row.ids) for row in sequences) <= 4 * 1024
+    pieces = Counter(
+        (doc_id, row.ids[4 * start : 4 * end])
+        for row in sequences
+        for doc_id, (start, end) in zip(row.doc_ids, pairwise([*row.offsets, 1024]))
+    )
+    mixed = spark.read.parquet(str(tmp_path / "source_mixing"))
+    assert pieces == bag(token_pieces(mixed, 1024, 2), "doc_id", "ids")
