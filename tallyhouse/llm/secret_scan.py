@@ -163,21 +163,27 @@ class SecretLedger:
 
 
 def redact(text: Column | str, spans: Column | str) -> Column:
-    """Put ``REDACTED`` in place of each run of overlapping spans. A null text stays null."""
-    text = F.make_valid_utf8(text)
-
-    def step(state: Column, span: Column) -> Column:
-        before = F.substr(text, state["done"] + 1, span["start"].cast("int") - state["done"])
-        longer = F.concat(state["clean"], before, F.lit(REDACTED))
-        return F.struct(
-            F.when(span["start"] < state["done"], state["clean"]).otherwise(longer).alias("clean"),
-            F.greatest(state["done"], span["end"].cast("int")).alias("done"),
-        )
+    """Put ``REDACTED`` in place of each run of overlapping spans, which are ordered by start.
+
+    A text is passed over once, however many spans it has. A null text stays null, and one without
+    spans stays as it is.
+    """
+
+    def blank_all(texts: pa.Array, found: pa.Array) -> pa.Array:
+        pairs = zip(texts.to_pylist(), found.to_pylist())
+        return pa.array([text and _blanked(text, spans) for text, spans in pairs], pa.string())
+
+    leaking = F.when(F.array_size(spans) > 0, F.make_valid_utf8(text))
+    return F.coalesce(F.arrow_udf(blank_all, "string")(leaking, spans), text)
+
 
-    start = F.struct(F.lit("").alias("clean"), F.lit(0).alias("done"))
-    return F.aggregate(
-        spans, start, step, lambda end: F.concat(end["clean"], F.substr(text, end["done"] + 1))
-    )
+def _blanked(text: str, spans: list[dict]) -> str:
+    parts, done = [], 0
+    for span in spans:
+        if span["start"] >= done:
+            parts.append(text[done : span["start"]])
+        done = max(done, span["end"])
+    return REDACTED.join([*parts, text[done:]])
 
 
 def _address() -> Column:

@@ -69,6 +69,12 @@ def test_redaction_removes_overlapping_spans_and_nothing_else(spark, folder):
     assert set(bag(clean)) == {("é [REDACTED] and [REDACTED].",), ("plain",), (None,)}
 
 
+def test_a_long_list_of_keys_is_redacted_whole(spark, folder):
+    docs = documents(spark, [f"é {HEX}\n" * 30_000])
+    clean = SecretLedger(spark, folder).scan(docs).select(redact("text", "findings"))
+    assert Counter(clean.first()[0].splitlines()) == {"é [REDACTED]": 30_000}
+
+
 def test_the_query_equals_brute_force(spark, odd_data, folder, settings):
     patterns = {
         "assign": (BASE_RULES[0].pattern, 2, 6),
