@@ -4,13 +4,15 @@
 2. Signatures are cut into bands. Documents that share a band form a bucket.
 3. Within a bucket, whole signatures are compared, and those that agree enough join one family.
    A bucket too large for that joins one family as a whole, which can only add candidates.
-4. Within a family, links are confirmed on the full sets.
+4. Within a family, links are confirmed on the full sets. A huge family without a centre is first
+   split by its rare shingles, and what still hangs together is taken bucket by bucket.
 5. The connected components of the confirmed links are the groups.
 
 Only the texts of candidates are shuffled, and no step lists the pairs of a group.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.minhash import MINIMUM_TYPE, MinHash
-from tallyhouse.llm.set_links import LINKS_SCHEMA, confirmed_links, spanning_links
+from tallyhouse.llm.set_links import LINKS_SCHEMA, by_rare_shingles, confirmed_links, spanning_links
 from tallyhouse.llm.star_components import star_components
 from tallyhouse.llm.texts import id_and_text
 from tallyhouse.operators.lookup import lookup
@@ -73,7 +75,11 @@ def _components(texts: DataFrame, minhash: MinHash) -> DataFrame:
         .withColumn("size", F.array_size("shingles").cast("bigint"))
         .drop("text")
     )
-    links = confirmed_links(members, minhash.min_percent).union(copy_links)
+    regroupings = (
+        partial(by_rare_shingles, min_percent=minhash.min_percent),
+        partial(_by_bucket, signatures=originals, minhash=minhash),
+    )
+    links = confirmed_links(members, minhash.min_percent, regroupings).union(copy_links)
     labelled = _with_root(sketches.select("doc_id", "n_shingles"), links, "component_id")
     return labelled.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
@@ -86,8 +92,8 @@ def _collapse_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     return originals, marked.where("b < doc_id").selectExpr("doc_id AS a", "b")
 
 
-def _families(signatures: DataFrame, minhash: MinHash) -> DataFrame:
-    """Each candidate's ``family``, and as its ``centrality`` the sizes of its buckets added up."""
+def _places(signatures: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each ``doc_id`` with the ``band``, ``size`` and ``leader`` of every bucket that it shares."""
     bands = signatures.select("doc_id", F.explode(minhash.band_keys("signature")).alias("band"))
     # Near copies share most of their bands. One of the buckets with the same members is enough.
     buckets = materialize(
@@ -103,8 +109,19 @@ def _families(signatures: DataFrame, minhash: MinHash) -> DataFrame:
         .agg(F.min("band").alias("band"))
         .select("band", "size", "leader")
     )
-    places = materialize(lookup(bands, buckets, ["band"], "inner", nulls_match=False))
+    return materialize(lookup(bands, buckets, ["band"], "inner", nulls_match=False))
+
 
+def _by_bucket(members: DataFrame, signatures: DataFrame, minhash: MinHash) -> DataFrame:
+    """Make each of the members' buckets a family, so only those who share a band are compared."""
+    places = _places(signatures.join(members, "doc_id", "semi"), minhash)
+    placed = members.drop("family").join(places.selectExpr("doc_id", "band AS family"), "doc_id")
+    return placed.withColumn("member", F.xxhash64("member", "family"))
+
+
+def _families(signatures: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each candidate's ``family``, and as its ``centrality`` the sizes of its buckets added up."""
+    places = _places(signatures, minhash)
     is_small = F.col("size") <= MAX_BUCKET_MEMBERS
     links = materialize(
         _verify_signatures(places.where(is_small).join(signatures, "doc_id"), minhash)

@@ -11,36 +11,49 @@ is connected together. A small family is one tile. A large one is first thinned
   from the central one. That spares the inside of the core, and what lies far outside it.
 
 Only the rim that remains is compared with the core, in tiles. If the core was a fair share of the
-family, its rim is then thinned as a family of its own; otherwise it is tiled with itself as well.
+family, its rim is then thinned as a family of its own. A large rim without such a centre *sprawls*,
+as do many small groups under one template, or a long chain of revisions. It is regrouped into
+smaller families. Any other rim is tiled with itself.
 """
 
+from collections.abc import Callable, Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import owners, run_starts
+from tallyhouse.llm.star_components import star_components
 from tallyhouse.operators.bags import union_all
 from tallyhouse.operators.lookup import lookup
-from tallyhouse.sources.workspace import materialize
+from tallyhouse.sources.workspace import materialize, materialize_result
+
+Regrouping = Callable[[DataFrame], DataFrame]
 
 # A block holds about so many shingles. Each member counts for some more, which bounds their number.
 BLOCK_WEIGHT = 1_000_000
 MEMBER_WEIGHT = 2_000
 # A rim is thinned again if its core held so much of the family, so the passes shrink geometrically.
 MIN_CORE_SHARE = 0.05
+# Tiling a rim with itself sends each member once per block. With more blocks than this, it sprawls.
+SPRAWL_BLOCKS = 16
 DISTANCE_ROUNDING = 1e-9
 MATRIX_CELLS = 1 << 22
 MEMBER_COLUMNS = ("family", "doc_id", "member", "centrality", "shingles", "size")
 LINKS_SCHEMA = "a bigint, b bigint"
 
 
-def confirmed_links(members: DataFrame, min_percent: int) -> DataFrame:
+def confirmed_links(
+    members: DataFrame, min_percent: int, regroupings: Sequence[Regrouping] = ()
+) -> DataFrame:
     """Links ``a``, ``b`` that connect exactly the documents which similar sets connect.
 
     ``members`` is a stored table of ``family``, ``doc_id``, a hash ``member`` that identifies the
-    row, its ``centrality``, its ``shingles`` and their number ``size``.
+    row, its ``centrality``, its ``shingles`` and their number ``size``. Each of ``regroupings``
+    puts such rows into new families without parting similar ones. They are applied in turn, each
+    to what still sprawls after the one before.
     """
     links = []
     while True:
@@ -52,15 +65,54 @@ def confirmed_links(members: DataFrame, min_percent: int) -> DataFrame:
 
         crowded = lookup(members, large, ["family"], "inner", nulls_match=False)
         thinned = materialize(_mark_core(_drop_loners(crowded, min_percent), min_percent))
-        shapes = materialize(_shapes(thinned))
+        shapes = materialize(_shapes(thinned, can_regroup=bool(regroupings)))
         shaped = lookup(thinned, shapes, ["family"], nulls_match=False)
         links.append(thinned.where("is_core").selectExpr("doc_id AS a", "pivot_id AS b"))
         links.append(_link_tiles(_deal_tiles(_within_reach(shaped, min_percent)), min_percent))
-        if shapes.where("thin_again").isEmpty():
+        any_sprawl, any_thin_again = shapes.agg(F.max("sprawls"), F.max("thin_again")).first()
+        if any_sprawl:
+            regroup, *later = regroupings
+            rims = shaped.where("sprawls AND NOT is_core").select(*MEMBER_COLUMNS)
+            links.append(confirmed_links(materialize(regroup(rims)), min_percent, later))
+        if not any_thin_again:
             return union_all(links)
         members = materialize(shaped.where("thin_again AND NOT is_core").select(*MEMBER_COLUMNS))
 
 
+def by_rare_shingles(members: DataFrame, min_percent: int) -> DataFrame:
+    """Split families into the parts that their members' rarest shingles connect.
+
+    Order a family's shingles from common to rare. Two sets share no more shingles than the place,
+    in either, of the last one that they share. So a shingle connects them only if it stands far
+    back in both: sets with just a template in common come apart, and similar ones never do.
+    """
+
+    def far_enough_for(partner_size: str) -> Column:
+        return F.expr(f"100 * place >= {min_percent} * (size + {partner_size} - place)")
+
+    def parts() -> DataFrame:
+        keys = ["family", "shingle"]
+        held = members.select("family", "member", "size", F.explode("shingles").alias("shingle"))
+        shared = materialize(held.groupBy(*keys).count().where("count > 1"))
+        common_first = Window.partitionBy("member").orderBy(F.desc("count"), "shingle")
+        rare = materialize(
+            lookup(held, shared, keys, "inner", nulls_match=False)
+            .withColumn("place", F.row_number().over(common_first).cast("bigint"))
+            .where(far_enough_for("place"))
+            .select(*keys, F.col("member").alias("a"), "size", "place")
+        )
+        # In the smaller set of a similar pair, the shingle would do for a partner of its own size.
+        smaller = rare.where(far_enough_for("size")).groupBy(*keys)
+        leaders = materialize(smaller.agg(F.min("a").alias("b"), F.min("size").alias("least_size")))
+        met = lookup(rare, leaders, keys, "inner", nulls_match=False)
+        links = met.where(far_enough_for("least_size"))
+        return star_components(links).withColumnRenamed("node", "member")
+
+    roots = materialize_result(members.sparkSession, parts)
+    placed = lookup(members, roots, ["member"], nulls_match=False)
+    return placed.withColumn("family", F.coalesce("root", "member")).drop("root")
+
+
 def spanning_links(ids: np.ndarray, linked: np.ndarray) -> np.ndarray:
     """For a matrix of links, two rows: ids, and the smaller id that leads each one's component."""
     leaders = ids.copy()
@@ -118,19 +170,22 @@ def _mark_core(members: DataFrame, min_percent: int) -> DataFrame:
     )
 
 
-def _shapes(members: DataFrame) -> DataFrame:
+def _shapes(members: DataFrame, can_regroup: bool) -> DataFrame:
     """Per family, the distances at which its core ends and its rim begins, and what comes next."""
     core, rim = (F.sum(_weight() * F.expr(f"int({side})")) for side in ("is_core", "NOT is_core"))
+    has_centre = core >= MIN_CORE_SHARE * (core + rim)
     return members.groupBy("family").agg(
         F.expr("max(distance) FILTER (WHERE is_core) AS core_end"),
         F.expr("min(distance) FILTER (WHERE NOT is_core) AS rim_start"),
-        ((rim > BLOCK_WEIGHT) & (core >= MIN_CORE_SHARE * (core + rim))).alias("thin_again"),
+        ((rim > BLOCK_WEIGHT) & has_centre).alias("thin_again"),
+        ((rim > SPRAWL_BLOCKS * BLOCK_WEIGHT) & ~has_centre & F.lit(can_regroup)).alias("sprawls"),
     )
 
 
 def _within_reach(members: DataFrame, min_percent: int) -> DataFrame:
     """The members that a link between core and rim could touch, and all of a rim that ends here."""
-    gap = F.expr("IF(is_core, rim_start - distance, IF(thin_again, distance - core_end, 0))")
+    from_core = "IF(thin_again OR sprawls, distance - core_end, 0)"
+    gap = F.expr(f"IF(is_core, rim_start - distance, {from_core})")
     return members.where(gap <= 1 - min_percent / 100 + DISTANCE_ROUNDING)
 
 
@@ -143,7 +198,7 @@ def _deal_tiles(members: DataFrame) -> DataFrame:
         )
     )
     own = "IF(is_core, -1 - pmod(member, core_blocks), pmod(member, rim_blocks))"
-    last = "IF(thin_again AND NOT is_core, -1, rim_blocks - 1)"
+    last = "IF((thin_again OR sprawls) AND NOT is_core, -1, rim_blocks - 1)"
     others = f"explode(sequence(IF(is_core, 0, -core_blocks), {last}))"
     return (
         lookup(members, materialize(blocks.where("rim_blocks > 0")), ["family"], "inner")

@@ -1,7 +1,8 @@
 import random
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import accumulate, combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -67,6 +68,19 @@ def test_a_family_too_large_for_one_task_loses_no_link(spark, monkeypatch, as_if
     assert bag(near_duplicates(documents(spark, texts, ids))) == expected
 
 
+def test_a_chain_of_revisions_is_confirmed_bucket_by_bucket(spark, monkeypatch):
+    monkeypatch.setattr(set_links, "BLOCK_WEIGHT", 20 * set_links.MEMBER_WEIGHT)
+    monkeypatch.setattr(set_links, "SPRAWL_BLOCKS", 2)
+    monkeypatch.setattr(module, "_by_bucket", by_bucket := Mock(wraps=module._by_bucket))
+    # A revision that moves on by 11 words is just similar, and one that moves by 12 just not.
+    starts = accumulate([11, 11, 11, 12] * 20)
+    texts = [" ".join(f"w{n}" for n in range(start, start + 104)) for start in starts]
+    expected = brute_force(range(len(texts)), texts)
+    assert sum(kept for *_, kept in expected) == 21
+    assert bag(near_duplicates(documents(spark, texts))) == expected
+    assert by_bucket.called
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     first, second = prose(1, 100), prose(2, 100)
     texts = [first, edited(first, 1, 0), second, second, None, None, first]

@@ -1,10 +1,16 @@
 import random
+from functools import partial
 
 import numpy as np
 import pytest
 
 from tallyhouse.llm import set_links
-from tallyhouse.llm.set_links import MEMBER_COLUMNS, confirmed_links, spanning_links
+from tallyhouse.llm.set_links import (
+    MEMBER_COLUMNS,
+    by_rare_shingles,
+    confirmed_links,
+    spanning_links,
+)
 from tallyhouse.sources.workspace import local_table
 
 
@@ -13,18 +19,31 @@ def blocks_of_twenty(monkeypatch):
     monkeypatch.setattr(set_links, "BLOCK_WEIGHT", 20 * (set_links.MEMBER_WEIGHT + 100))
 
 
+@pytest.fixture
+def tiled(monkeypatch):
+    """The numbers of members that are sent to tiles, step by step."""
+    counts, link_tiles = [], set_links._link_tiles
+
+    def counting(members, min_percent):
+        counts.append(members.count())
+        return link_tiles(members, min_percent)
+
+    monkeypatch.setattr(set_links, "_link_tiles", counting)
+    return counts
+
+
 def cluster(first, count):
     """Sets of the hundred numbers from ``first`` on, each without two of them."""
     draw = random.Random(first)
     return [set(draw.sample(range(first, first + 100), 98)) for _ in range(count)]
 
 
-def assert_connected_like_all_pairs(spark, sets):
+def assert_connected_like_all_pairs(spark, sets, regroupings=()):
     """Confirm one family, whose earlier sets are the more central; return its number of groups."""
     rows = [(0, n, n, -n, sorted(own), len(own)) for n, own in enumerate(sets)]
     schema = dict.fromkeys(MEMBER_COLUMNS, "bigint") | {"shingles": "array<bigint>"}
     linked = np.zeros((len(sets), len(sets)), bool)
-    for a, b in confirmed_links(local_table(spark, rows, schema), 80).collect():
+    for a, b in confirmed_links(local_table(spark, rows, schema), 80, regroupings).collect():
         linked[a, b] = linked[b, a] = True
     similar = np.array([[100 * len(x & y) >= 80 * len(x | y) for x in sets] for y in sets])
     found, expected = (spanning_links(np.arange(len(sets)), x) for x in (linked, similar))
@@ -32,14 +51,7 @@ def assert_connected_like_all_pairs(spark, sets):
     return len(sets) - expected.shape[1]
 
 
-def test_dense_clusters_of_one_family_are_never_compared_in_tiles(spark, monkeypatch):
-    tiled, link_tiles = [], set_links._link_tiles
-
-    def counting(members, min_percent):
-        tiled.append(members.count())
-        return link_tiles(members, min_percent)
-
-    monkeypatch.setattr(set_links, "_link_tiles", counting)
+def test_dense_clusters_of_one_family_are_never_compared_in_tiles(spark, tiled):
     assert assert_connected_like_all_pairs(spark, cluster(0, 150) + cluster(20, 150)) == 2
     assert sum(tiled) == 0
 
@@ -50,3 +62,14 @@ def test_a_link_at_the_very_threshold_joins_a_core_to_its_rim(spark):
     second = [set(range(60)) - {n} for n in range(60)]
     chain = [set(range(start, start + 100)) for start in range(1000, 2000, 11)]
     assert assert_connected_like_all_pairs(spark, bridge + cluster(0, 60) + second + chain) == 2
+
+
+def test_pairs_under_one_template_reach_one_tile_each(spark, tiled):
+    # Each pair shares exactly 80 of 100 numbers, of which only one is not in the template.
+    template = set(range(79))
+    sets = [template | set(range(-400, 0))]
+    for first in range(100, 30_100, 100):
+        sets += [template | {first, *range(at, at + 10)} for at in (first + 10, first + 20)]
+    regroupings = [partial(by_rare_shingles, min_percent=80)]
+    assert assert_connected_like_all_pairs(spark, sets, regroupings) == 301
+    assert sum(tiled) <= len(sets)
