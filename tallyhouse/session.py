@@ -1,10 +1,12 @@
 """Session defaults, and helpers for running several Spark jobs from one program."""
 
 import sys
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -23,6 +25,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# How many open blocks rely on each default of each session.
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_holders_lock = Lock()
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session with the library's defaults, overridden by ``settings``."""
@@ -37,15 +43,28 @@ def shuffle_width(spark: SparkSession) -> int:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those of ``settings`` that the user has left unset."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Apply, for the length of the block, those of ``settings`` that the user has left unset.
+
+    Blocks may overlap in several threads. A setting then stays until the last of them ends.
+    """
+    held = []
     try:
+        with _holders_lock:
+            for key, value in settings.items():
+                if spark.conf.get(key, None) is None:
+                    spark.conf.set(key, value)
+                elif not _holders[spark, key]:
+                    continue
+                _holders[spark, key] += 1
+                held.append(key)
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _holders_lock:
+            for key in held:
+                _holders[spark, key] -= 1
+                if not _holders[spark, key]:
+                    del _holders[spark, key]
+                    spark.conf.unset(key)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

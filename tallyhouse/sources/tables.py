@@ -2,15 +2,22 @@
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.schema import Schema, conform, struct_type
+from tallyhouse.session import default_settings
 from tallyhouse.sources.filesystem import exists
 
 # By default a file stream silently ignores files that are a week older than its newest one.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
+# By default a task sorts all its rows by partition before it writes one, which takes many times
+# their size in Parquet. With a file open per partition it holds only a row group of each. A task
+# that meets more partitions than this sorts the rest of its rows.
+OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+SMALL_ROW_GROUPS = {"parquet.block.size": str(8 << 20)}
+
 
 def write_parquet(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and read it back, in ``reader`` if given."""
@@ -59,11 +66,11 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._writer(rows, "overwrite").option("partitionOverwriteMode", "static").save(self.path)
+        self._write(rows, "overwrite", partitionOverwriteMode="static")
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to the table."""
-        self._writer(rows, "append").save(self.path)
+        self._write(rows, "append")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into and leave all others as they are.
@@ -71,7 +78,7 @@ class Table:
         Spark writes the new files aside and then swaps each partition's folder in whole, so
         ``rows`` may be computed from this very table.
         """
-        self._writer(rows, "overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
 
     def has_partition(self, value: object) -> bool:
         """Whether the partition was written."""
@@ -85,6 +92,9 @@ class Table:
         (column,) = self.partition
         return f"{self.path}/{column}={value}"
 
-    def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         writer = conform(rows, self.schema | self.partition).write.format("parquet").mode(mode)
-        return writer.partitionBy(*self.partition) if self.partition else writer
+        if self.partition:
+            writer = writer.partitionBy(*self.partition).options(**SMALL_ROW_GROUPS)
+        with default_settings(rows.sparkSession, OPEN_FILES):
+            writer.options(**options).save(self.path)

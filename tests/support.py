@@ -1,5 +1,6 @@
 """What the tests share: sample datasets, invented rows and ways to compare tables."""
 
+import json
 import os
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -126,6 +127,28 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def logged_events(spark: SparkSession, scratch: Path) -> Iterator[list[dict]]:
+    """A list that, once the block has ended, holds Spark's event log of the block."""
+    jvm, context, folder = spark._jvm, spark._jsc.sc(), scratch / "events"
+    folder.mkdir()
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    plain.set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "log", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain
+    )
+    log.start()
+    context.addSparkListener(log)
+    events = []
+    try:
+        yield events
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    events.extend(map(json.loads, (folder / "log").read_bytes().splitlines()))
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows in any order; doubles may differ in their last digits."""
     actual, expected = (x.toArrow() if isinstance(x, DataFrame) else x for x in (actual, expected))
