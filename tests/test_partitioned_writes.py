@@ -5,6 +5,7 @@ from contextlib import ExitStack
 from datetime import timedelta
 
 from tallyhouse.plans.corrections import merge_corrections
+from tallyhouse.plans.income_history import IncomeHistory
 from tallyhouse.plans.warehouse import IDS_PER_RANGE, Warehouse
 from tallyhouse.schema import FACT_TABLE
 from tallyhouse.session import default_settings
@@ -14,6 +15,7 @@ from tests.support import (
     bag,
     fact_table,
     logged_events,
+    staged_table,
     worker_dimensions,
 )
 
@@ -51,3 +53,11 @@ def test_corrections_are_merged_without_sorting_the_facts(spark, tmp_path):
         merge_corrections(warehouse, pending, str(tmp_path / "quarantine"))
     assert_writes_without_sorting(events)
     assert bag(warehouse.fact.read(), "age") == {(35,): 3, (36,): 1}
+
+
+def test_the_income_history_splits_its_months_without_sorting(spark, tmp_path):
+    history = IncomeHistory(spark, str(tmp_path / "history"))
+    with logged_events(spark, tmp_path) as events:
+        history.replay(staged_table(spark, {}, {"processed_at": NEXT_MONTH, "age": 36}, {}))
+    assert_writes_without_sorting(events)
+    assert bag(history.versions(), "workers") == {(1,): 1, (2,): 1}
