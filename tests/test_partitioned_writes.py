@@ -6,6 +6,7 @@ from datetime import timedelta
 
 from tallyhouse.plans.corrections import merge_corrections
 from tallyhouse.plans.income_history import IncomeHistory
+from tallyhouse.plans.redelivery import CurrentLanding
 from tallyhouse.plans.warehouse import IDS_PER_RANGE, Warehouse
 from tallyhouse.schema import FACT_TABLE
 from tallyhouse.session import default_settings
@@ -14,6 +15,7 @@ from tests.support import (
     NOON,
     bag,
     fact_table,
+    landed_table,
     logged_events,
     staged_table,
     worker_dimensions,
@@ -61,3 +63,13 @@ def test_the_income_history_splits_its_months_without_sorting(spark, tmp_path):
         history.replay(staged_table(spark, {}, {"processed_at": NEXT_MONTH, "age": 36}, {}))
     assert_writes_without_sorting(events)
     assert bag(history.versions(), "workers") == {(1,): 1, (2,): 1}
+
+
+def test_deliveries_are_applied_without_sorting(spark, tmp_path):
+    current = CurrentLanding(spark, str(tmp_path / "current"))
+    load = landed_table(spark, {}, {"landed_at": NEXT_MONTH}, {"source_file": "b.csv"})
+    with logged_events(spark, tmp_path) as events:
+        current.apply(load)
+    assert_writes_without_sorting(events)
+    kept = bag(current.read(), "source_file", "landed_at")
+    assert kept == {("a.csv", NEXT_MONTH): 1, ("b.csv", NOON): 1}
