@@ -181,8 +181,10 @@ def build_star(
 
 
 def _label_rows(rows: DataFrame) -> DataFrame:
+    """Rows are first grouped by all their labels, so that only those groups are unpivoted."""
     columns = [F.col(dimension.answer).alias(dimension.table) for dimension in DIMENSIONS]
-    return rows.unpivot([], columns, *LABEL_KEY).where(F.col("label").isNotNull())
+    groups = rows.select(*columns).distinct()
+    return groups.unpivot([], None, *LABEL_KEY).where(F.col("label").isNotNull())
 
 
 def _numbered(labels: DataFrame, last_ids: Mapping[str, int]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.dataset import Dataset
 from tallyhouse.operators.periods import split_by_time
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.schema import ANSWERS, LANDED, STAGED
+from tallyhouse.schema import ANSWERS, LANDED, PERSON, STAGED
 from tallyhouse.sources.raw_files import unpack_files
 from tallyhouse.sources.workspace import new_folder
 from tallyhouse.streaming.ingest import DeliveryStream
@@ -41,7 +41,7 @@ def stream_star_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Grow an empty star schema from staged rows; each label's use in the fact table."""
     root = new_folder(spark, "star-stream")
     job = StarStream(Warehouse(spark, f"{root}/warehouse"), f"{root}/checkpoint")
-    replay(Dataset(spark, sf_dir).staged(), STAGED, "processed_at", job.start)
+    replay(Dataset(spark, sf_dir).staged(), PERSON, "processed_at", job.start)
     return job.warehouse.label_usage()
 
 

@@ -23,6 +23,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress report would take a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -89,12 +91,13 @@ def replay(
 ) -> None:
     """Backfill a streaming job from a stored table, one period at a time.
 
-    The job stops after each period and resumes from its checkpoint for the next.
+    The job stops after each period and resumes from its checkpoint for the next. It is given the
+    columns of ``schema``, among which ``time_column`` need not be.
     """
     spark = rows.sparkSession
     inbox = new_folder(spark, "inbox")
-    for period in split_by_time(conform(rows, schema), time_column, batches):
-        period.write.mode("append").parquet(inbox)
+    for period in split_by_time(rows, time_column, batches):
+        conform(period, schema).write.mode("append").parquet(inbox)
         run(spark, lambda: start_job(read_stream(spark, inbox, schema)))
 
 

@@ -138,3 +138,13 @@ def test_a_running_watch_stages_names_that_look_hidden_exactly_once(spark, tmp_p
             query.stop()
     run(spark, job.start)
     assert bag(job.staging.read(), "file_path") == {(name,): 1 for name in names}
+
+
+def test_the_star_stream_looks_each_person_up_once(spark, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    staged_table(spark, *({"age": age} for age in range(20, 50))).write.parquet(inbox)
+    job = StarStream(Warehouse(spark, str(tmp_path / "warehouse")), str(tmp_path / "checkpoint"))
+    (query,) = job.start(read_stream(spark, inbox, STAGED))
+    run(spark, lambda: [query])
+    (state,) = query.recentProgress[0].stateOperators
+    assert state.customMetrics["rocksdbGetCount"] == job.warehouse.fact.read().count() == 30
