@@ -170,3 +170,11 @@ def test_unpacking_writes_exact_bytes_and_stays_in_its_folder(spark, tmp_path):
     assert {str(path.relative_to(folder)): path.read_bytes().decode() for path in found} == files
     with pytest.raises(Exception, match="leads out of the folder"):
         unpack_files(local_table(spark, [("../x.csv", "")], FILES), str(folder))
+
+
+def test_files_are_dealt_evenly_to_whole_waves_of_tasks(spark, tmp_path, monkeypatch):
+    cores, text = spark.sparkContext.defaultParallelism, "age\n1\n"
+    monkeypatch.setattr(csv_folder, "BYTES_PER_TASK", 3 * len(text))
+    folder = write_files(tmp_path / "source", {f"{n}.csv": text for n in range(4 * cores)})
+    tasks = csv_folder.read_records(spark, folder, ["age"]).selectExpr("spark_partition_id()")
+    assert list(bag(tasks).values()) == [2] * (2 * cores)
