@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that its predecessor kept and the corpus folder. All but
 the last return the columns of ``documents`` and drop any others. Nulls, repeated rows and empty
-tables count as the operator behind each stage says.
+tables count as the operator behind each stage says. Each makes the session prefer small Arrow
+batches, which also holds for the part of its work that runs after it has returned.
 """
 
 from argparse import ArgumentParser
@@ -25,12 +26,14 @@ from tallyhouse.llm.queries import (
 )
 from tallyhouse.llm.secret_scan import redact
 from tallyhouse.llm.stage_store import StageStore
+from tallyhouse.llm.texts import prefer_small_batches
 from tallyhouse.session import build_session
 from tallyhouse.sources.workspace import materialize_result
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier rejects that has learnt from the corpus's labelled documents."""
+    prefer_small_batches(spark)
     corpus = Corpus(spark, sf_dir)
     model = fit_quality_model(corpus.documents(), corpus.training_labels("quality"))
     return docs.select(*DOCUMENT_COLUMNS).where(model.score("text") >= MIN_QUALITY_SCORE)
@@ -38,11 +41,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that shares 80% of its 5-word shingles."""
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Blank out credentials and correct ``n_chars``. Documents without any stay as they are."""
+    prefer_small_batches(spark)
     scanned = session_ledger(spark).scan(docs.select(*DOCUMENT_COLUMNS))
     is_clean = F.array_size("findings") == 0
     text = F.when(is_clean, F.col("text")).otherwise(redact("text", "findings"))
@@ -52,11 +57,13 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their weights: a document comes twice, once or not at all."""
+    prefer_small_batches(spark)
     return mix_documents(docs.select(*DOCUMENT_COLUMNS), MIXTURE)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every row in a sequence. A document taken twice is packed twice."""
+    prefer_small_batches(spark)
     return packing_manifest(docs)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tallyhouse.llm.texts import whole_text
+from tallyhouse.llm.texts import map_batches, whole_text
 from tallyhouse.operators.lookup import lookup, possible_matches
 from tallyhouse.schema import struct_type
 from tallyhouse.session import default_settings
@@ -210,4 +210,4 @@ def _scan(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             found = pa.array(findings, findings_type)
             yield pa.record_batch([batch["blob"], due, found], list(LEDGER))
 
-    return blobs.mapInArrow(scan, schema)
+    return map_batches(blobs, scan, schema)

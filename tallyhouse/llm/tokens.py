@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.arrays import bounds_of, lists, owners, ranges
-from tallyhouse.llm.texts import Texts, chunks, id_and_text, strings_from
+from tallyhouse.llm.texts import (
+    Texts,
+    chunks,
+    id_and_text,
+    map_batches,
+    release_memory,
+    strings_from,
+)
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -43,14 +50,47 @@ def token_pieces(
     wordwise = _is_wordwise(json.loads(definition.value))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = None
+        tokenizer = vocabulary = None
         for batch in batches:
             tokenizer = tokenizer or Tokenizer.from_str(definition.value)
-            for part in chunks(batch["text"], VOCABULARY_BYTES):
-                for rows, ids in _encode_rows(tokenizer, batch[part], wordwise):
-                    yield _cut(rows["doc_id"], ids, max_tokens, end_id)
-
-    return id_and_text(docs).mapInArrow(encode, PIECES)
+            vocabulary = vocabulary or _Vocabulary(tokenizer)
+            for rows, ids in _encode_rows(tokenizer, batch, wordwise, vocabulary):
+                yield _cut(rows["doc_id"], ids, max_tokens, end_id)
+
+    return map_batches(id_and_text(docs), encode, PIECES)
+
+
+class _Vocabulary:
+    """The ids of the units met in up to ``VOCABULARY_BYTES`` of text, kept without that text."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        self.units = self.ids = None
+        self.bytes_left = 0
+
+    def encode(self, texts: Texts) -> pa.ListArray:
+        """The ids of each text. Only units that are new go to the tokenizer."""
+        units, bounds = _units(texts)
+        if self.bytes_left <= 0:
+            self.units, self.bytes_left = pa.array([" "], units.type), VOCABULARY_BYTES
+            self.ids = _encode_units(self.tokenizer, self.units)
+        self.bytes_left -= len(texts.data)
+        coded = units.dictionary_encode()
+        places = self._learn(coded.dictionary)
+        ids = self.ids.take(places[coded.indices.to_numpy()])
+        return lists(ids.offsets.to_numpy()[bounds], ids.values)
+
+    def _learn(self, distinct: pa.Array) -> np.ndarray:
+        """The place of each of the ``distinct`` units, of which the unknown ones are added."""
+        # Looking the known units up among the new, and not the reverse, keeps the hash table small.
+        met = pc.index_in(self.units, value_set=distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[met[met >= 0]] = np.flatnonzero(met >= 0)
+        if len(new := distinct.filter(places < 0)):
+            places[places < 0] = len(self.units) + np.arange(len(new))
+            self.ids = pa.concat_arrays([self.ids, _encode_units(self.tokenizer, new)])
+            self.units = pa.concat_arrays([self.units, new])
+        return places
 
 
 def _is_wordwise(definition: dict) -> bool:
@@ -70,24 +110,20 @@ def _is_wordwise(definition: dict) -> bool:
 
 
 def _encode_rows(
-    tokenizer: Tokenizer, rows: pa.RecordBatch, wordwise: bool
+    tokenizer: Tokenizer,
+    rows: pa.RecordBatch,
+    wordwise: bool,
+    vocabulary: _Vocabulary | None = None,
 ) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
-    """Runs of the rows, each with the ids of its texts."""
-    runs = [rows[part] for part in chunks(rows["text"])]
-    if not wordwise:
-        for run in runs:
+    """Runs of the rows, each with the ids of its texts. Batches may share a ``vocabulary``."""
+    vocabulary = vocabulary or _Vocabulary(tokenizer)
+    for run in (rows[part] for part in chunks(rows["text"])):
+        release_memory()
+        if wordwise:
+            yield run, vocabulary.encode(Texts(run["text"]))
+        else:
             ids = [_ids(tokenizer, text) for text in run["text"].to_pylist()]
             yield run, pa.array(ids, pa.list_(pa.uint32()))
-        return
-
-    units, bounds = zip(*(_units(Texts(run["text"])) for run in runs))
-    # Arrow cannot combine the codes of no units at all, hence the extra one.
-    coded = pa.chunked_array([*units, [" "]], units[0].type).dictionary_encode().combine_chunks()
-    del units
-    known = _encode_units(tokenizer, coded.dictionary)
-    for run, own, first in zip(runs, bounds, bounds_of([own[-1] for own in bounds])):
-        ids = known.take(coded.indices[first : first + own[-1]])
-        yield run, lists(ids.offsets.to_numpy()[own], ids.values)
 
 
 def _units(texts: Texts) -> tuple[pa.Array, np.ndarray]:
