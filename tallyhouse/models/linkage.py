@@ -11,16 +11,16 @@ import logging
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numeric import number_array
 from tallyhouse.functions.person import AGE_GROUPS, is_employed
-from tallyhouse.operators.lookup import fits_broadcast, lookup
-from tallyhouse.operators.near_matches import blanked_variants, matching_variants
+from tallyhouse.operators.lookup import lookup, oversized_parts
+from tallyhouse.operators.near_matches import matching_variants
 from tallyhouse.schema import ANSWERS
 from tallyhouse.session import run_together
-from tallyhouse.sources.workspace import local_table, materialize
+from tallyhouse.sources.workspace import local_table, materialize, materialize_result
 
 log = logging.getLogger(__name__)
 
@@ -65,14 +65,16 @@ def link_persons(
     staged, stored = run_together(
         spark,
         [
-            lambda: materialize(staged.select("row_id", *ANSWERS)),
-            lambda: materialize(stored.select("id", *ANSWERS)),
+            lambda: materialize_result(spark, lambda: staged.select("row_id", *ANSWERS)),
+            lambda: materialize_result(spark, lambda: stored.select("id", *ANSWERS)),
         ],
     )
-    weights = materialize(_value_weights(staged.drop("row_id").unionByName(stored.drop("id"))))
-    variants = _weighted_variants(_with_weights(staged, weights), stored.count())
-    partners = blanked_variants(stored, ANSWERS, with_whole=True)
-    candidates = materialize(_closest(matching_variants(variants, partners, ANSWERS, "id")))
+    everyone = staged.drop("row_id").unionByName(stored.drop("id"))
+    weights = materialize_result(spark, lambda: _value_weights(everyone))
+    matches = materialize_result(spark, lambda: _weighted_matches(staged, stored, weights))
+    chance = stored.count() * F.pow(0.5, "match_weight")
+    variants = _weighted_variants(staged, weights).withColumn("chance", chance)
+    candidates = _closest(matches).withColumn("chance", chance)
 
     rates = _learn_rates(variants, candidates)
     log.info("%.2f%% of the staged persons seem to be stored already", 100 * rates[:, 0].sum())
@@ -80,19 +82,21 @@ def link_persons(
     return Linkage(links, _model_table(weights, rates))
 
 
-def _with_value_keys(persons: DataFrame) -> DataFrame:
+def _with_stratum(persons: DataFrame) -> DataFrame:
     """Answers depend strongly on age and work, so rarity is judged among persons alike in those."""
     life_stage = " + ".join(f"int(age >= {bound})" for bound in AGE_GROUPS.values())
-    stratum = 2 * F.expr(life_stage) + is_employed().cast("int")
-    keys = {f"key_{at}": F.xxhash64(F.lit(at), "stratum", name) for at, name in enumerate(ANSWERS)}
-    return persons.withColumn("stratum", stratum).withColumns(keys)
+    return persons.withColumn("stratum", 2 * F.expr(life_stage) + is_employed().cast("int"))
+
+
+def _value_key(at: int) -> Column:
+    return F.xxhash64(F.lit(at), "stratum", ANSWERS[at])
 
 
 def _value_weights(persons: DataFrame) -> DataFrame:
     """For each value ``key`` of each answer, its ``count`` and the ``bits`` of agreeing on it."""
-    keys = F.array(*(f"key_{at}" for at in range(len(ANSWERS))))
+    keys = F.array(*(_value_key(at) for at in range(len(ANSWERS))))
     counts = materialize(
-        _with_value_keys(persons)
+        _with_stratum(persons)
         .select("stratum", F.posexplode(keys).alias("place", "key"))
         .groupBy("stratum", "place", "key")
         .count()
@@ -106,36 +110,46 @@ def _value_weights(persons: DataFrame) -> DataFrame:
 
 
 def _with_weights(persons: DataFrame, weights: DataFrame) -> DataFrame:
-    fits = fits_broadcast(weights.select("key", "bits"))
-    rows = _with_value_keys(persons)
+    """Only an answer whose own weights are too many to broadcast costs a shuffle."""
+    oversized = oversized_parts(weights.select("place", "key", "bits"), "place")
+    rows = _with_stratum(persons)
     for at in range(len(ANSWERS)):
-        own = weights.selectExpr(f"key AS key_{at}", f"bits AS bits_{at}")
-        rows = lookup(rows, own, [f"key_{at}"], nulls_match=False, fits=fits)
+        own = weights.where(F.col("place") == at).selectExpr("key", f"bits AS bits_{at}")
+        keyed = rows.withColumn("key", _value_key(at))
+        rows = lookup(keyed, own, ["key"], nulls_match=False, fits=at not in oversized)
     bits = [f"bits_{at}" for at in range(len(ANSWERS))]
     return rows.selectExpr(
         *persons.columns, f"array({', '.join(bits)}) AS bits", f"{' + '.join(bits)} AS match_weight"
     )
 
 
-def _weighted_variants(weighted: DataFrame, stored_rows: int) -> DataFrame:
-    """Each person whole and with each answer blanked, and the candidates that ``chance`` gives."""
-    variants = blanked_variants(materialize(weighted), ANSWERS, with_whole=True)
-    remaining = F.expr("match_weight - coalesce(get(bits, blanked), 0)")
-    chance = stored_rows * F.pow(0.5, "match_weight")
-    return variants.withColumn("match_weight", remaining).withColumn("chance", chance)
+def _remaining_weight() -> Column:
+    return F.expr("match_weight - coalesce(get(bits, blanked), 0)").alias("match_weight")
+
+
+def _weighted_variants(staged: DataFrame, weights: DataFrame) -> DataFrame:
+    """The weight of each person, whole and with each answer blanked."""
+    kinds = F.explode(F.lit(list(range(len(EDITED_ANSWERS)))))
+    variants = _with_weights(staged, weights).withColumn("blanked", kinds)
+    return variants.select("blanked", _remaining_weight())
+
+
+def _weighted_matches(staged: DataFrame, stored: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each staged row's candidates by kind, with the weight of the answers that they agree in."""
+    matched = _with_weights(matching_variants(staged, stored, ANSWERS, "id"), weights)
+    matches = matched.select("row_id", "bits", "match_weight", F.inline("matches"))
+    return matches.select("row_id", "blanked", "partner", "partners", _remaining_weight())
 
 
 def _closest(matches: DataFrame) -> DataFrame:
-    """Drop the edited candidates of persons who have an unchanged one; at most 14 rows each."""
-    own = F.struct("blanked", "partner", "partners", "match_weight", "chance")
-    found = matches.groupBy("row_id").agg(
-        F.collect_list(own).alias("found"), F.max("blanked").alias("closest")
-    )
-    return (
-        found.select("row_id", "closest", F.inline("found"))
-        .where((F.col("closest") != UNCHANGED) | (F.col("blanked") == UNCHANGED))
-        .drop("closest")
+    """Drop the edited candidates of a ``row_id`` that has an unchanged one through another row."""
+    is_edited = F.col("blanked") != UNCHANGED
+    mixed = (F.bool_or(is_edited) & F.bool_or(~is_edited)).alias("mixed")
+    ids = materialize_result(
+        matches.sparkSession, lambda: matches.groupBy("row_id").agg(mixed).where("mixed")
     )
+    marked = lookup(matches, ids, ["row_id"])
+    return marked.where(F.col("mixed").isNull() | ~is_edited).drop("mixed")
 
 
 def _learn_rates(variants: DataFrame, candidates: DataFrame) -> np.ndarray:

@@ -5,26 +5,30 @@ changes the search into a grouping.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lookup import fits_broadcast, lookup
-from tallyhouse.sources.workspace import materialize
+from tallyhouse.operators.bags import split_rows, union_all
+from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.row_codes import RowCodes
+from tallyhouse.sources.workspace import materialize, materialize_result
+
+# Columns share a turn while their variants are this few. Beyond that, each has a turn of its own.
+VARIANTS_PER_TURN = 8_000_000
 
 
 def blanked_variants(
-    rows: DataFrame, columns: Sequence[str], scope: Sequence[str] = (), with_whole: bool = False
+    rows: DataFrame, columns: Sequence[str], scope: Sequence[str] = ()
 ) -> DataFrame:
     """Each row once per column, with that column null and its position in ``blanked``.
 
-    ``with_whole`` adds the unchanged row under the position ``len(columns)``. Variants that are
-    equal in ``blanked``, ``columns`` and ``scope`` have the same 64-bit ``signature``, so a first
-    shuffle can carry that instead of the columns.
+    Variants that are equal in ``blanked``, ``columns`` and ``scope`` have the same 64-bit
+    ``signature``, so a first shuffle can carry that instead of the columns.
     """
     parts = [F.xxhash64(F.lit(place), name, *scope) for place, name in enumerate(columns)]
-    hashed = rows.withColumn("_parts", F.array(*parts, *[F.lit(0)] * with_whole))
+    hashed = rows.withColumn("_parts", F.array(*parts))
     whole = reduce(Column.bitwiseXOR, (F.col("_parts")[place] for place in range(len(columns))))
     variants = hashed.withColumn("_whole", whole).select(
         *rows.columns, "_whole", F.posexplode_outer("_parts").alias("blanked", "_part")
@@ -58,24 +62,62 @@ def one_edit_links(stored: DataFrame, key: str, scope: str, columns: Sequence[st
 
 
 def matching_variants(
-    variants: DataFrame, partners: DataFrame, columns: Sequence[str], partner_key: str
+    rows: DataFrame, partners: DataFrame, columns: Sequence[str], partner_key: str
 ) -> DataFrame:
-    """The ``variants`` that equal some of another table's, both from :func:`blanked_variants`.
+    """The stored ``rows`` that equal some stored ``partners``, whole or with one column blanked.
+
+    ``matches`` lists a row's closest variants: the position ``blanked``, the number of equal
+    ``partners`` and their smallest key in ``partner``. A row that has equal partners as it is gets
+    just that match, under the position ``len(columns)``.
+    """
+    codes = RowCodes(rows.select(*columns).union(partners.select(*columns)))
+
+    def distinct_patterns() -> DataFrame:
+        theirs = partners.select(*columns, F.col(partner_key).alias("partner"))
+        both = union_all([rows.select(*columns), theirs.withColumn("partners", F.lit(1))])
+        figures = F.min("partner").alias("partner"), F.count("partners").alias("partners")
+        sought = F.bool_or(F.col("partners").isNull()).alias("sought")
+        return codes.encode(both).groupBy(*codes.words).agg(*figures, sought)
+
+    def matches() -> DataFrame:
+        patterns = materialize_result(rows.sparkSession, distinct_patterns)
+        return _pattern_matches(patterns, codes, len(columns))
+
+    found = materialize_result(rows.sparkSession, matches)
+    matched = lookup(codes.encode(rows), found, codes.words, "inner", nulls_match=False)
+    return matched.drop(*codes.words)
 
-    Each comes once, with the number of equal ``partners`` and their smallest key in ``partner``.
+
+def _pattern_matches(patterns: DataFrame, codes: RowCodes, width: int) -> DataFrame:
+    """The ``matches`` of each sought pattern of ``width`` columns.
+
+    The columns are blanked in turns, and each turn frees its shuffle files before the next begins.
     """
-    sides = variants.select("signature", F.lit(1).alias("side")).union(
-        partners.select("signature", F.lit(2))
+    held, unmatched = split_rows(patterns, F.col("partners") > 0)
+    per_turn = max(VARIANTS_PER_TURN // max(patterns.count(), 1), 1)
+    turns = (range(width)[at : at + per_turn] for at in range(0, width, per_turn))
+    edited = union_all(
+        materialize_result(patterns.sparkSession, partial(_one_turn, unmatched, held, codes, turn))
+        for turn in turns
+    )
+    whole = held.where("sought").withColumn("blanked", F.lit(width))
+    match = F.struct("blanked", "partner", "partners")
+    return (
+        edited.groupBy(*codes.words)
+        .agg(F.collect_list(match).alias("matches"))
+        .union(whole.select(*codes.words, F.array(match)))
     )
-    on_both = sides.groupBy("signature").agg(F.bit_or("side").alias("sides")).where("sides = 3")
-    shared = materialize(on_both.select("signature"))
-    fits = fits_broadcast(shared)
-    variants, partners = (
-        lookup(rows, shared, ["signature"], "semi", nulls_match=False, fits=fits)
-        for rows in (variants, partners)
+
+
+def _one_turn(sought: DataFrame, held: DataFrame, codes: RowCodes, places: range) -> DataFrame:
+    """The ``sought`` patterns that equal ``held`` ones once one of ``places`` is blanked."""
+    rest = {f"_rest_{at}": word for at, word in enumerate(codes.without(F.col("blanked")))}
+    ours, theirs = (
+        side.withColumn("blanked", F.explode(F.lit(list(places)))).withColumns(rest)
+        for side in (sought.select(*codes.words), held)
     )
-    group = ["blanked", *columns]
-    groups = partners.groupBy(*group).agg(
-        F.min(partner_key).alias("partner"), F.count("*").alias("partners")
+    groups = theirs.groupBy(*rest, "blanked").agg(
+        F.min("partner").alias("partner"), F.sum("partners").alias("partners")
     )
-    return lookup(variants, materialize(groups), group, "inner")
+    # Spark's size estimate overlooks the explode, and would broadcast all variants of a small file.
+    return ours.join(groups.hint("merge"), [*rest, "blanked"]).drop(*rest)
