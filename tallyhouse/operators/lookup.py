@@ -12,6 +12,11 @@ from tallyhouse.session import shuffle_width
 BROADCAST_BYTES = 64 << 20
 ROW_OVERHEAD_BYTES = 48
 MAX_SALTS = SLOTS // 16
+# A Bloom filter of this many 64-bit words, a power of two, fits a broadcast with one word per row.
+FILTER_WORDS = 1 << 20
+FILTER_BITS_PER_KEY = 4
+# With more keys than this, the filter would let most rows through.
+FILTER_CAPACITY = 32 * FILTER_WORDS
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -49,19 +54,36 @@ def lookup(
     return _join(salted_rows, salted_table, [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 
-def possible_matches(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def possible_matches(
+    history: DataFrame, batch: DataFrame, keys: Sequence[str], *, bloom: bool = False
+) -> DataFrame:
     """A part of ``history`` that includes every row whose ``keys`` occur in ``batch``.
 
     If the batch's hashes are measured to be few, they filter the history where it is read, and a
-    following comparison shuffles little more than the batch. Otherwise all rows are returned.
+    following comparison shuffles little more than the batch. With ``bloom``, which pays if most of
+    the history is not in the batch, a Bloom filter of fixed size does so for a larger batch of up
+    to ``FILTER_CAPACITY`` rows. Otherwise all rows are returned.
     The keys must have the same types on both sides.
     """
     hashes = batch.select(fingerprint(keys).alias("_hash"))
     if not fits_broadcast(hashes):
-        return history
+        if not bloom or hashes.count() > FILTER_CAPACITY:
+            return history
+        return _bloom_filter(history.withColumn("_hash", fingerprint(keys)), hashes).drop("_hash")
     return history.join(F.broadcast(hashes.distinct()), fingerprint(keys) == F.col("_hash"), "semi")
 
 
+def _bloom_filter(rows: DataFrame, hashes: DataFrame) -> DataFrame:
+    """The rows whose ``_hash`` may be among ``hashes``. Each hash sets a few bits of one word."""
+    word = F.shiftright("_hash", 32).bitwiseAND(FILTER_WORDS - 1)
+    places = (f"int(shiftright(_hash, {6 * n}) & 63)" for n in range(FILTER_BITS_PER_KEY))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    words = hashes.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    all_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    # Words are unique. A semi join would be pushed below the hash and compute it once per bit.
+    return rows.join(F.broadcast(words), all_set).drop("_word", "_bits")
+
+
 def _bytes_held(table: DataFrame) -> Column:
     sizes = [f"{ROW_OVERHEAD_BYTES + 8 * len(table.columns)}L"]
     for name, kind in table.dtypes:

@@ -95,5 +95,5 @@ def append_staged(
 def _new_persons(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     employed, others = split_rows(conform(unify_missing(staged), PERSON), is_employed())
     held = warehouse.dimensions().employed(warehouse.fact.read())
-    unseen = unseen_rows(employed, possible_matches(held, employed, ANSWERS), ANSWERS)
+    unseen = unseen_rows(employed, possible_matches(held, employed, ANSWERS, bloom=True), ANSWERS)
     return unseen.unionByName(others)

@@ -66,7 +66,7 @@ class IncomeHistory:
         paid = employed_rows(rows.where(month.isin(new)), PAID_WORKER)
         arrivals = conform(paid, PERSON | BY_MONTH)
         earlier = self.workers.read_with_partition().where(month.isin(done))
-        known = possible_matches(earlier, arrivals, ANSWERS) if done else earlier
+        known = possible_matches(earlier, arrivals, ANSWERS, bloom=True) if done else earlier
         self.workers.replace_partitions(unseen_rows(arrivals, known, ANSWERS, ["batch_month"]))
 
         first_seen = self.workers.read_with_partition().where(month.isin(new))
