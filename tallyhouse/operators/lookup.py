@@ -10,6 +10,7 @@ from tallyhouse.operators.frequent import SLOTS, crowded_slots, slot
 from tallyhouse.session import shuffle_width
 
 BROADCAST_BYTES = 64 << 20
+TASK_SHARE_BYTES = 64 << 20
 ROW_OVERHEAD_BYTES = 48
 MAX_SALTS = SLOTS // 16
 # A Bloom filter of this many 64-bit words, a power of two, fits a broadcast with one word per row.
@@ -21,7 +22,7 @@ FILTER_CAPACITY = 32 * FILTER_WORDS
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table and tell whether every executor can hold a copy."""
-    return (table.agg(_bytes_held(table)).first()[0] or 0) <= BROADCAST_BYTES
+    return _measure(table) <= BROADCAST_BYTES
 
 
 def oversized_parts(table: DataFrame, part: str) -> set:
@@ -44,13 +45,16 @@ def lookup(
     A table that is measured to be small is broadcast. A larger one is joined by shuffle, with the
     hot keys of ``rows`` spread over many tasks. Measuring evaluates ``table``, so it should be
     stored; a caller that has already run :func:`fits_broadcast` passes the answer as ``fits``.
-    ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
+    ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. The last two only filter, and stream the
+    shuffled rows past the keys unsorted if each task can hold its share of those.
     """
     if fits is None:
         fits = fits_broadcast(table)
     if fits:
         return _join(rows, F.broadcast(table), keys, how, nulls_match)
     salted_rows, salted_table = _salt_hot_keys(rows, table, keys)
+    if how in ("semi", "anti") and _fits_tasks(table.select(*keys)):
+        salted_table = salted_table.hint("shuffle_hash")
     return _join(salted_rows, salted_table, [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 
@@ -84,6 +88,15 @@ def _bloom_filter(rows: DataFrame, hashes: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(words), all_set).drop("_word", "_bits")
 
 
+def _fits_tasks(table: DataFrame) -> bool:
+    """Whether each task of a shuffle can hold its share in a hash table, which cannot spill."""
+    return _measure(table) <= TASK_SHARE_BYTES * shuffle_width(table.sparkSession)
+
+
+def _measure(table: DataFrame) -> int:
+    return table.agg(_bytes_held(table)).first()[0] or 0
+
+
 def _bytes_held(table: DataFrame) -> Column:
     sizes = [f"{ROW_OVERHEAD_BYTES + 8 * len(table.columns)}L"]
     for name, kind in table.dtypes:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import month_of
-from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.lookup import fits_broadcast, lookup
 from tallyhouse.plans.staging import DELIVERY
 from tallyhouse.schema import LANDED
 from tallyhouse.sources.tables import Table
@@ -42,22 +42,37 @@ class CurrentLanding:
         rewritten = [row.landed_month for row in months if row.stays]
         if rewritten:
             superseded = deliveries.where(is_stored & ~newest).select(*DELIVERY)
-            fresh = deliveries.where(newest & ~is_stored).select(*DELIVERY)
             kept = lookup(stored.where(month.isin(rewritten)), superseded, DELIVERY, "anti")
-            self.table.replace_partitions(kept.unionByName(lookup(load, fresh, DELIVERY, "semi")))
+            self.table.replace_partitions(kept.unionByName(_fresh_rows(load, deliveries)))
         for row in months:
             if not row.stays:
                 self.table.empty_partition(row.landed_month)
 
 
+def _fresh_rows(load: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The rows of the load's deliveries that are their file's newest and not yet stored.
+
+    The load is shuffled only if both those deliveries and its others are too many to broadcast.
+    """
+    is_fresh = F.col("newest") & ~F.col("stored")
+    ignored = deliveries.where(F.col("offered") & ~is_fresh).select(*DELIVERY)
+    if fits_broadcast(ignored):
+        return lookup(load, ignored, DELIVERY, "anti", fits=True)
+    return lookup(load, deliveries.where(is_fresh).select(*DELIVERY), DELIVERY, "semi")
+
+
 def _compare_deliveries(stored: DataFrame, load: DataFrame) -> DataFrame:
-    """One row per delivery on either side: whether it is ``stored`` and its file's ``newest``."""
+    """Each delivery: whether it is ``stored``, ``offered`` by the load, and its file's ``newest``.
+
+    One without a file name or a time is never the newest.
+    """
     sides = stored.select(*DELIVERY, F.lit(True).alias("stored")).union(
         load.select(*DELIVERY, F.lit(False))
     )
-    deliveries = materialize(sides.groupBy(*DELIVERY).agg(F.bool_or("stored").alias("stored")))
+    found_in = F.bool_or("stored").alias("stored"), F.bool_or(~F.col("stored")).alias("offered")
+    deliveries = materialize(sides.groupBy(*DELIVERY).agg(*found_in))
     latest = deliveries.groupBy("source_file").agg(F.max("landed_at").alias("latest"))
-    is_newest = F.col("landed_at") == F.col("latest")
-    return deliveries.join(latest, "source_file").select(
-        *DELIVERY, "stored", is_newest.alias("newest")
+    is_newest = F.coalesce(F.col("landed_at") == F.col("latest"), F.lit(False))
+    return deliveries.join(latest, "source_file", "left").select(
+        *DELIVERY, "stored", "offered", is_newest.alias("newest")
     )

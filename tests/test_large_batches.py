@@ -2,11 +2,13 @@
 
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import lookup as joins
 from tallyhouse.plans.income_history import IncomeHistory
-from tests.support import NOON, bag, logged_events, staged_table
+from tallyhouse.plans.redelivery import CurrentLanding
+from tests.support import NOON, bag, landed_table, logged_events, plan_of, staged_table
 
 NEXT_MONTH = NOON + timedelta(days=31)
 
@@ -34,3 +36,38 @@ def test_a_crowded_filter_loses_and_doubles_no_match(spark, as_if_huge, monkeypa
     found = bag(joins.possible_matches(history, batch, ["number", "text"], bloom=True))
     assert bag(history.where("id % 2000 < 300")) <= found <= bag(history)
     assert found.total() < 1000
+
+
+def test_a_load_of_many_new_deliveries_is_not_shuffled(spark, tmp_path, as_if_huge, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 500)
+    fresh = [{"source_file": f"{n}.csv", "landed_at": NEXT_MONTH} for n in range(20)]
+    ignored = [{"source_file": "0.csv"}, {"source_file": None}, {"landed_at": None}]
+    senders = F.explode(F.sequence(F.lit(1), F.lit(250)))
+    current = CurrentLanding(spark, str(tmp_path / "current"))
+    with logged_events(spark, tmp_path) as events:
+        current.apply(landed_table(spark, *fresh, *ignored).withColumn("source_id", senders))
+    assert rows_shuffled(events) < 250
+    kept = bag(current.read(), "source_file", "landed_at")
+    assert kept == {(f"{n}.csv", NEXT_MONTH): 250 for n in range(20)}
+
+
+def test_many_redeliveries_are_applied_without_sorting_rows(spark, tmp_path, as_if_huge):
+    other, again = {"source_file": "b.csv"}, {"landed_at": NEXT_MONTH}
+    current = CurrentLanding(spark, str(tmp_path / "current"))
+    current.apply(landed_table(spark, {}, other))
+    with logged_events(spark, tmp_path) as events:
+        current.apply(landed_table(spark, again, again, other, {"source_file": None}))
+    plans = [event.get("physicalPlanDescription", "") for event in events]
+    writes = [plan for plan in plans if "WriteFiles" in plan and "hrs_work" in plan]
+    assert writes and not any("Sort" in plan for plan in writes)
+    assert bag(current.read()) == bag(landed_table(spark, again, again, other))
+
+
+@pytest.mark.parametrize("how, kept", [("semi", range(4)), ("anti", range(4, 10))])
+def test_keys_that_no_task_can_hold_take_a_join_that_spills(
+    spark, as_if_huge, monkeypatch, how, kept
+):
+    monkeypatch.setattr(joins, "TASK_SHARE_BYTES", 1)
+    found = joins.lookup(spark.range(10), spark.range(4), ["id"], how)
+    assert "SortMergeJoin" in plan_of(found)
+    assert bag(found) == {(n,): 1 for n in kept}
